@@ -28,44 +28,42 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def repr_length(c: Column) -> Column:
-    """Length of a double rendered in shortest round-trip form.
-
-    Fixed notation with at least one fractional digit ('2.0', '0.25') when the
-    decimal exponent lies in the fixed range, else scientific ('1e+16',
-    '1e-05'); null and NaN render as 'nan'. Spark's own text cast switches to
-    scientific notation much earlier (at 1e7), so the length is computed from
-    the significant digits and the decimal exponent instead.
+def shortest_digits(c: Column) -> Column:
+    """Significant digits of the shortest decimal that reads back as the same double.
+
+    The first precision whose correctly rounded form round-trips; the
+    evaluation stops at the first match, so short values cost one format.
     """
-    text = c.cast("string")
-    neg = F.when(text.startswith("-"), 1).otherwise(0)
-    body = F.regexp_replace(text, "^-", "")
-    has_exp = body.contains("E")
-    mantissa = F.when(has_exp, F.substring_index(body, "E", 1)).otherwise(body)
-    exp = F.when(has_exp, F.substring_index(body, "E", -1).cast("int")).otherwise(0)
-    int_part = F.substring_index(mantissa, ".", 1)
-    frac_part = F.substring_index(mantissa, ".", -1)
-    all_digits = F.concat(int_part, frac_part)
-    lead = F.length(all_digits) - F.length(F.regexp_replace(all_digits, "^0+", ""))
-    digits = F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "")
-    n = F.length(digits)
-    # decimal point position: value = 0.d1d2...dn x 10^decpt
-    decpt = F.length(int_part) - lead + exp
-    fixed = (
-        F.when(decpt <= 0, F.lit(2) - decpt + n)
-        .when(n <= decpt, decpt + 2)
-        .otherwise(n + 1)
-    )
-    e10 = F.abs(decpt - 1)
-    exp_len = F.lit(2) + F.greatest(F.lit(2), F.length(e10.cast("string")))
-    scientific = F.when(n == 1, 1).otherwise(n + 1) + exp_len
-    finite = (
-        F.when(n == 0, 3)  # zero renders as '0.0'
-        .when((decpt > -4) & (decpt <= 16), fixed)
-        .otherwise(scientific)
-    )
+    expr = F.lit(17)
+    for p in range(16, 0, -1):
+        expr = F.when(F.format_string(f"%.{p - 1}e", c).try_cast("double") == c, p).otherwise(expr)
+    return expr
+
+
+def decimal_point(c: Column, digits: Column) -> Column:
+    """Decimal point position of the shortest form: value = 0.d1d2...dn x 10^pos."""
+    fmt = F.concat(F.lit("%."), (digits - 1).cast("string"), F.lit("e"))
+    return F.substring_index(F.printf(fmt, c), "e", -1).try_cast("int") + 1
+
+
+def repr_length(c: Column, digits: Column, point: Column) -> Column:
+    """Length of a double in shortest round-trip form, from its digits and point position.
+
+    Fixed notation with at least one fractional digit ('2.0', '0.25') while
+    the point position lies in (-4, 16], else scientific ('1e+16', '1e-05');
+    null and NaN render as 'nan', infinities as 'inf'.
+    """
+    neg = F.when(F.signum(c) < 0, 1).when(c.cast("string").startswith("-"), 1).otherwise(0)
+    fixed = (F.when(point <= 0, F.lit(2) - point + digits)
+             .when(digits <= point, point + 2)
+             .otherwise(digits + 1))
+    exp_digits = F.length(F.abs(point - 1).cast("string"))
+    scientific = (F.when(digits == 1, 1).otherwise(digits + 1) + 2
+                  + F.greatest(F.lit(2), exp_digits))
     return (
         F.when(c.isNull() | F.isnan(c), 3)
         .when(F.abs(c) == F.lit(float("inf")), 3 + neg)
-        .otherwise(finite + neg)
+        .when(c == 0, 3 + neg)
+        .when((point > -4) & (point <= 16), fixed + neg)
+        .otherwise(scientific + neg)
     )

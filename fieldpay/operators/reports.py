@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpay.functions.numeric import repr_length, round2, sum_columns, sum_or_zero
+from fieldpay.functions.numeric import (decimal_point, repr_length, round2, shortest_digits,
+                                        sum_columns, sum_or_zero)
 from fieldpay.operators.rules import SEGMENTS, rule_position
 from fieldpay.schema import LINE_ORDER, MATERIALS
 
@@ -185,13 +186,27 @@ def line_sort_keys(materials=MATERIALS) -> list[F.Column]:
 
 
 def column_width_profile(lines: DataFrame) -> DataFrame:
-    """Display width per column: min(max(longest value as text, name length) + 2, 50)."""
+    """Display width per column: min(max(longest value as text, name length) + 2, 50).
+
+    Doubles are measured in their shortest round-trip form, computed in
+    stages (digits, point position, length) so each stage stays small enough
+    for whole-stage code generation.
+    """
+    fields = lines.schema.fields
+    doubles = [f.name for f in fields if f.dataType.typeName() in ("double", "float")]
+    staged = lines.select(
+        *[F.col(f"`{f.name}`") for f in fields],
+        *[shortest_digits(F.col(f"`{d}`")).alias(f"_n{i}") for i, d in enumerate(doubles)])
+    staged = staged.select(
+        "*", *[decimal_point(F.col(f"`{d}`"), F.col(f"_n{i}")).alias(f"_p{i}")
+               for i, d in enumerate(doubles)])
     widths = []
-    for field in lines.schema.fields:
+    for field in fields:
         c = F.col(f"`{field.name}`")
         kind = field.dataType.typeName()
-        if kind in ("double", "float"):
-            length = repr_length(c)
+        if field.name in doubles:
+            i = doubles.index(field.name)
+            length = repr_length(c, F.col(f"_n{i}"), F.col(f"_p{i}"))
         elif kind.startswith("timestamp"):
             seconds = F.extract(F.lit("SECOND"), c)
             fractional = seconds != F.floor(seconds)
@@ -199,10 +214,10 @@ def column_width_profile(lines: DataFrame) -> DataFrame:
         else:
             length = F.coalesce(F.length(c.cast("string")), F.lit(3))
         widths.append(F.max(length).alias(field.name))
-    longest = lines.agg(*widths)
+    longest = staged.agg(*widths)
     stacked = longest.select(F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("COLUMNA"), F.col(f"`{f.name}`").alias("_L"))
-        for f in lines.schema.fields
+        for f in fields
     ])))
     name_len = F.length("COLUMNA")
     width = F.least(F.greatest(F.coalesce(F.col("_L"), name_len), name_len) + 2, F.lit(50))

@@ -18,6 +18,7 @@ from fieldpay.operators import prepare as prep
 from fieldpay.operators.rules import SEGMENTS, Segment
 from fieldpay.operators.settle import rule_results, segment_lines, settle
 from fieldpay.schema import LINE_SCHEMA, MATERIALS, WIRES, line_columns
+from fieldpay.plans.statements import settlement_sql
 from fieldpay.sources.sinks import EmptyResultError, job_dir, read_table, write_table
 from fieldpay.sources.tables import (INPUT_NAMES, Inputs, locate, column_check, load_inputs,
                                      read_raw)
@@ -56,6 +57,28 @@ def write_lines(lines: DataFrame, path: str, materials: Sequence[str] = MATERIAL
     return read_table(lines.sparkSession, path, lines_schema(materials, with_invoice))
 
 
+# SQL statements of the preparation and settlement steps.
+CLEAN_CLOSURES_SQL = settlement_sql("SELECT * FROM clo_raw")
+NULL_TOKEN_CLEANING_SQL = settlement_sql("SELECT * FROM mov")
+BILLABLE_MOVEMENTS_SQL = settlement_sql("SELECT * FROM bill")
+CLASSIFIED_MOVEMENTS_SQL = settlement_sql("SELECT * FROM cls")
+MATERIAL_TOTALS_SQL = settlement_sql("SELECT * FROM tot")
+PREPARED_ORDERS_SQL = settlement_sql("SELECT * FROM prepared")
+SEGMENT_RULE_RESULTS_SQL = settlement_sql("SELECT * FROM results")
+SETTLEMENT_RUN_SQL = settlement_sql("SELECT * FROM lines")
+SETTLE_ALTAS_FIBRA_SQL = settlement_sql(
+    "SELECT * EXCLUDE (FACTURA) FROM lines WHERE SEGMENT = 'ALTAS_FIBRA'")
+SETTLE_POSVENTAS_FIBRA_SQL = settlement_sql(
+    "SELECT * EXCLUDE (FACTURA) FROM lines WHERE SEGMENT = 'POSVENTAS_FIBRA'")
+SETTLE_ALTAS_COBRE_SQL = settlement_sql(
+    "SELECT * EXCLUDE (FACTURA) FROM lines WHERE SEGMENT = 'ALTAS_COBRE'")
+SETTLE_POSVENTAS_COBRE_SQL = settlement_sql(
+    "SELECT * EXCLUDE (FACTURA) FROM lines WHERE SEGMENT = 'POSVENTAS_COBRE'")
+# The smart-TV variant binds the rule's smart-TV value to the order's field.
+SETTLEMENT_WITH_SMART_TV_SQL = SETTLEMENT_RUN_SQL.replace(
+    "NULL::VARCHAR = 'Si'", "A_SMART_TV_CABLEADO = 'Si'")
+
+
 # ---------------------------------------------------------------- queries
 
 def validate_inputs(spark: SparkSession, input_dir: str) -> DataFrame:

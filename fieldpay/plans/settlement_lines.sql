@@ -9,13 +9,11 @@ tok AS (
                    '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a',
                    'nan', 'null']) AS t
 ),
-clo AS (
+clo_raw AS (
     SELECT
         CASE WHEN TIPO_DE_ORDEN IN (SELECT t FROM tok) THEN NULL ELSE TIPO_DE_ORDEN END AS TIPO_DE_ORDEN,
         CASE WHEN SUBTIPO_DE_ORDEN IN (SELECT t FROM tok) THEN NULL ELSE SUBTIPO_DE_ORDEN END AS SUBTIPO_DE_ORDEN,
-        regexp_replace(CASE WHEN PET_ATIS IN (SELECT t FROM tok) THEN NULL ELSE PET_ATIS END,
-            '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
-            '', 'g') AS PET_ATIS,
+        CASE WHEN PET_ATIS IN (SELECT t FROM tok) THEN NULL ELSE PET_ATIS END AS PET_ATIS,
         CASE WHEN CIUDAD IN (SELECT t FROM tok) THEN NULL ELSE CIUDAD END AS CIUDAD,
         CASE WHEN DEPARTAMENTO IN (SELECT t FROM tok) THEN NULL ELSE DEPARTAMENTO END AS DEPARTAMENTO,
         CASE WHEN XA_ACTUACION IN (SELECT t FROM tok) THEN NULL ELSE XA_ACTUACION END AS ACTUACION,
@@ -26,6 +24,12 @@ clo AS (
         coalesce(CASE WHEN A_SMART_TV_CABLEADO IN (SELECT t FROM tok) THEN NULL ELSE A_SMART_TV_CABLEADO END, 'No') AS A_SMART_TV_CABLEADO
     FROM cierres
 ),
+clo AS (
+    SELECT * REPLACE (regexp_replace(PET_ATIS,
+            '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+            '', 'g') AS PET_ATIS)
+    FROM clo_raw
+),
 mov AS (
     SELECT
         CASE WHEN PET_ATIS IN (SELECT t FROM tok) THEN NULL ELSE PET_ATIS END AS PET_ATIS,
@@ -35,7 +39,17 @@ mov AS (
         CASE WHEN TIPO_TRANSACCION IN (SELECT t FROM tok) THEN NULL ELSE TIPO_TRANSACCION END AS TIPO_TRANSACCION,
         CASE WHEN DESCRIPCION IN (SELECT t FROM tok) THEN NULL ELSE DESCRIPCION END AS DESCRIPCION,
         CASE WHEN DESC_TIPO_EQUIPO IN (SELECT t FROM tok) THEN NULL ELSE DESC_TIPO_EQUIPO END AS DESC_TIPO_EQUIPO,
-        CASE WHEN isnan(CANTIDAD) THEN NULL ELSE CANTIDAD END AS CANTIDAD
+        CASE WHEN isnan(CANTIDAD) THEN NULL ELSE CANTIDAD END AS CANTIDAD,
+        CASE WHEN ACTUACION IN (SELECT t FROM tok) THEN NULL ELSE ACTUACION END AS ACTUACION,
+        CODIGO,
+        CASE WHEN SERIAL IN (SELECT t FROM tok) THEN NULL ELSE SERIAL END AS SERIAL,
+        FECHA_DE_CIERRE_FINAL,
+        CASE WHEN EXTERNAL_ID IN (SELECT t FROM tok) THEN NULL ELSE EXTERNAL_ID END AS EXTERNAL_ID,
+        CASE WHEN FAMILIA IN (SELECT t FROM tok) THEN NULL ELSE FAMILIA END AS FAMILIA,
+        CASE WHEN DEPARTAMENTO IN (SELECT t FROM tok) THEN NULL ELSE DEPARTAMENTO END AS DEPARTAMENTO,
+        CASE WHEN TIPO IN (SELECT t FROM tok) THEN NULL ELSE TIPO END AS TIPO,
+        CASE WHEN MODELO IN (SELECT t FROM tok) THEN NULL ELSE MODELO END AS MODELO,
+        CASE WHEN TIPO_INGRESO_SAP IN (SELECT t FROM tok) THEN NULL ELSE TIPO_INGRESO_SAP END AS TIPO_INGRESO_SAP
     FROM consumo
 ),
 bill AS (
