@@ -73,6 +73,42 @@ class RuleRow:
         self._results[concept] = result
 
 
+class _Symbol:
+    """Stands for any value while tracing a rule; every operation yields a symbol."""
+
+    def _op(self, *args):
+        return self
+
+    __add__ = __radd__ = __sub__ = __rsub__ = __mul__ = __rmul__ = _op
+    __truediv__ = __rtruediv__ = __neg__ = _op
+    __eq__ = __ne__ = __lt__ = __le__ = __gt__ = __ge__ = _op
+    __and__ = __rand__ = __or__ = __ror__ = __invert__ = _op
+    __hash__ = object.__hash__
+
+
+class _ProbeRow:
+    """The RuleRow interface over symbols, recording which results exist."""
+
+    def __init__(self):
+        self.defined: set[str] = set()
+        self.smart_tv = _Symbol()
+        self.ratio = _Symbol()
+
+    def m(self, name):
+        return _Symbol()
+
+    def flag(self, concept):
+        return _Symbol()
+
+    def total(self, *names):
+        return _Symbol()
+
+    def q(self, concept):
+        if concept not in self.defined:
+            raise RuleOrderError(f"rule reads q({concept!r}) before that rule is defined")
+        return _Symbol()
+
+
 def _as_expr(value) -> Expr:
     if callable(value):
         return value
@@ -108,9 +144,14 @@ class Segment:
         concepts = [rule.concept for rule in self.rules]
         if len(set(concepts)) != len(concepts):
             raise ValueError(f"segment {self.name} lists a concept twice")
-        # Compile once against placeholder columns so that a rule reading a
-        # later (or unknown) result is rejected when the rule set is defined.
-        self.results(RuleRow(lambda c: F.lit(1), ()))
+        # Trace every rule against a symbolic row so that a rule reading a later
+        # (or unknown) result is rejected when the rule set is defined.
+        probe = _ProbeRow()
+        for rule in self.rules:
+            for part in (rule.condition, rule.quantity):
+                if callable(part):
+                    part(probe)
+            probe.defined.add(rule.concept)
 
     def results(self, r: RuleRow) -> list[tuple[str, Column]]:
         """Each rule's result column, in rule order."""
