@@ -24,11 +24,27 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else MAX_BROADCAST_ROWS
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Hint a lookup for broadcast if its measured row count is within the bound.
+def fits(*lookups: DataFrame) -> list[bool]:
+    """Whether each lookup's row count is within the broadcast bound.
 
-    Counting scans only the lookup table, never a fact table.
+    One Spark job counts all of them (each count stops one row past the
+    bound); it scans only the lookup tables, never a fact table.
     """
-    limit = broadcast_limit(df)
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    limit = broadcast_limit(lookups[0])
+    counts = None
+    for i, df in enumerate(lookups):
+        part = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(i).alias("i"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    found = {r["i"]: r["n"] for r in counts.collect()}
+    return [found[i] <= limit for i in range(len(lookups))]
+
+
+def hint(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast a lookup already measured as small; leave others to the planner."""
+    return F.broadcast(df) if small else df
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Hint a lookup for broadcast if its measured row count is within the bound."""
+    return hint(df, fits(df)[0])

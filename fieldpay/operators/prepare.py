@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpay.functions.text import clean_nulls, strip_unicode
-from fieldpay.operators.lookup import sized
+from fieldpay.operators.lookup import fits, hint, sized
 from fieldpay.schema import (CIERRES, CLOSURE_COLUMNS, CONSUMO, IGNORED_CLASS, MATERIAL_KEY,
                              MATERIALS, NULL_TOKENS, ORDER_COLUMNS, SMART_TV_DEFAULT,
                              TARIFF_KEY, TRANSFER_SUBTYPES)
@@ -91,18 +91,20 @@ def _mapping_join_condition(left: DataFrame, right: DataFrame):
             & left["DESC_TIPO_EQUIPO"].eqNullSafe(right["_MAP_DESC_TIPO_EQUIPO"]))
 
 
-def classify(movements: DataFrame, homologado: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+def classify(movements: DataFrame, homologado: DataFrame, tokens=NULL_TOKENS,
+             small: bool | None = None) -> DataFrame:
     """Attach the material class to each movement; unmapped and ignored items drop.
 
     Keys match exactly, a null matching a null. A description mapped twice
-    yields the movement twice.
+    yields the movement twice. ``small`` tells whether the mapping was
+    measured under the broadcast bound (measured here when not given).
     """
     mapping = usable_mapping(homologado, tokens).select(
         F.col("DESCRIPCION").alias("_MAP_DESCRIPCION"),
         F.col("DESC_TIPO_EQUIPO").alias("_MAP_DESC_TIPO_EQUIPO"),
         "HOMOLOGADO",
     )
-    mapping = sized(mapping)
+    mapping = sized(mapping) if small is None else hint(mapping, small)
     joined = movements.join(mapping, _mapping_join_condition(movements, mapping), "inner")
     return joined.drop("_MAP_DESCRIPCION", "_MAP_DESC_TIPO_EQUIPO")
 
@@ -142,6 +144,7 @@ class Prepared:
     orders: DataFrame
     tariff: DataFrame
     materials: tuple[str, ...]
+    small_tariff: bool = True
 
 
 def tariff_table(baremo: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
@@ -160,7 +163,7 @@ def concept_counts(tariff: DataFrame) -> DataFrame:
 
 
 def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
-                    materials: Sequence[str] = MATERIALS) -> DataFrame:
+                    materials: Sequence[str] = MATERIALS, small: bool | None = None) -> DataFrame:
     """One row per distinct prepared order with its pair count and concept counts.
 
     ``N`` counts the (closure, totals) pairs behind the order; ``CONCEPTS`` maps
@@ -168,6 +171,7 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
     flag of concept X is ``N * CONCEPTS[X]``, the number of joined rows the
     concept would have if every order were fanned out to every tariff row.
     Orders with a null in any column, or with no tariff concept, drop.
+    ``small`` tells whether the tariff was measured under the broadcast bound.
     """
     materials = tuple(materials)
     left = closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS")))
@@ -179,7 +183,9 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
         cond = F.col(c).isNotNull()
         not_null = cond if not_null is None else not_null & cond
     counted = joined.filter(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("N"))
-    concepts = sized(concept_counts(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO"))
+    concepts = concept_counts(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO")
+    # Never more rows than the tariff itself.
+    concepts = sized(concepts) if small is None else hint(concepts, small)
     cond = ((counted["MEDIO_DE_ACCESO"] == concepts["_T_MEDIO"])
             & (counted["TIPO_DE_ORDEN"] == concepts["TIPOORDENFINAL"])
             & (counted["SUBTIPO_DE_ORDEN"] == concepts["SUBTIPOORDENFINAL"]))
@@ -188,12 +194,14 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
 
 def prepare(inputs: Inputs, materials: Sequence[str] = MATERIALS, tokens=NULL_TOKENS) -> Prepared:
     """Closures, material totals, tariff and prepared orders of one settlement."""
+    small_mapping, small_tariff = fits(inputs.homologado, inputs.baremo)
     closures = clean_closures(inputs.cierres, tokens)
     movements = billable_movements(clean_movements(inputs.consumo, tokens))
-    totals = material_totals(classify(movements, inputs.homologado, tokens), materials)
+    totals = material_totals(classify(movements, inputs.homologado, tokens, small_mapping),
+                             materials)
     tariff = tariff_table(inputs.baremo, tokens)
-    orders = prepared_orders(closures, totals, tariff, materials)
-    return Prepared(closures, totals, orders, tariff, tuple(materials))
+    orders = prepared_orders(closures, totals, tariff, materials, small_tariff)
+    return Prepared(closures, totals, orders, tariff, tuple(materials), small_tariff)
 
 
 def flag_column(concept: str) -> F.Column:

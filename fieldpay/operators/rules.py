@@ -261,9 +261,26 @@ def rule_position(segments: Sequence[Segment] = SEGMENTS) -> Column:
     return F.try_element_at(positions, F.concat_ws("\u0000", F.col("SEGMENT"), F.col("ATRIBUTO")))
 
 
+_COMPILED: dict = {}
+
+
 def results_array(segments: Sequence[Segment], flag: Callable[[str], Column],
                   materials: Sequence[str], smart_tv: Column | None = None) -> Column:
-    """For each order, the array of (ATRIBUTO, CANTIDAD) results of its segment."""
+    """For each order, the array of (ATRIBUTO, CANTIDAD) results of its segment.
+
+    The compiled expression is kept per Spark context and rule set, so
+    building a settlement plan does not rebuild a thousand Column objects.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), tuple(segments), flag, tuple(materials),
+           None if smart_tv is None else str(smart_tv))
+    if key not in _COMPILED:
+        _COMPILED[key] = _compile_results(segments, flag, materials, smart_tv)
+    return _COMPILED[key]
+
+
+def _compile_results(segments, flag, materials, smart_tv):
     expr = None
     for seg in segments:
         row = RuleRow(flag, materials, smart_tv)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpay.operators.lookup import sized
+from fieldpay.operators.lookup import hint, sized
 from fieldpay.operators.prepare import Prepared, flag_column
 from fieldpay.operators.rules import SEGMENTS, Segment, results_array, segment_column
 from fieldpay.schema import MATERIALS, ORDER_COLUMNS, line_columns
@@ -39,20 +39,21 @@ def rule_results(orders: DataFrame, segments: Sequence[Segment] = SEGMENTS,
 
 
 def price_lines(results: DataFrame, tariff: DataFrame, materials: Sequence[str] = MATERIALS,
-                with_invoice: bool = True) -> DataFrame:
+                with_invoice: bool = True, small: bool | None = None) -> DataFrame:
     """Keep positive results and price them from the tariff.
 
     Points and price come from the tariff row with equal medium, type, subtype
     and concept (null if none); BAREMOS counts null points as 0, and FACTURA is
     null when the price is null.
     """
-    prices = sized(tariff.select(
+    prices = tariff.select(
         "MEDIO_DE_ACCESO",
         F.col("TIPOORDENFINAL").alias("TIPO_DE_ORDEN"),
         F.col("SUBTIPOORDENFINAL").alias("SUBTIPO_DE_ORDEN"),
         F.col("CONCEPTO").alias("ATRIBUTO"),
         "PUNTOS", "VALOR_CLASE",
-    ))
+    )
+    prices = sized(prices) if small is None else hint(prices, small)
     positive = results.filter(F.col("CANTIDAD") > 0)
     priced = positive.join(
         prices, ["MEDIO_DE_ACCESO", "TIPO_DE_ORDEN", "SUBTIPO_DE_ORDEN", "ATRIBUTO"], "left")
@@ -67,7 +68,8 @@ def settle(prepared: Prepared, segments: Sequence[Segment] = SEGMENTS,
            smart_tv: Column | None = None, with_invoice: bool = True) -> DataFrame:
     """Settlement lines of prepared orders: one per order and paying rule."""
     results = rule_results(prepared.orders, segments, prepared.materials, smart_tv)
-    return price_lines(results, prepared.tariff, prepared.materials, with_invoice)
+    return price_lines(results, prepared.tariff, prepared.materials, with_invoice,
+                       prepared.small_tariff)
 
 
 def segment_lines(lines: DataFrame, segment: str) -> DataFrame:
