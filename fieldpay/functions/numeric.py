@@ -28,22 +28,48 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def shortest_digits(c: Column) -> Column:
-    """Significant digits of the shortest decimal that reads back as the same double.
-
-    The first precision whose correctly rounded form round-trips; the
-    evaluation stops at the first match, so short values cost one format.
-    """
+def _search_digits(c: Column) -> Column:
+    """First precision (1..17) whose correctly rounded form reads back as ``c``."""
     expr = F.lit(17)
     for p in range(16, 0, -1):
         expr = F.when(F.format_string(f"%.{p - 1}e", c).try_cast("double") == c, p).otherwise(expr)
     return expr
 
 
+def _java_form(c: Column) -> tuple[Column, Column]:
+    """Significant digits and point position of the JVM's own text form of ``c``."""
+    body = F.regexp_replace(c.cast("string"), "^-", "")
+    mantissa = F.substring_index(body, "E", 1)
+    has_exp = F.instr(body, "E") > 0
+    int_part = F.substring_index(mantissa, ".", 1)
+    all_digits = F.regexp_replace(mantissa, "[.]", "")
+    leading = F.length(all_digits) - F.length(F.regexp_replace(all_digits, "^0+", ""))
+    significant = F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "")
+    point = (F.when(has_exp, F.substring_index(body, "E", -1).try_cast("int") + 1)
+             .otherwise(F.length(int_part) - leading))
+    return F.length(significant), point
+
+
+def shortest_digits(c: Column) -> Column:
+    """Significant digits of the shortest decimal that reads back as the same double.
+
+    The JVM's text form is almost always already the shortest; it is accepted
+    when one digit fewer does not read back. Otherwise (a longer JVM form)
+    the precisions are searched from 1 up.
+    """
+    n, _ = _java_form(c)
+    fewer = F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), c)
+    return (F.when(n <= 1, 1)
+            .when(fewer.try_cast("double") != c, n)
+            .otherwise(_search_digits(c)))
+
+
 def decimal_point(c: Column, digits: Column) -> Column:
     """Decimal point position of the shortest form: value = 0.d1d2...dn x 10^pos."""
+    n, point = _java_form(c)
     fmt = F.concat(F.lit("%."), (digits - 1).cast("string"), F.lit("e"))
-    return F.substring_index(F.printf(fmt, c), "e", -1).try_cast("int") + 1
+    searched = F.substring_index(F.printf(fmt, c), "e", -1).try_cast("int") + 1
+    return F.when(digits == n, point).otherwise(searched)
 
 
 def repr_length(c: Column, digits: Column, point: Column) -> Column:

@@ -34,21 +34,33 @@ def null_if_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def clean_nulls(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Turn null tokens in every text column, and NaN in every double, into nulls.
 
-    One projection; column order, names and types are unchanged.
+    One projection, stated as SQL so the token list crosses to the JVM once;
+    column order, names and types are unchanged.
     """
-    tokens = list(tokens)
-    cols = []
+    in_list = ", ".join(sql_string(t) for t in tokens)
+    exprs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        c = quoted(field.name)
         if isinstance(field.dataType, T.StringType):
-            c = null_if_token(c, tokens)
+            exprs.append(f"CASE WHEN {c} IN ({in_list}) THEN NULL ELSE {c} END AS {c}")
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = null_if_nan(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+            exprs.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            exprs.append(c)
+    return df.selectExpr(*exprs)
 
 
 def normalise_headers(df: DataFrame) -> DataFrame:

@@ -27,14 +27,13 @@ def broadcast_limit(df: DataFrame) -> int:
 def fits(*lookups: DataFrame) -> list[bool]:
     """Whether each lookup's row count is within the broadcast bound.
 
-    One Spark job counts all of them (each count stops one row past the
-    bound); it scans only the lookup tables, never a fact table.
+    One Spark job counts all of them; it scans only the lookup tables (for
+    Parquet, row counts come from the file footers), never a fact table.
     """
     limit = broadcast_limit(lookups[0])
     counts = None
     for i, df in enumerate(lookups):
-        part = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(i).alias("i"), "n")
+        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         counts = part if counts is None else counts.unionByName(part)
     found = {r["i"]: r["n"] for r in counts.collect()}
     return [found[i] <= limit for i in range(len(lookups))]

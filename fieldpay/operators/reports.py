@@ -188,37 +188,42 @@ def line_sort_keys(materials=MATERIALS) -> list[F.Column]:
 def column_width_profile(lines: DataFrame) -> DataFrame:
     """Display width per column: min(max(longest value as text, name length) + 2, 50).
 
-    Doubles are measured in their shortest round-trip form, computed in
-    stages (digits, point position, length) so each stage stays small enough
-    for whole-stage code generation.
+    Text renders as is, timestamps as 'YYYY-MM-DD HH:MM:SS' (with six fraction
+    digits only when fractional), doubles in shortest round-trip form, and a
+    null as 'nan'. One pass stacks every value into (column, length, text): a
+    length for text and timestamps, the text form for doubles, whose distinct
+    values (deduplicated map-side, so -0.0 stays apart from 0.0) are then
+    measured once each with one copy of the costly expression.
     """
     fields = lines.schema.fields
-    doubles = [f.name for f in fields if f.dataType.typeName() in ("double", "float")]
-    staged = lines.select(
-        *[F.col(f"`{f.name}`") for f in fields],
-        *[shortest_digits(F.col(f"`{d}`")).alias(f"_n{i}") for i, d in enumerate(doubles)])
-    staged = staged.select(
-        "*", *[decimal_point(F.col(f"`{d}`"), F.col(f"_n{i}")).alias(f"_p{i}")
-               for i, d in enumerate(doubles)])
-    widths = []
+    entries = []
     for field in fields:
         c = F.col(f"`{field.name}`")
         kind = field.dataType.typeName()
-        if field.name in doubles:
-            i = doubles.index(field.name)
-            length = repr_length(c, F.col(f"_n{i}"), F.col(f"_p{i}"))
+        text = F.lit(None).cast("string")
+        if kind in ("double", "float"):
+            length = F.when(c.isNull(), F.lit(3))
+            text = c.cast("double").cast("string")
         elif kind.startswith("timestamp"):
             seconds = F.extract(F.lit("SECOND"), c)
-            fractional = seconds != F.floor(seconds)
-            length = F.when(c.isNull(), 3).when(fractional, 26).otherwise(19)
+            length = F.when(c.isNull(), 3).when(seconds != F.floor(seconds), 26).otherwise(19)
         else:
             length = F.coalesce(F.length(c.cast("string")), F.lit(3))
-        widths.append(F.max(length).alias(field.name))
-    longest = staged.agg(*widths)
-    stacked = longest.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("COLUMNA"), F.col(f"`{f.name}`").alias("_L"))
-        for f in fields
-    ])))
+        entries.append(F.struct(F.lit(field.name).alias("COLUMNA"),
+                                length.cast("int").alias("_L"), text.alias("_T")))
+    stacked = lines.select(F.inline(F.array(*entries)))
+    grouped = stacked.groupBy("COLUMNA", "_T").agg(F.max("_L").alias("_L"))
+    value = F.col("_T").cast("double")
+    digits = grouped.withColumn("_N", shortest_digits(value))
+    points = digits.withColumn("_P", decimal_point(value, F.col("_N")))
+    measured = points.select(
+        "COLUMNA",
+        F.when(F.col("_T").isNull(), F.col("_L"))
+        .otherwise(repr_length(value, F.col("_N"), F.col("_P"))).alias("_L"))
+    longest = measured.groupBy("COLUMNA").agg(F.max("_L").alias("_L"))
+    order = lines.sparkSession.createDataFrame(
+        [(i, f.name) for i, f in enumerate(fields)], "_I int, COLUMNA string")
     name_len = F.length("COLUMNA")
     width = F.least(F.greatest(F.coalesce(F.col("_L"), name_len), name_len) + 2, F.lit(50))
-    return stacked.select("COLUMNA", width.cast("bigint").alias("ANCHO"))
+    return (F.broadcast(order).join(longest, "COLUMNA", "left")
+            .select("COLUMNA", width.cast("bigint").alias("ANCHO")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpay.functions.text import clean_nulls, normalise_headers
+from fieldpay.functions.text import clean_nulls, normalise_headers, quoted
 from fieldpay.schema import INPUT_SCHEMAS, NULL_TOKENS, REQUIRED_COLUMNS
 
 INPUT_NAMES = ("cierres", "consumo", "homologado", "baremo")
@@ -75,10 +75,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     scan); absent optional columns are left for the preparation step to default.
     """
     schema = INPUT_SCHEMAS[name]
-    present = set(df.columns)
-    cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-            for f in schema.fields if f.name in present]
-    return df.select(*cols)
+    present = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
+    for f in schema.fields:
+        if f.name not in present:
+            continue
+        c = quoted(f.name)
+        same = present[f.name] == f.dataType
+        exprs.append(c if same else f"CAST({c} AS {f.dataType.simpleString()}) AS {c}")
+    return df.selectExpr(*exprs)
 
 
 def missing_columns(frames: dict[str, DataFrame]) -> list[tuple[str, str]]:
