@@ -73,3 +73,20 @@ def dropped_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
         (~F.col("_HAS_TARIFF")).alias("SIN_TARIFA"),
         ((F.col("FILAS") > 1) | (F.coalesce(F.col("_GROUPS"), F.lit(0)) > 1)).alias("REPETIDA"),
     )
+
+
+def reclosed_orders(closures: DataFrame) -> DataFrame:
+    """Orders closed more than once (by stripped id), with who closed them and when.
+
+    A repeated closure makes every concept flag of the order 2 or more, so such
+    an order earns nothing; this lists them for review.
+    """
+    keyed = closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS"))).filter(
+        F.col("PET_ATIS").isNotNull())
+    per_order = keyed.groupBy("PET_ATIS").agg(
+        F.count(F.lit(1)).alias("FILAS"),
+        F.count_distinct("NOMBRE_TECNICO").alias("TECNICOS"),
+        F.min("FECHA_DE_CIERRE_FINAL").alias("PRIMER_CIERRE"),
+        F.max("FECHA_DE_CIERRE_FINAL").alias("ULTIMO_CIERRE"),
+    )
+    return per_order.filter(F.col("FILAS") > 1)

@@ -152,6 +152,24 @@ def technician_monthly_statement(lines: DataFrame) -> DataFrame:
     )
 
 
+def department_totals(lines: DataFrame) -> DataFrame:
+    """Lines, distinct orders, points, money and distinct technicians per region."""
+    return lines.groupBy("DEPARTAMENTO").agg(
+        F.count(F.lit(1)).alias("LINEAS"),
+        F.count_distinct("PET_ATIS").alias("ORDENES"),
+        F.sum("BAREMOS").alias("BAREMOS"),
+        sum_or_zero(F.col("FACTURA")).alias("FACTURA"),
+        F.count_distinct("NOMBRE_TECNICO").alias("TECNICOS"),
+    )
+
+
+def technician_materials(orders: DataFrame, materials=MATERIALS) -> DataFrame:
+    """Prepared orders and material totals per technician (one count per prepared order)."""
+    return orders.groupBy("NOMBRE_TECNICO").agg(
+        F.count(F.lit(1)).alias("ORDENES"),
+        *[F.sum(m).alias(m) for m in materials])
+
+
 def approx_technician_cities(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact lines and points per technician, estimated distinct cities (at least 1)."""
     return lines.groupBy("NOMBRE_TECNICO").agg(

@@ -112,6 +112,20 @@ SELECT MEDIO_DE_ACCESO, TIPO_DE_ORDEN, SUBTIPO_DE_ORDEN, ATRIBUTO, count(*)::BIG
 FROM lines WHERE PUNTOS IS NULL OR VALOR_CLASE IS NULL GROUP BY 1, 2, 3, 4""")
 
 
+DEPARTMENT_TOTALS_SQL = settlement_sql("""
+SELECT DEPARTAMENTO, count(*)::BIGINT AS LINEAS, count(DISTINCT PET_ATIS)::BIGINT AS ORDENES,
+       sum(BAREMOS)::DOUBLE AS BAREMOS, coalesce(sum(FACTURA), 0)::DOUBLE AS FACTURA,
+       count(DISTINCT NOMBRE_TECNICO)::BIGINT AS TECNICOS
+FROM lines GROUP BY 1""")
+
+TECHNICIAN_MATERIALS_SQL = settlement_sql("""
+SELECT NOMBRE_TECNICO, count(*)::BIGINT AS ORDENES, sum(ANTENA)::DOUBLE AS ANTENA,
+       sum(DECO_HD)::DOUBLE AS DECO_HD, sum(DECO_IPTV)::DOUBLE AS DECO_IPTV,
+       sum(MODEM)::DOUBLE AS MODEM, sum(BASEPORT)::DOUBLE AS BASEPORT,
+       sum(CABLE_UTP_W)::DOUBLE AS CABLE_UTP_W
+FROM (SELECT DISTINCT * EXCLUDE (CONCEPTO, FLAG) FROM prepared) GROUP BY 1""")
+
+
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return settlement_lines(spark, input_dir)
 
@@ -200,3 +214,15 @@ def tariff_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def column_width_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.column_width_profile(_lines(spark, input_dir))
+
+
+def department_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines, orders, points, money and technicians per region."""
+    return R.department_totals(_lines(spark, input_dir))
+
+
+def technician_materials(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Prepared orders and billable material totals per technician."""
+    from fieldpay.plans.settlement import prepared
+
+    return R.technician_materials(prepared(spark, input_dir).orders)

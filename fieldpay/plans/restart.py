@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldpay import __version__
 from fieldpay.operators import prepare as prep
 from fieldpay.operators.settle import settle
 from fieldpay.plans.settlement import inputs, lines_schema
@@ -57,7 +58,8 @@ class Progress:
 
 
 def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
-    """A digest of every input file's path, size and modification time.
+    """A digest of every input file's path, size and modification time, and of
+    the library version (so a run is never resumed across a change of rules).
 
     Spark lists the files; file contents are not read.
     """
@@ -67,6 +69,7 @@ def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
     entries = listing.agg(F.sort_array(F.collect_list(F.concat_ws(
         "|", "path", F.col("length").cast("string"),
         F.col("modificationTime").cast("string")))).alias("e")).collect()[0]["e"]
+    entries = [f"fieldpay {__version__}"] + list(entries)
     return hashlib.sha256("\n".join(entries).encode()).hexdigest()[:20]
 
 

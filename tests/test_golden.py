@@ -168,3 +168,22 @@ def test_missing_columns_are_all_named(spark, tmp_path):
     check = {(r.TABLA, r.COLUMNA): r.PRESENTE for r in S.validate_inputs(spark, folder).collect()}
     assert len(check) == 27
     assert check[("baremo", "PUNTOS")] is False and check[("cierres", "PET_ATIS")] is True
+
+
+def test_wire_variant_reads_real_lengths(spark, golden):
+    got = sorted([(r.PET_ATIS, r.ATRIBUTO, r.CANTIDAD, r.BAREMOS, r.FACTURA, r.ALAMBRE_EXT)
+                  for r in S.settlement_with_wires(spark, golden).collect()], key=str)
+    # Order 4's 200 m of outside wire now pays ACOMETIDA and stops STRIP; order
+    # 3's 50 m of transferred wire stops REPONER CTROL REMOTO.
+    assert got == sorted([
+        ("1", "CASA/EDIFICIO", 1.0, 2.0, 200.0, 0.0),
+        ("1", "CONNECT", 1.0, 1.5, 150.0, 0.0),
+        ("1", "DECOIPTVADD_CONECT", 2.0, 1.0, 100.0, 0.0),
+        ("3", "TRASLADO INTERNO", 1.0, 1.0, 200.0, 50.0),
+        ("4", "ACOMETIDA", 1.0, 3.0, 150.0, 200.0),
+        ("4", "DECOADD", 2.0, 1.0, 50.0, 200.0),
+        ("5", "IP_D", 2.0, 0.5, None, 0.0),
+        ("8", "CASA/EDIFICIO", 1.0, 2.0, 200.0, 0.0),
+        ("8", "CASA/EDIFICIO", 1.0, 2.0, 200.0, 0.0),
+    ], key=str)
+    assert S.settlement_with_wires(spark, golden).columns[-2:] == ["ALAMBRE_EXT", "ALAMBRE_INT"]

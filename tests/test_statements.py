@@ -44,6 +44,9 @@ CASES = {
                                  exports.SETTLEMENT_BUNDLE_EXPORT_SQL),
     "segment_partitioned_export": (exports.segment_partitioned_export,
                                    exports.SEGMENT_PARTITIONED_EXPORT_SQL),
+    "department_totals": (reports.department_totals, reports.DEPARTMENT_TOTALS_SQL),
+    "technician_materials": (reports.technician_materials, reports.TECHNICIAN_MATERIALS_SQL),
+    "reclosed_orders": (audit.reclosed_orders, audit.RECLOSED_ORDERS_SQL),
 }
 
 
