@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpay.functions.text import clean_nulls, strip_unicode
+from fieldpay.functions.text import clean_nulls, quoted, sql_string, strip_unicode
 from fieldpay.operators.lookup import fits, hint, sized
 from fieldpay.schema import (CIERRES, CLOSURE_COLUMNS, CONSUMO, IGNORED_CLASS, MATERIAL_KEY,
                              MATERIALS, NULL_TOKENS, ORDER_COLUMNS, SMART_TV_DEFAULT,
@@ -29,10 +29,16 @@ from fieldpay.sources.tables import Inputs
 _CLOSURE_CRITICAL = ("MEDIO_DE_ACCESO", "PET_ATIS", "TIPO_DE_ORDEN", "SUBTIPO_DE_ORDEN")
 
 
-def _col_or_null(df: DataFrame, name: str, schema) -> F.Column:
-    if name in df.columns:
-        return F.col(name)
-    return F.lit(None).cast(schema[name].dataType)
+def _col_or_null(present: set[str], name: str, schema) -> str:
+    """SQL for a column, or a typed null when the input lacks it."""
+    if name in present:
+        return quoted(name)
+    return f"CAST(NULL AS {schema[name].dataType.simpleString()})"
+
+
+def _all_not_null(cols) -> F.Column:
+    """One predicate: every listed column is not null."""
+    return F.expr(" AND ".join(f"{quoted(c)} IS NOT NULL" for c in cols))
 
 
 def clean_closures(cierres: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
@@ -43,25 +49,26 @@ def clean_closures(cierres: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     ids keep their blanks.
     """
     df = clean_nulls(cierres, tokens)
+    present = set(df.columns)
     renamed = {"MEDIO_DE_ACCESO": "XA_ACCESS_TECHNOLOGY", "ACTUACION": "XA_ACTUACION"}
-    cols = []
-    for name in CLOSURE_COLUMNS:
-        source = renamed.get(name, name)
-        if name == "A_SMART_TV_CABLEADO":
-            c = F.coalesce(_col_or_null(df, source, CIERRES), F.lit(SMART_TV_DEFAULT))
-        else:
-            c = _col_or_null(df, source, CIERRES)
-        cols.append(c.alias(name))
-    missing = [n for n in _CLOSURE_CRITICAL if renamed.get(n, n) not in cierres.columns]
+    missing = [n for n in _CLOSURE_CRITICAL if renamed.get(n, n) not in present]
     if missing:
         raise KeyError(f"closures lack required columns: {missing}")
-    return df.select(*cols)
+    exprs = []
+    for name in CLOSURE_COLUMNS:
+        c = _col_or_null(present, renamed.get(name, name), CIERRES)
+        if name == "A_SMART_TV_CABLEADO":
+            c = f"coalesce({c}, {sql_string(SMART_TV_DEFAULT)})"
+        exprs.append(f"{c} AS {quoted(name)}")
+    return df.selectExpr(*exprs)
 
 
 def clean_movements(consumo: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Movements with null tokens and NaN quantities turned into nulls."""
     df = clean_nulls(consumo, tokens)
-    return df.select(*[_col_or_null(df, f.name, CONSUMO).alias(f.name) for f in CONSUMO.fields])
+    present = set(df.columns)
+    return df.selectExpr(*[f"{_col_or_null(present, f.name, CONSUMO)} AS {quoted(f.name)}"
+                           for f in CONSUMO.fields])
 
 
 def billable_movements(movements: DataFrame) -> DataFrame:
@@ -126,12 +133,9 @@ def material_totals(classified: DataFrame, materials: Sequence[str] = MATERIALS)
     drop. Items of classes outside ``materials`` add nothing but still make
     their group appear. Null quantities add 0.
     """
-    keyed = classified.filter(
-        F.col("PET_ATIS").isNotNull() & F.col("TIPO_DE_ORDEN").isNotNull()
-        & F.col("SUBTIPO_DE_ORDEN").isNotNull() & F.col("XA_ACCESS_TECHNOLOGY").isNotNull())
-    qty = F.coalesce(F.col("CANTIDAD"), F.lit(0.0))
-    aggs = [F.sum(F.when(F.col("HOMOLOGADO") == m, qty).otherwise(F.lit(0.0))).alias(m)
-            for m in materials]
+    keyed = classified.filter(_all_not_null(MATERIAL_KEY))
+    aggs = [F.expr(f"sum(CASE WHEN HOMOLOGADO = {sql_string(m)} THEN coalesce(CANTIDAD, 0D) "
+                   f"ELSE 0D END) AS {quoted(m)}") for m in materials]
     return keyed.groupBy(*MATERIAL_KEY).agg(*aggs)
 
 
@@ -154,9 +158,7 @@ def tariff_table(baremo: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 
 def concept_counts(tariff: DataFrame) -> DataFrame:
     """Per tariff key, a map from concept to how many tariff rows list it."""
-    keyed = tariff.filter(
-        F.col("MEDIO_DE_ACCESO").isNotNull() & F.col("TIPOORDENFINAL").isNotNull()
-        & F.col("SUBTIPOORDENFINAL").isNotNull() & F.col("CONCEPTO").isNotNull())
+    keyed = tariff.filter(_all_not_null(TARIFF_KEY + ("CONCEPTO",)))
     per_concept = keyed.groupBy(*TARIFF_KEY, "CONCEPTO").agg(F.count(F.lit(1)).alias("_M"))
     return per_concept.groupBy(*TARIFF_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("CONCEPTO", "_M"))).alias("CONCEPTS"))
@@ -178,11 +180,7 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
     right = totals.select(strip_unicode(F.col("PET_ATIS")).alias("PET_ATIS"), *materials)
     joined = left.join(right, "PET_ATIS", "inner")
     key = ORDER_COLUMNS + materials
-    not_null = None
-    for c in key:
-        cond = F.col(c).isNotNull()
-        not_null = cond if not_null is None else not_null & cond
-    counted = joined.filter(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("N"))
+    counted = joined.filter(_all_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("N"))
     concepts = concept_counts(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO")
     # Never more rows than the tariff itself.
     concepts = sized(concepts) if small is None else hint(concepts, small)

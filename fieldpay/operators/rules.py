@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldpay.functions.numeric import sum_columns
+from fieldpay.functions.text import sql_string
 
 Expr = Callable[["RuleRow"], Column]
 
@@ -244,21 +245,19 @@ SEGMENTS = (ALTAS_FIBRA, POSVENTAS_FIBRA, ALTAS_COBRE, POSVENTAS_COBRE)
 
 def segment_column(segments: Sequence[Segment] = SEGMENTS) -> Column:
     """The rule set of an order, by medium and type; null for unpaid orders."""
-    expr = None
-    for seg in segments:
-        cond = (F.col("MEDIO_DE_ACCESO") == seg.medium) & (F.col("TIPO_DE_ORDEN") == seg.order_type)
-        expr = F.when(cond, F.lit(seg.name)) if expr is None else expr.when(cond, F.lit(seg.name))
-    return expr
+    cases = " ".join(
+        f"WHEN MEDIO_DE_ACCESO = {sql_string(seg.medium)} AND TIPO_DE_ORDEN = "
+        f"{sql_string(seg.order_type)} THEN {sql_string(seg.name)}" for seg in segments)
+    return F.expr(f"CASE {cases} END")
 
 
 def rule_position(segments: Sequence[Segment] = SEGMENTS) -> Column:
     """Sort key of a line: segment order, then the rule's place in its segment."""
-    entries = []
-    for i, seg in enumerate(segments):
-        for j, rule in enumerate(seg.rules):
-            entries += [F.lit(f"{seg.name}\u0000{rule.concept}"), F.lit(i * 1000 + j)]
-    positions = F.create_map(*entries)
-    return F.try_element_at(positions, F.concat_ws("\u0000", F.col("SEGMENT"), F.col("ATRIBUTO")))
+    cases = " ".join(
+        f"WHEN SEGMENT = {sql_string(seg.name)} AND ATRIBUTO = {sql_string(rule.concept)} "
+        f"THEN {i * 1000 + j}"
+        for i, seg in enumerate(segments) for j, rule in enumerate(seg.rules))
+    return F.expr(f"CASE {cases} END")
 
 
 _COMPILED: dict = {}
