@@ -174,13 +174,21 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
     concept would have if every order were fanned out to every tariff row.
     Orders with a null in any column, or with no tariff concept, drop.
     ``small`` tells whether the tariff was measured under the broadcast bound.
+
+    Closures are counted per distinct row before they are shuffled to the
+    join, so a large group of repeated closure rows collapses map-side
+    instead of landing in one join task; the pair count is then the sum of
+    those row counts.
     """
     materials = tuple(materials)
-    left = closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS")))
+    left = (closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS")))
+            .filter(_all_not_null(ORDER_COLUMNS))
+            .groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_ROWS")))
     right = totals.select(strip_unicode(F.col("PET_ATIS")).alias("PET_ATIS"), *materials)
     joined = left.join(right, "PET_ATIS", "inner")
     key = ORDER_COLUMNS + materials
-    counted = joined.filter(_all_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("N"))
+    counted = (joined.filter(_all_not_null(materials))
+               .groupBy(*key).agg(F.sum("_ROWS").alias("N")))
     concepts = concept_counts(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO")
     # Never more rows than the tariff itself.
     concepts = sized(concepts) if small is None else hint(concepts, small)
