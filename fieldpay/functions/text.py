@@ -24,16 +24,6 @@ def strip_unicode(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def null_if_token(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Null when the whole cell equals a spreadsheet null token, else the value."""
-    return F.when(~c.isin(list(tokens)), c)
-
-
-def null_if_nan(c: Column) -> Column:
-    """Null for a floating NaN, which Spark would otherwise compare as greatest."""
-    return F.when(~F.isnan(c), c)
-
-
 def sql_string(value: str) -> str:
     """A Spark SQL string literal for ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -163,9 +163,6 @@ class Segment:
             out.append((rule.concept, res))
         return out
 
-    def position(self, concept: str) -> int:
-        return [rule.concept for rule in self.rules].index(concept)
-
 
 def _ratio_low(r):
     return r.ratio <= 20.9

@@ -35,8 +35,19 @@ SELECT 'Consumo Pivot', count(*)::BIGINT FROM tot
 UNION ALL
 SELECT SEGMENT, count(*)::BIGINT FROM lines GROUP BY SEGMENT""")
 
-_COUNT_SCHEMA = T.StructType([T.StructField("DATASET", T.StringType()),
-                              T.StructField("FILAS", T.LongType())])
+def export_table(df: DataFrame, path: str, fmt: str = "csv") -> bool:
+    """Export a whole table (lines, a report, a segment or a base table) to ``path``.
+
+    Delimited text with a header (``csv``) or Parquet; an empty table is not
+    written. Returns whether anything was written.
+    """
+    if df.isEmpty():
+        return False
+    if fmt == "csv":
+        write_delimited(df, path)
+    else:
+        write_table(df, path, fmt=fmt)
+    return True
 
 
 def settle_to_table(spark: SparkSession, input_dir: str, path: str) -> DataFrame:

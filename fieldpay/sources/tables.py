@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpay.functions.text import clean_nulls, normalise_headers, quoted
-from fieldpay.schema import INPUT_SCHEMAS, NULL_TOKENS, REQUIRED_COLUMNS
+from fieldpay.functions.text import normalise_headers, quoted
+from fieldpay.schema import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 INPUT_NAMES = ("cierres", "consumo", "homologado", "baremo")
 
@@ -81,8 +81,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         if f.name not in present:
             continue
         c = quoted(f.name)
-        same = present[f.name] == f.dataType
-        exprs.append(c if same else f"CAST({c} AS {f.dataType.simpleString()}) AS {c}")
+        source = present[f.name]
+        if source == f.dataType:
+            exprs.append(c)
+        elif isinstance(f.dataType, T.StringType) and isinstance(source, (T.DoubleType, T.FloatType)):
+            # Whole numbers read as text without a trailing '.0' (an id stored as a number).
+            exprs.append(f"CASE WHEN {c} = floor({c}) AND abs({c}) < 9.2e18 "
+                         f"THEN CAST(CAST({c} AS BIGINT) AS STRING) ELSE CAST({c} AS STRING) END AS {c}")
+        else:
+            exprs.append(f"CAST({c} AS {f.dataType.simpleString()}) AS {c}")
     return df.selectExpr(*exprs)
 
 
@@ -130,8 +137,3 @@ def load_inputs(spark: SparkSession, folder: str, validate: bool = True) -> Inpu
     if validate:
         require_columns(raw)
     return Inputs(**{name: conform(df, name) for name, df in raw.items()})
-
-
-def cleaned(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
-    """An input with null tokens and NaN turned into nulls."""
-    return clean_nulls(df, tokens)
