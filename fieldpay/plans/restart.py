@@ -61,16 +61,20 @@ def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
     """A digest of every input file's path, size and modification time, and of
     the library version (so a run is never resumed across a change of rules).
 
-    Spark lists the files; file contents are not read.
+    Spark lists the files (contents are not read) and folds them into one row:
+    an order-independent XOR of per-file hashes, the file count and the latest
+    change, so no list of files is gathered anywhere.
     """
     paths = [locate(input_dir, name)[0] for name in INPUT_NAMES]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(paths).select("path", "length", "modificationTime"))
-    entries = listing.agg(F.sort_array(F.collect_list(F.concat_ws(
-        "|", "path", F.col("length").cast("string"),
-        F.col("modificationTime").cast("string")))).alias("e")).collect()[0]["e"]
-    entries = [f"fieldpay {__version__}"] + list(entries)
-    return hashlib.sha256("\n".join(entries).encode()).hexdigest()[:20]
+    row = listing.agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("modificationTime").cast("string").alias("t"),
+    ).first()
+    text = f"fieldpay {__version__}|{row['h']}|{row['n']}|{row['t']}"
+    return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
 def _bucket(buckets: int) -> F.Column:
