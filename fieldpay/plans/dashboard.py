@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from fieldpay.operators import explore as X
 from fieldpay.operators import reports as R
 from fieldpay.plans.exports import settle_to_table
-from fieldpay.sources.sinks import EmptyResultError, job_dir, read_table, write_table
+from fieldpay.sources.sinks import (EmptyResultError, job_dir, read_table, write_table,
+                                    written_nothing)
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("REPORTE", T.StringType()),
@@ -55,7 +56,7 @@ def settlement_dashboard(spark: SparkSession, input_dir: str, technicians: Seque
     """
     root = job_dir(spark, "dashboard")
     lines = settle_to_table(spark, input_dir, f"{root}/lines")
-    if lines.isEmpty():
+    if written_nothing(lines):
         raise EmptyResultError("the settlement produced no lines")
     index = []
     for name, build in reports(lines, technicians, cities, media, top_n).items():

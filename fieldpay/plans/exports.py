@@ -19,7 +19,7 @@ from fieldpay.plans.settlement import inputs, lines_schema, write_lines
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.schema import ORDER_COLUMNS, MATERIALS
 from fieldpay.sources.delimited import read_delimited, write_delimited
-from fieldpay.sources.sinks import job_dir, read_table, write_table
+from fieldpay.sources.sinks import job_dir, read_table, write_table, written_nothing
 
 SETTLEMENT_CSV_EXPORT_SQL = settlement_sql("SELECT * FROM lines")
 
@@ -65,7 +65,7 @@ def settlement_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
     table = settle_to_table(spark, input_dir, job_dir(spark, "exports", "lines"))
     out = job_dir(spark, "exports", "settlement_csv")
     schema = lines_schema()
-    if table.isEmpty():
+    if written_nothing(table):
         return spark.createDataFrame([], schema)
     write_delimited(table, out)
     return read_delimited(spark, out, schema)

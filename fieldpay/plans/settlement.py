@@ -19,7 +19,8 @@ from fieldpay.operators.rules import SEGMENTS, Segment
 from fieldpay.operators.settle import rule_results, segment_lines, settle
 from fieldpay.schema import LINE_SCHEMA, MATERIALS, WIRES, line_columns
 from fieldpay.plans.statements import settlement_sql
-from fieldpay.sources.sinks import EmptyResultError, job_dir, read_table, write_table
+from fieldpay.sources.sinks import (EmptyResultError, job_dir, read_table, write_table,
+                                    written_nothing)
 from fieldpay.sources.tables import (INPUT_NAMES, Inputs, locate, column_check, load_inputs,
                                      read_raw)
 
@@ -131,7 +132,7 @@ def settlement_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     lines = settlement_lines(spark, input_dir)
     out = output_dir or job_dir(spark, "settlement", "lines")
     written = write_lines(lines, out)
-    if written.isEmpty():
+    if written_nothing(written):
         raise EmptyResultError("the settlement produced no lines")
     return written
 

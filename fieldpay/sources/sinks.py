@@ -60,3 +60,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path).select(*[f"`{f.name}`" for f in schema.fields])
+
+
+def written_nothing(table: DataFrame) -> bool:
+    """Whether a table just written with ``partition_by`` holds no rows.
+
+    A partitioned write creates data files only for rows it writes, so the
+    file listing (no Spark job) tells an empty result apart.
+    """
+    return len(table.inputFiles()) == 0

@@ -101,3 +101,11 @@ def test_inputs_load_from_workbook_folder(spark, data_dir, out_dir):
                        '<row r="2"><c r="A2" t="s"><v>1</v></c></row>', ["PET_ATIS", "7"]))
     inputs = load_inputs(spark, out_dir, validate=False)
     assert [tuple(r) for r in inputs.cierres.select("PET_ATIS").collect()] == [("7",)]
+
+
+def test_empty_partitioned_write_is_detected_from_files(spark, out_dir):
+    from fieldpay.plans.settlement import lines_schema, write_lines
+    from fieldpay.sources.sinks import written_nothing
+
+    empty = write_lines(spark.createDataFrame([], lines_schema()), os.path.join(out_dir, "e"))
+    assert written_nothing(empty) and empty.count() == 0
