@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpay.functions.text import strip_unicode
+from fieldpay.functions.text import quoted, strip_unicode
 from fieldpay.operators.lookup import sized
 from fieldpay.operators.prepare import unmatched_movements
 from fieldpay.operators.rules import SEGMENTS
@@ -22,21 +22,20 @@ def unmapped_items(billable: DataFrame, homologado: DataFrame) -> DataFrame:
     )
 
 
-def dropped_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
+def dropped_orders(closure_counts: DataFrame, totals: DataFrame, tariff: DataFrame,
                    lines: DataFrame) -> DataFrame:
     """Closed orders with no settlement line, and which known causes apply.
 
-    All inputs are keyed by the stripped order id, so the per-order aggregates
-    and the joins between them share one hash partitioning on the id.
+    ``closure_counts`` holds one row per distinct closure (stripped id) with
+    its row count, as the settlement counts them, so repeated closure rows
+    collapse before any shuffle. All per-order aggregates and joins are keyed
+    by the stripped id.
     """
     paid = None
     for seg in SEGMENTS:
         cond = (F.col("MEDIO_DE_ACCESO") == seg.medium) & (F.col("TIPO_DE_ORDEN") == seg.order_type)
         paid = cond if paid is None else paid | cond
-    any_null = None
-    for c in CLOSURE_COLUMNS:
-        cond = F.col(c).isNull()
-        any_null = cond if any_null is None else any_null | cond
+    any_null = F.expr(" OR ".join(f"{quoted(c)} IS NULL" for c in CLOSURE_COLUMNS))
 
     tariff_keys = sized(tariff.select(
         F.col("MEDIO_DE_ACCESO").alias("_T_MEDIO"),
@@ -44,21 +43,20 @@ def dropped_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
         F.col("SUBTIPOORDENFINAL").alias("_T_SUBTIPO"),
     ).filter(F.col("_T_MEDIO").isNotNull() & F.col("_T_TIPO").isNotNull()
              & F.col("_T_SUBTIPO").isNotNull()).distinct().withColumn("_PRICED", F.lit(True)))
-    keyed = closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS"))).filter(
-        F.col("PET_ATIS").isNotNull())
-    keyed = keyed.join(
+    keyed = closure_counts.join(
         tariff_keys,
-        (keyed["MEDIO_DE_ACCESO"] == tariff_keys["_T_MEDIO"])
-        & (keyed["TIPO_DE_ORDEN"] == tariff_keys["_T_TIPO"])
-        & (keyed["SUBTIPO_DE_ORDEN"] == tariff_keys["_T_SUBTIPO"]),
+        (closure_counts["MEDIO_DE_ACCESO"] == tariff_keys["_T_MEDIO"])
+        & (closure_counts["TIPO_DE_ORDEN"] == tariff_keys["_T_TIPO"])
+        & (closure_counts["SUBTIPO_DE_ORDEN"] == tariff_keys["_T_SUBTIPO"]),
         "left",
     )
     per_order = keyed.groupBy("PET_ATIS").agg(
-        F.count(F.lit(1)).alias("FILAS"),
+        F.sum("_ROWS").alias("FILAS"),
         F.bool_or(F.coalesce(paid, F.lit(False))).alias("_PAID"),
         F.bool_and(any_null).alias("CAMPOS_NULOS"),
         F.bool_or(F.coalesce(F.col("_PRICED"), F.lit(False))).alias("_HAS_TARIFF"),
     )
+    per_order = per_order.filter(F.col("PET_ATIS").isNotNull())
     groups = (totals.select(strip_unicode(F.col("PET_ATIS")).alias("PET_ATIS"))
               .groupBy("PET_ATIS").agg(F.count(F.lit(1)).alias("_GROUPS")))
     settled = lines.select("PET_ATIS").distinct()

@@ -149,6 +149,7 @@ class Prepared:
     tariff: DataFrame
     materials: tuple[str, ...]
     small_tariff: bool = True
+    closure_counts: DataFrame | None = None
 
 
 def tariff_table(baremo: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
@@ -164,8 +165,20 @@ def concept_counts(tariff: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("CONCEPTO", "_M"))).alias("CONCEPTS"))
 
 
+def count_closures(closures: DataFrame) -> DataFrame:
+    """Closures with stripped ids, one row per distinct closure and its row count.
+
+    Counting happens before any shuffle on the id, so a large group of
+    repeated closure rows collapses map-side instead of landing in one task.
+    Rows with nulls are kept (as their own groups) for audits.
+    """
+    keyed = closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS")))
+    return keyed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_ROWS"))
+
+
 def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
-                    materials: Sequence[str] = MATERIALS, small: bool | None = None) -> DataFrame:
+                    materials: Sequence[str] = MATERIALS, small: bool | None = None,
+                    closure_counts: DataFrame | None = None) -> DataFrame:
     """One row per distinct prepared order with its pair count and concept counts.
 
     ``N`` counts the (closure, totals) pairs behind the order; ``CONCEPTS`` maps
@@ -175,15 +188,13 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
     Orders with a null in any column, or with no tariff concept, drop.
     ``small`` tells whether the tariff was measured under the broadcast bound.
 
-    Closures are counted per distinct row before they are shuffled to the
-    join, so a large group of repeated closure rows collapses map-side
-    instead of landing in one join task; the pair count is then the sum of
-    those row counts.
+    Closures are counted per distinct row (``count_closures``, or the given
+    ``closure_counts``) before they are shuffled to the join; the pair count
+    is then the sum of those row counts.
     """
     materials = tuple(materials)
-    left = (closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS")))
-            .filter(_all_not_null(ORDER_COLUMNS))
-            .groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_ROWS")))
+    counts = closure_counts if closure_counts is not None else count_closures(closures)
+    left = counts.filter(_all_not_null(ORDER_COLUMNS))
     right = totals.select(strip_unicode(F.col("PET_ATIS")).alias("PET_ATIS"), *materials)
     joined = left.join(right, "PET_ATIS", "inner")
     key = ORDER_COLUMNS + materials
@@ -206,8 +217,9 @@ def prepare(inputs: Inputs, materials: Sequence[str] = MATERIALS, tokens=NULL_TO
     totals = material_totals(classify(movements, inputs.homologado, tokens, small_mapping),
                              materials)
     tariff = tariff_table(inputs.baremo, tokens)
-    orders = prepared_orders(closures, totals, tariff, materials, small_tariff)
-    return Prepared(closures, totals, orders, tariff, tuple(materials), small_tariff)
+    counts = count_closures(closures)
+    orders = prepared_orders(closures, totals, tariff, materials, small_tariff, counts)
+    return Prepared(closures, totals, orders, tariff, tuple(materials), small_tariff, counts)
 
 
 def flag_column(concept: str) -> F.Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpay.operators import audit as A
@@ -76,9 +77,22 @@ def unmapped_items(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def dropped_orders_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Closed orders with no settlement line and the known causes; written beside the settlement."""
+    """Closed orders with no settlement line and the known causes; written beside the settlement.
+
+    The material totals (about one row per order group) are kept for the
+    duration of the job, so the movements, the largest input, are scanned
+    once for both the settlement and the audit.
+    """
     p = prep.prepare(inputs(spark, input_dir))
-    audit = A.dropped_orders(p.closures, p.totals, p.tariff, settle(p))
-    out = job_dir(spark, "settlement", "dropped_orders")
-    write_table(audit, out)
+    totals = p.totals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        orders = prep.prepared_orders(p.closures, totals, p.tariff, p.materials, p.small_tariff,
+                                      p.closure_counts)
+        lines = settle(prep.Prepared(p.closures, totals, orders, p.tariff, p.materials,
+                                     p.small_tariff, p.closure_counts))
+        audit = A.dropped_orders(p.closure_counts, totals, p.tariff, lines)
+        out = job_dir(spark, "settlement", "dropped_orders")
+        write_table(audit, out)
+    finally:
+        totals.unpersist()
     return read_table(spark, out, audit.schema)

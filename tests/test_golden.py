@@ -144,7 +144,7 @@ def test_dropped_orders_audit(spark, golden):
     from fieldpay.operators import prepare as prep
 
     p = prep.prepare(S.inputs(spark, golden))
-    rows = {r.PET_ATIS: r for r in A.dropped_orders(p.closures, p.totals, p.tariff,
+    rows = {r.PET_ATIS: r for r in A.dropped_orders(p.closure_counts, p.totals, p.tariff,
                                                      S.settle(p)).collect()}
     assert set(rows) == {"2", "6", "7", "9", "10"}
     assert rows["6"].REPETIDA and rows["6"].FILAS == 2
