@@ -6,8 +6,9 @@ it touched. Per batch the job
 
 1. stages the new closures and the batch's billable material totals (already
    classified and summed per order group, so a hot order adds one row per
-   batch, not one per movement), partitioned by a bucket of the order id and
-   by batch id, so a re-run batch overwrites its own staging;
+   batch, not one per movement) in one folder per batch, so a re-run batch
+   overwrites its own staging; rows are clustered by a bucket of the order
+   id, so reading the touched buckets skips row groups by their statistics;
 2. re-settles the touched orders from everything staged for them (reading
    only their buckets), with the batch job's own operators;
 3. appends the touched orders' new lines, plus a removal marker per touched
@@ -51,7 +52,7 @@ class StreamingSettlement:
     """Maintains settlement lines under ``state_dir`` from two appended streams."""
 
     def __init__(self, spark: SparkSession, homologado: DataFrame, baremo: DataFrame,
-                 state_dir: str, buckets: int = 64, materials: Sequence[str] = MATERIALS,
+                 state_dir: str, buckets: int = 1024, materials: Sequence[str] = MATERIALS,
                  segments: Sequence[Segment] = SEGMENTS):
         self.spark = spark
         self.state_dir = state_dir
@@ -102,8 +103,9 @@ class StreamingSettlement:
     def _stage(self, df: DataFrame, path: str, batch_id: int) -> None:
         keyed = df.withColumn(_KEY, strip_unicode(F.col("PET_ATIS")))
         (keyed.withColumn("BUCKET", _bucket(self.buckets)).withColumn("BATCH", F.lit(batch_id))
+         .sortWithinPartitions("BUCKET", _KEY)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("BUCKET", "BATCH").parquet(path))
+         .partitionBy("BATCH").parquet(path))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -119,7 +121,7 @@ class StreamingSettlement:
                        .filter(F.col(_KEY).isNotNull()).distinct()
                        .withColumn("BUCKET", _bucket(self.buckets)))
             touched = touched.persist()
-            # At most one value per bucket: a bounded list, used to prune partitions.
+            # At most one value per bucket: a bounded list, pushed to the staged scans.
             buckets = [r.BUCKET for r in touched.select("BUCKET").distinct().collect()]
             if buckets:
                 self._resettle(touched, buckets, batch_id)
