@@ -1,6 +1,6 @@
 """Size-checked broadcasting of lookup tables.
 
-The item mapping and the tariff are small reference tables, but nothing
+The item mapping and the tariff are small lookup tables, but nothing
 guarantees it: a user could load a tariff with millions of rows. A lookup is
 broadcast only after its row count has been measured under a bound; above the
 bound the join is left to the planner, which shuffles both sides.

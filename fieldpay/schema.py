@@ -1,6 +1,6 @@
 """Column names, explicit input schemas and the constants of a settlement.
 
-The Spanish column names are the data contract of the settlement inputs and
+The Spanish column names are the names the settlement inputs and outputs
 outputs, so they are kept verbatim.
 """
 

@@ -97,7 +97,7 @@ def test_ratio_boundary_is_inclusive_for_wireless():
     assert 62.7 / 3 > 20.9 and 209 / 10 <= 20.9
 
 
-def test_forward_reference_is_rejected():
+def test_reading_a_later_rule_is_rejected():
     with pytest.raises(RuleOrderError):
         Segment("BAD", "FIBRA", "ALTA", (
             Rule("A", lambda r: r.q("B")),
