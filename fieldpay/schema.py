@@ -1,7 +1,7 @@
 """Column names, explicit input schemas and the constants of a settlement.
 
-The Spanish column names are the names the settlement inputs and outputs
-outputs, so they are kept verbatim.
+The Spanish column names are what the settlement's inputs and outputs are
+called, so they are kept verbatim.
 """
 
 from __future__ import annotations
@@ -127,11 +127,6 @@ LINE_ORDER = (
 )
 
 
-def order_key(materials=MATERIALS) -> tuple[str, ...]:
-    """The columns that identify a prepared order: closure columns plus materials."""
-    return ORDER_COLUMNS + tuple(materials)
-
-
 def line_columns(materials=MATERIALS, with_invoice: bool = True) -> tuple[str, ...]:
     """Columns of a settlement line, in output order.
 
