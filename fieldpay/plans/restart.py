@@ -30,7 +30,6 @@ from fieldpay.operators.settle import settle
 from fieldpay.plans.settlement import inputs, lines_schema
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.sources.sinks import job_dir, read_table, write_table
-from fieldpay.sources.tables import INPUT_NAMES, locate
 
 SETTLEMENT_RESTART_SQL = settlement_sql("SELECT * FROM lines")
 
@@ -58,16 +57,16 @@ class Progress:
 
 
 def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
-    """A digest of every input file's path, size and modification time, and of
-    the library version (so a run is never resumed across a change of rules).
+    """A digest of the path, size and modification time of every file in the
+    input folder, and of the library version (so a run is never resumed across
+    a change of inputs or rules).
 
     Spark lists the files (contents are not read) and folds them into one row:
     an order-independent XOR of per-file hashes, the file count and the latest
     change, so no list of files is gathered anywhere.
     """
-    paths = [locate(input_dir, name)[0] for name in INPUT_NAMES]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(paths).select("path", "length", "modificationTime"))
+               .load(input_dir).select("path", "length", "modificationTime"))
     row = listing.agg(
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
         F.count(F.lit(1)).alias("n"),

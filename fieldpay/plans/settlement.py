@@ -21,8 +21,8 @@ from fieldpay.schema import LINE_SCHEMA, MATERIALS, WIRES, line_columns
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.sources.sinks import (EmptyResultError, job_dir, read_table, write_table,
                                     written_nothing)
-from fieldpay.sources.tables import (INPUT_NAMES, Inputs, locate, column_check, load_inputs,
-                                     read_raw)
+from fieldpay.sources.tables import (INPUT_NAMES, Inputs, column_check, load_inputs,
+                                     read_input)
 
 
 def inputs(spark: SparkSession, input_dir: str) -> Inputs:
@@ -84,10 +84,7 @@ SETTLEMENT_WITH_SMART_TV_SQL = SETTLEMENT_RUN_SQL.replace(
 
 def validate_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which required columns each input has (headers stripped and upper-cased)."""
-    frames = {}
-    for name in INPUT_NAMES:
-        path, fmt = locate(input_dir, name)
-        frames[name] = read_raw(spark, path, fmt, name)
+    frames = {name: read_input(spark, input_dir, name) for name in INPUT_NAMES}
     return column_check(spark, frames)
 
 

@@ -9,8 +9,10 @@ become real nulls. Nothing is de-duplicated.
 from __future__ import annotations
 
 import os
+import posixpath
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,19 +40,53 @@ class Inputs:
         return {name: getattr(self, name) for name in INPUT_NAMES}
 
 
+# Where an input may sit in its folder, in the order they are tried.
+_LAYOUTS = ((".parquet", "parquet"), (".csv", "csv"), (".xlsx", "xlsx"))
+
+
+def _format_of_files(names: list[str]) -> str:
+    """The format of a folder of exports, told by its file names."""
+    if any(n.endswith(".xlsx") for n in names):
+        return "xlsx"
+    if any(n.endswith(".csv") for n in names):
+        return "csv"
+    return "parquet"
+
+
 def locate(folder: str, name: str) -> tuple[str, str]:
-    """Find an input's dataset in a folder and tell its format."""
-    for suffix, fmt in ((".parquet", "parquet"), (".csv", "csv"), (".xlsx", "xlsx")):
-        path = os.path.join(folder, name + suffix)
+    """The path and format of an input's dataset in a local folder.
+
+    For folders on cluster storage :func:`read_input` tries the layouts
+    through Spark instead; this local answer is a fast path.
+    """
+    for suffix, fmt in _LAYOUTS[:3]:
+        path = posixpath.join(folder, name + suffix)
         if os.path.exists(path):
             return path, fmt
-    path = os.path.join(folder, name)
+    path = posixpath.join(folder, name)
     if os.path.isdir(path):
-        if any(f.endswith(".xlsx") for f in os.listdir(path)):
-            return path, "xlsx"
-        if any(f.endswith(".csv") for f in os.listdir(path)):
-            return path, "csv"
-    return os.path.join(folder, name + ".parquet"), "parquet"
+        return path, _format_of_files(os.listdir(path))
+    return posixpath.join(folder, name + ".parquet"), "parquet"
+
+
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one input from its folder, on any file system Spark can read.
+
+    Local folders are inspected directly. Otherwise each named layout is
+    tried (a missing path falls through to the next), and a plain folder's
+    format is told from the names in Spark's listing of it.
+    """
+    if os.path.isdir(folder):
+        path, fmt = locate(folder, name)
+        return read_raw(spark, path, fmt, name)
+    for suffix, fmt in _LAYOUTS:
+        try:
+            return read_raw(spark, posixpath.join(folder, name + suffix), fmt, name)
+        except AnalysisException:
+            continue
+    path = posixpath.join(folder, name)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return read_raw(spark, path, _format_of_files(listing.inputFiles()), name)
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
@@ -130,10 +166,7 @@ def load_inputs(spark: SparkSession, folder: str, validate: bool = True) -> Inpu
     With ``validate`` the run stops before planning anything if a needed
     column is missing.
     """
-    raw = {}
-    for name in INPUT_NAMES:
-        path, fmt = locate(folder, name)
-        raw[name] = read_raw(spark, path, fmt, name)
+    raw = {name: read_input(spark, folder, name) for name in INPUT_NAMES}
     if validate:
         require_columns(raw)
     return Inputs(**{name: conform(df, name) for name, df in raw.items()})

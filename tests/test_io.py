@@ -109,3 +109,25 @@ def test_empty_partitioned_write_is_detected_from_files(spark, out_dir):
 
     empty = write_lines(spark.createDataFrame([], lines_schema()), os.path.join(out_dir, "e"))
     assert written_nothing(empty) and empty.count() == 0
+
+
+def test_inputs_found_through_spark_on_storage_urls(spark, data_dir, out_dir):
+    # A URL is not inspected locally: each layout is tried through Spark.
+    from fieldpay.sources.tables import read_input
+
+    url = "file://" + os.path.join(data_dir, "sf0.001")
+    assert read_input(spark, url, "baremo").count() > 0
+    os.makedirs(f"{out_dir}/cierres")
+    with open(f"{out_dir}/cierres/part.xlsx", "wb") as fh:
+        fh.write(_xlsx('<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+                       '<row r="2"><c r="A2" t="s"><v>1</v></c></row>', ["PET_ATIS", "7"]))
+    got = read_input(spark, "file://" + out_dir, "cierres")
+    assert [r.PET_ATIS for r in got.collect()] == ["7"]
+
+
+def test_plain_parquet_folder_found_through_spark(spark, data_dir, out_dir):
+    from fieldpay.sources.tables import read_input
+
+    spark.read.parquet(os.path.join(data_dir, "sf0.001", "baremo.parquet")).write.parquet(
+        os.path.join(out_dir, "baremo"))
+    assert read_input(spark, "file://" + out_dir, "baremo").count() > 0
