@@ -125,3 +125,20 @@ def test_round2_is_half_even_on_scaled_double(spark):
     df = spark.createDataFrame(pd.DataFrame({"x": [0.125, 0.545, 1.015, 2.5]}))
     from fieldpay.functions.numeric import round2
     assert [r[0] for r in df.select(round2(F.col("x"))).collect()] == [0.12, 0.55, 1.01, 2.5]
+
+
+def test_explorer_works_on_base_tables(spark, data_dir):
+    from fieldpay.operators import prepare as prep
+    from fieldpay.plans.settlement import inputs
+
+    inp = inputs(spark, os.path.join(data_dir, "sf0.001"))
+    closures = prep.clean_closures(inp.cierres)
+    tech = closures.filter(F.col("NOMBRE_TECNICO").isNotNull()).first().NOMBRE_TECNICO
+    picked = X.filter_lines(closures, [tech])
+    assert picked.count() == closures.filter(F.col("NOMBRE_TECNICO") == tech).count()
+    # A table without the explorer's columns is left as it is.
+    assert X.filter_lines(inp.baremo, [tech], ["X"], ["FIBRA"]).count() == inp.baremo.count()
+    stats = X.filtered_statistics(inp.homologado).first().asDict()
+    assert stats == {"FILAS": inp.homologado.count(), "BAREMOS": 0.0, "FACTURA": 0.0, "TECNICOS": 0}
+    widths = {r.COLUMNA: r.ANCHO for r in R.column_width_profile(inp.consumo).collect()}
+    assert set(widths) == set(inp.consumo.columns) and all(3 <= w <= 50 for w in widths.values())
