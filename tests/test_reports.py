@@ -136,8 +136,10 @@ def test_explorer_works_on_base_tables(spark, data_dir):
     tech = closures.filter(F.col("NOMBRE_TECNICO").isNotNull()).first().NOMBRE_TECNICO
     picked = X.filter_lines(closures, [tech])
     assert picked.count() == closures.filter(F.col("NOMBRE_TECNICO") == tech).count()
-    # A table without the explorer's columns is left as it is.
-    assert X.filter_lines(inp.baremo, [tech], ["X"], ["FIBRA"]).count() == inp.baremo.count()
+    # Only the explorer columns a table has are filtered on.
+    assert X.filter_lines(inp.homologado, [tech], ["X"], ["FIBRA"]).count() == inp.homologado.count()
+    fibre = inp.baremo.filter(F.col("MEDIO_DE_ACCESO") == "FIBRA").count()
+    assert X.filter_lines(inp.baremo, [tech], ["X"], ["FIBRA"]).count() == fibre
     stats = X.filtered_statistics(inp.homologado).first().asDict()
     assert stats == {"FILAS": inp.homologado.count(), "BAREMOS": 0.0, "FACTURA": 0.0, "TECNICOS": 0}
     widths = {r.COLUMNA: r.ANCHO for r in R.column_width_profile(inp.consumo).collect()}
