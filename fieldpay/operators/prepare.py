@@ -160,9 +160,12 @@ def tariff_table(baremo: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 def concept_counts(tariff: DataFrame) -> DataFrame:
     """Per tariff key, a map from concept to how many tariff rows list it."""
     keyed = tariff.filter(_all_not_null(TARIFF_KEY + ("CONCEPTO",)))
-    per_concept = keyed.groupBy(*TARIFF_KEY, "CONCEPTO").agg(F.count(F.lit(1)).alias("_M"))
-    return per_concept.groupBy(*TARIFF_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("CONCEPTO", "_M"))).alias("CONCEPTS"))
+    # One aggregation: the concepts of each key, then each distinct concept's
+    # number of rows (a key lists a few dozen concepts at most).
+    listed = keyed.groupBy(*TARIFF_KEY).agg(F.collect_list("CONCEPTO").alias("_LIST"))
+    distinct = F.array_distinct("_LIST")
+    counts = F.transform(distinct, lambda c: F.size(F.filter("_LIST", lambda x: x == c)).cast("long"))
+    return listed.select(*TARIFF_KEY, F.map_from_arrays(distinct, counts).alias("CONCEPTS"))
 
 
 def count_closures(closures: DataFrame) -> DataFrame:
