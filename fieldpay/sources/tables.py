@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpay.functions.text import normalise_headers, quoted
+from fieldpay.functions.text import normalise_headers, quoted, sql_string
 from fieldpay.schema import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 INPUT_NAMES = ("cierres", "consumo", "homologado", "baremo")
@@ -104,11 +104,14 @@ def read_raw(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
     return normalise_headers(spark.read.parquet(path))
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, timestamp_format: str | None = None) -> DataFrame:
     """Select the input's schema columns that exist, cast to their declared types.
 
     Columns the schema does not know are dropped (column pruning reaches the
     scan); absent optional columns are left for the preparation step to default.
+    Close times held as text are parsed with ``timestamp_format`` (a Spark
+    datetime pattern) when given, else as ISO date-times; with ANSI mode on,
+    text that does not parse stops the run rather than turning into null.
     """
     schema = INPUT_SCHEMAS[name]
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -120,6 +123,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         source = present[f.name]
         if source == f.dataType:
             exprs.append(c)
+        elif (isinstance(f.dataType, T.TimestampNTZType) and isinstance(source, T.StringType)
+              and timestamp_format):
+            exprs.append(f"to_timestamp_ntz({c}, {sql_string(timestamp_format)}) AS {c}")
         elif isinstance(f.dataType, T.StringType) and isinstance(source, (T.DoubleType, T.FloatType)):
             # Whole numbers read as text without a trailing '.0' (an id stored as a number).
             exprs.append(f"CASE WHEN {c} = floor({c}) AND abs({c}) < 9.2e18 "
@@ -160,13 +166,14 @@ def column_check(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame
     return spark.createDataFrame(rows, schema)
 
 
-def load_inputs(spark: SparkSession, folder: str, validate: bool = True) -> Inputs:
+def load_inputs(spark: SparkSession, folder: str, validate: bool = True,
+                timestamp_format: str | None = None) -> Inputs:
     """Read the four inputs from a folder, headers normalised and columns conformed.
 
     With ``validate`` the run stops before planning anything if a needed
-    column is missing.
+    column is missing. ``timestamp_format`` parses close times stored as text.
     """
     raw = {name: read_input(spark, folder, name) for name in INPUT_NAMES}
     if validate:
         require_columns(raw)
-    return Inputs(**{name: conform(df, name) for name, df in raw.items()})
+    return Inputs(**{name: conform(df, name, timestamp_format) for name, df in raw.items()})

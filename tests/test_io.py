@@ -131,3 +131,14 @@ def test_plain_parquet_folder_found_through_spark(spark, data_dir, out_dir):
     spark.read.parquet(os.path.join(data_dir, "sf0.001", "baremo.parquet")).write.parquet(
         os.path.join(out_dir, "baremo"))
     assert read_input(spark, "file://" + out_dir, "baremo").count() > 0
+
+
+def test_text_close_times_parse_iso_or_given_format(spark):
+    from fieldpay.sources.tables import conform
+
+    iso = spark.createDataFrame([("2026-03-01 07:12:41",), ("2026-03-01T07:12:00.5",), (None,)],
+                                "FECHA_DE_CIERRE_FINAL string")
+    assert [r[0] for r in conform(iso, "cierres").collect()] == [
+        datetime.datetime(2026, 3, 1, 7, 12, 41), datetime.datetime(2026, 3, 1, 7, 12, 0, 500000), None]
+    dmy = spark.createDataFrame([("01/03/2026 07:12",)], "FECHA_DE_CIERRE_FINAL string")
+    assert conform(dmy, "cierres", "dd/MM/yyyy HH:mm").first()[0] == datetime.datetime(2026, 3, 1, 7, 12)
