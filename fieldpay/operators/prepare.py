@@ -3,11 +3,13 @@
 Plan shape at scale: movements are filtered at the scan, classified through a
 broadcast of the (size-checked) item mapping and totalled per order group with
 conditional aggregates, so a hot order collapses in the map-side partial
-aggregate before any shuffle. Closures are joined to the totals on the stripped
-order id (the one fact-to-fact join, sort-merge on the id), then counted per
-seventeen-column order; that count reuses the join's partitioning on the id and
-adds no shuffle. Concept flags come from a broadcast of the tariff, aggregated
-per tariff key, instead of fanning every order out to every concept.
+aggregate before any shuffle. Closures are counted per distinct row (repeats
+collapse map-side too), then joined to the totals on the stripped order id
+(the one fact-to-fact join, sort-merge on the id) and counted per
+seventeen-column order; that count reuses the join's partitioning on the id
+and adds no shuffle. Concept flags come from a broadcast of the tariff,
+aggregated per tariff key, instead of fanning every order out to every
+concept.
 """
 
 from __future__ import annotations
