@@ -163,6 +163,18 @@ def department_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Per settled order: lines, points, money, and the distinct technicians and
+    close times it was paid under (more than one means it was paid per closure)."""
+    return lines.groupBy("PET_ATIS").agg(
+        F.count(F.lit(1)).alias("LINEAS"),
+        F.sum("BAREMOS").alias("BAREMOS"),
+        sum_or_zero(F.col("FACTURA")).alias("FACTURA"),
+        F.count_distinct("NOMBRE_TECNICO").alias("TECNICOS"),
+        F.count_distinct("FECHA_DE_CIERRE_FINAL").alias("CIERRES"),
+    )
+
+
 def technician_materials(orders: DataFrame, materials=MATERIALS) -> DataFrame:
     """Prepared orders and material totals per technician (one count per prepared order)."""
     return orders.groupBy("NOMBRE_TECNICO").agg(

@@ -126,6 +126,14 @@ SELECT NOMBRE_TECNICO, count(*)::BIGINT AS ORDENES, sum(ANTENA)::DOUBLE AS ANTEN
 FROM (SELECT DISTINCT * EXCLUDE (CONCEPTO, FLAG) FROM prepared) GROUP BY 1""")
 
 
+ORDER_TOTALS_SQL = settlement_sql("""
+SELECT PET_ATIS, count(*)::BIGINT AS LINEAS, sum(BAREMOS)::DOUBLE AS BAREMOS,
+       coalesce(sum(FACTURA), 0)::DOUBLE AS FACTURA,
+       count(DISTINCT NOMBRE_TECNICO)::BIGINT AS TECNICOS,
+       count(DISTINCT FECHA_DE_CIERRE_FINAL)::BIGINT AS CIERRES
+FROM lines GROUP BY 1""")
+
+
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return settlement_lines(spark, input_dir)
 
@@ -226,3 +234,8 @@ def technician_materials(spark: SparkSession, input_dir: str) -> DataFrame:
     from fieldpay.plans.settlement import prepared
 
     return R.technician_materials(prepared(spark, input_dir).orders)
+
+
+def order_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines, points and money per settled order, with technicians and closures paid."""
+    return R.order_totals(_lines(spark, input_dir))

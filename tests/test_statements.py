@@ -47,6 +47,7 @@ CASES = {
     "department_totals": (reports.department_totals, reports.DEPARTMENT_TOTALS_SQL),
     "technician_materials": (reports.technician_materials, reports.TECHNICIAN_MATERIALS_SQL),
     "reclosed_orders": (audit.reclosed_orders, audit.RECLOSED_ORDERS_SQL),
+    "order_totals": (reports.order_totals, reports.ORDER_TOTALS_SQL),
 }
 
 
