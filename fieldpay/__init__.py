@@ -2,5 +2,6 @@
 segment rules and tariff prices, reported by technician, city, segment,
 concept and day."""
 
-# Bumped whenever settlement results can change; resumable runs are keyed by it.
-__version__ = "0.1.0"
+# Bumped whenever results or the on-disk layout of resumable runs change;
+# resumable runs are keyed by it.
+__version__ = "0.2.0"

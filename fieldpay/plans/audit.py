@@ -10,7 +10,7 @@ from fieldpay.operators import prepare as prep
 from fieldpay.operators.settle import settle
 from fieldpay.plans.settlement import inputs
 from fieldpay.plans.statements import settlement_sql
-from fieldpay.sources.sinks import job_dir, read_table, write_table
+from fieldpay.sources.sinks import run_dir, read_table, write_table
 
 # Python's str.strip() white space, as a DuckDB pattern.
 _EDGE_SPACE_SQL = (
@@ -91,7 +91,7 @@ def dropped_orders_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         lines = settle(prep.Prepared(p.closures, totals, orders, p.tariff, p.materials,
                                      p.small_tariff, p.closure_counts))
         audit = A.dropped_orders(p.closure_counts, totals, p.tariff, lines)
-        out = job_dir(spark, "settlement", "dropped_orders")
+        out = run_dir(spark, "settlement", "dropped_orders")
         write_table(audit, out)
     finally:
         totals.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from fieldpay.operators import explore as X
 from fieldpay.operators import reports as R
 from fieldpay.plans.exports import settle_to_table
-from fieldpay.sources.sinks import (EmptyResultError, job_dir, read_table, write_table,
+from fieldpay.sources.sinks import (EmptyResultError, run_dir, read_table, write_table,
                                     written_nothing)
 
 INDEX_SCHEMA = T.StructType([
@@ -54,7 +54,7 @@ def settlement_dashboard(spark: SparkSession, input_dir: str, technicians: Seque
     One row per report: its name, its row count read back from the written
     table, or the error that stopped it.
     """
-    root = job_dir(spark, "dashboard")
+    root = run_dir(spark, "dashboard")
     lines = settle_to_table(spark, input_dir, f"{root}/lines")
     if written_nothing(lines):
         raise EmptyResultError("the settlement produced no lines")

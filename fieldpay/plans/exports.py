@@ -19,7 +19,7 @@ from fieldpay.plans.settlement import inputs, lines_schema, write_lines
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.schema import ORDER_COLUMNS, MATERIALS
 from fieldpay.sources.delimited import read_delimited, write_delimited
-from fieldpay.sources.sinks import job_dir, read_table, write_table, written_nothing
+from fieldpay.sources.sinks import run_dir, read_table, write_table, written_nothing
 
 SETTLEMENT_CSV_EXPORT_SQL = settlement_sql("SELECT * FROM lines")
 
@@ -62,8 +62,8 @@ def settlement_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
     Nothing is written when there are no lines. Returns the export read back
     with the settlement schema.
     """
-    table = settle_to_table(spark, input_dir, job_dir(spark, "exports", "lines"))
-    out = job_dir(spark, "exports", "settlement_csv")
+    table = settle_to_table(spark, input_dir, run_dir(spark, "exports", "lines"))
+    out = run_dir(spark, "exports", "settlement_csv")
     schema = lines_schema()
     if written_nothing(table):
         return spark.createDataFrame([], schema)
@@ -83,7 +83,7 @@ def read_partition(spark: SparkSession, path: str, column: str, value: str,
 
 def segment_partitioned_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write lines partitioned by segment; count each written partition read alone."""
-    path = job_dir(spark, "exports", "by_segment")
+    path = run_dir(spark, "exports", "by_segment")
     settle_to_table(spark, input_dir, path)
     schema = lines_schema()
     counts = None
@@ -113,7 +113,7 @@ def settlement_bundle_export(spark: SparkSession, input_dir: str) -> DataFrame:
     non-empty segment gets its own dataset holding its own lines. Returns the
     row count of every written dataset, read back from storage.
     """
-    root = job_dir(spark, "bundle")
+    root = run_dir(spark, "bundle")
     p = prep.prepare(inputs(spark, input_dir))
 
     totals_path = f"{root}/Consumo Pivot"

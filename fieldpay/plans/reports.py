@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldpay.operators import reports as R
 from fieldpay.plans.settlement import settlement_lines
 from fieldpay.plans.statements import settlement_sql
-from fieldpay.sources.sinks import job_dir, read_table, write_table
+from fieldpay.sources.sinks import run_dir, read_table, write_table
 
 # SQL statements of the reports, over the settlement chain.
 SEGMENT_LABEL_SQL = "MEDIO_DE_ACCESO || '_' || TIPO_DE_ORDEN"
@@ -190,7 +190,7 @@ def top_city_segment_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def technician_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The full performance table, exported in presentation order and read back."""
-    out = job_dir(spark, "reports", "technician_performance")
+    out = run_dir(spark, "reports", "technician_performance")
     table = R.performance_ranking(_lines(spark, input_dir))
     write_table(table, out)
     return read_table(spark, out, table.schema)
@@ -202,7 +202,7 @@ def segment_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def technician_monthly_statement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly statement per technician, written partitioned by month and read back."""
-    out = job_dir(spark, "reports", "technician_monthly_statement")
+    out = run_dir(spark, "reports", "technician_monthly_statement")
     table = R.technician_monthly_statement(_lines(spark, input_dir))
     write_table(table, out, partition_by=("MES",))
     return read_table(spark, out, table.schema)

@@ -1,22 +1,23 @@
 """A settlement that can be stopped at any point and restarted.
 
-The job runs in recorded steps. First the prepared orders are written, split
-into buckets of the order id. Then the lines are settled a group of buckets
-at a time, each group written with dynamic partition overwrite, so a group
-that was interrupted and runs again replaces its own partial output instead of
-adding to it. A step is recorded as done only after its write has committed,
-so a restart redoes at most the step that was interrupted; no line is lost or
-written twice, and nothing of an interrupted attempt is left over.
+The job runs in recorded steps. First the prepared orders are written, with
+a bucket of the order id. Then the lines are settled a group of buckets at a
+time. Every step writes into a fresh folder of its own and is recorded, with
+that folder, only after its write has committed. A restart skips recorded
+steps and redoes the others into new folders; the result reads exactly the
+recorded folders, so no line is lost or read twice and nothing an
+interrupted attempt wrote is ever read (nor deleted).
 
 The work folder is keyed by a fingerprint of the input files (path, size,
-modification time): a restart with the same inputs resumes, while changed
-inputs start a fresh run.
+modification time) and the library version: a restart with the same inputs
+resumes, while changed inputs start a fresh run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -33,27 +34,36 @@ from fieldpay.sources.sinks import job_dir, read_table, write_table
 
 SETTLEMENT_RESTART_SQL = settlement_sql("SELECT * FROM lines")
 
-_STEP_SCHEMA = T.StructType([T.StructField("STEP", T.StringType())])
+_STEP_SCHEMA = T.StructType([T.StructField("STEP", T.StringType()),
+                            T.StructField("OUTPUT", T.StringType())])
 
 
 class Progress:
-    """Steps of a job recorded as done, kept as tiny datasets in the work folder."""
+    """Steps of a job recorded as done, each with the folder holding its output.
+
+    Records are tiny datasets in the work folder, one per recorded step; a
+    job has a handful of steps, so reading them back is bounded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def done(self) -> set[str]:
+    def done(self) -> dict[str, str]:
         try:
             df = (self.spark.read.schema(_STEP_SCHEMA).option("recursiveFileLookup", "true")
                   .parquet(self.folder))
         except AnalysisException:
-            return set()
-        return {r.STEP for r in df.collect()}
+            return {}
+        return {r.STEP: r.OUTPUT for r in df.collect() if r.OUTPUT}
+
+    def mark(self, step: str, output: str) -> None:
+        row = self.spark.createDataFrame([(step, output)], _STEP_SCHEMA)
+        write_table(row.coalesce(1), posixpath.join(self.folder, f"{step}-{_attempt()}"))
+
 
-    def mark(self, step: str) -> None:
-        row = self.spark.createDataFrame([(step,)], _STEP_SCHEMA)
-        write_table(row.coalesce(1), posixpath.join(self.folder, f"step-{step}"))
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
@@ -92,35 +102,31 @@ def resumable_settlement(spark: SparkSession, input_dir: str, work_dir: str,
     notify = on_step or (lambda step: None)
     p = prep.prepare(inputs(spark, input_dir))
 
-    orders_path = posixpath.join(work_dir, "prepared")
     orders_schema = T.StructType(p.orders.schema.fields + [T.StructField("BUCKET", T.IntegerType())])
     if "prepared" not in done:
-        write_table(p.orders.withColumn("BUCKET", _bucket(buckets)), orders_path,
+        path = posixpath.join(work_dir, "prepared", _attempt())
+        write_table(p.orders.withColumn("BUCKET", _bucket(buckets)), path,
                     partition_by=("BUCKET",))
-        progress.mark("prepared")
+        progress.mark("prepared", path)
+        done["prepared"] = path
         notify("prepared")
 
-    lines_path = posixpath.join(work_dir, "lines")
-    schema = T.StructType(lines_schema().fields + [T.StructField("BUCKET", T.IntegerType())])
     for g in range(groups):
         step = f"lines-{g}"
         if step in done:
             continue
         members = [b for b in range(buckets) if b % groups == g]
-        orders = read_table(spark, orders_path, orders_schema).filter(F.col("BUCKET").isin(members))
-        part = prep.Prepared(p.closures, p.totals, orders.drop("BUCKET"), p.tariff,
-                             p.materials, p.small_tariff)
-        lines = settle(part).withColumn("BUCKET", _bucket(buckets))
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("BUCKET").parquet(lines_path))
-        progress.mark(step)
+        orders = (read_table(spark, done["prepared"], orders_schema)
+                  .filter(F.col("BUCKET").isin(members)).drop("BUCKET"))
+        part = prep.Prepared(p.closures, p.totals, orders, p.tariff, p.materials, p.small_tariff)
+        path = posixpath.join(work_dir, "lines", f"{step}-{_attempt()}")
+        write_table(settle(part), path)
+        progress.mark(step, path)
+        done[step] = path
         notify(step)
 
-    try:
-        return read_table(spark, lines_path, schema).drop("BUCKET")
-    except AnalysisException:
-        # No group produced a line: nothing was written.
-        return spark.createDataFrame([], lines_schema())
+    paths = [done[f"lines-{g}"] for g in range(groups)]
+    return spark.read.schema(lines_schema()).parquet(*paths)
 
 
 def settlement_restart(spark: SparkSession, input_dir: str) -> DataFrame:

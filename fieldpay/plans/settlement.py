@@ -19,7 +19,7 @@ from fieldpay.operators.rules import SEGMENTS, Segment
 from fieldpay.operators.settle import rule_results, segment_lines, settle
 from fieldpay.schema import LINE_SCHEMA, MATERIALS, WIRES, line_columns
 from fieldpay.plans.statements import settlement_sql
-from fieldpay.sources.sinks import (EmptyResultError, job_dir, read_table, write_table,
+from fieldpay.sources.sinks import (EmptyResultError, run_dir, read_table, write_table,
                                     written_nothing)
 from fieldpay.sources.tables import (INPUT_NAMES, Inputs, column_check, load_inputs,
                                      read_input)
@@ -127,7 +127,7 @@ def settlement_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     the settlement has no line at all.
     """
     lines = settlement_lines(spark, input_dir)
-    out = output_dir or job_dir(spark, "settlement", "lines")
+    out = output_dir or run_dir(spark, "settlement", "lines")
     written = write_lines(lines, out)
     if written_nothing(written):
         raise EmptyResultError("the settlement produced no lines")
@@ -137,7 +137,7 @@ def settlement_run(spark: SparkSession, input_dir: str, output_dir: str | None =
 def _settle_segment(spark: SparkSession, input_dir: str, segment: str) -> DataFrame:
     """One segment settled alone, written (when not empty) and read back."""
     lines = segment_lines(settlement_lines(spark, input_dir), segment)
-    out = job_dir(spark, "segments", segment)
+    out = run_dir(spark, "segments", segment)
     write_table(lines, out, partition_by=("SEGMENT",))
     return read_table(spark, out, lines_schema(with_invoice=False))
 

@@ -31,8 +31,9 @@ _NULL_MARKER = "\u0000"
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
-    """Replace the text dataset at ``path`` with ``df``; one file per task."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new text dataset at ``path`` (one file per task); an
+    existing path is an error."""
+    writer = df.write.mode("errorifexists")
     for key, value in _COMMON.items():
         writer = writer.option(key, value)
     writer.option("emptyValue", '""').csv(path)

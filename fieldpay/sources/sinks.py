@@ -1,14 +1,18 @@
 """Writing result tables and reading them back.
 
 Results go to a folder shared by the whole cluster: ``spark.fieldpay.outputDir``
-when set, else the session's ``spark.checkpoint.dir``. Writes go through
-Spark's commit protocol, so a failed or killed write never leaves half a table
-visible to readers, and replacing a table is a plain overwrite.
+when set, else the session's ``spark.checkpoint.dir``. Every run of a job
+writes into a fresh folder of its own, so a newer result supersedes an older
+one without anything being deleted, and writes refuse to replace an existing
+path. Writes go through Spark's commit protocol, so a failed or killed write
+never leaves half a table visible to readers.
 """
 
 from __future__ import annotations
 
+import datetime
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +34,24 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's tables, under the shared output folder."""
+    """A stable folder for a job, under the shared output folder."""
     return posixpath.join(output_root(spark), "fieldpay", *parts)
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for one run of a job: ``<job folder>/<time>-<random id>``."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return posixpath.join(job_dir(spark, *parts), f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", **options) -> None:
-    """Replace the table at ``path`` with ``df``.
+    """Write ``df`` as a new table at ``path``; an existing path is an error.
 
     With ``partition_by``, only values present get a partition folder, so an
     empty group (an empty segment) is never written.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)
     if partition_by:

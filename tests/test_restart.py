@@ -44,16 +44,16 @@ def test_group_written_but_not_recorded_is_replaced(spark, data_dir, out_dir, mo
     work = os.path.join(out_dir, "work")
     original = restart.Progress.mark
 
-    def dies_before_recording(self, step):
+    def dies_before_recording(self, step, output):
         if step == "lines-1":
             raise Stop(step)
-        original(self, step)
+        original(self, step, output)
 
     # The first attempt writes group 1's lines, then dies before recording the step.
     monkeypatch.setattr(restart.Progress, "mark", dies_before_recording)
     with pytest.raises(Stop):
         resumable_settlement(spark, folder, work, buckets=8, groups=4)
     monkeypatch.setattr(restart.Progress, "mark", original)
-    # The rerun redoes group 1 over its own partitions: no line twice.
+    # The rerun redoes group 1 into a new folder; the unrecorded one is never read.
     final = resumable_settlement(spark, folder, work, buckets=8, groups=4).toPandas()
     assert_same_rows(final, settlement_lines(spark, folder).toPandas())
