@@ -57,8 +57,9 @@ def settle_to_table(spark: SparkSession, input_dir: str, path: str) -> DataFrame
 
 
 def settlement_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Export the lines as header-carrying text, replacing the previous export.
+    """Export the lines as header-carrying text into this run's own folder.
 
+    The new export supersedes earlier ones, which are left as they are.
     Nothing is written when there are no lines. Returns the export read back
     with the settlement schema.
     """

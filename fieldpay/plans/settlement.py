@@ -49,7 +49,7 @@ def lines_schema(materials: Sequence[str] = MATERIALS, with_invoice: bool = True
 
 def write_lines(lines: DataFrame, path: str, materials: Sequence[str] = MATERIALS,
                 with_invoice: bool = True) -> DataFrame:
-    """Write lines partitioned by segment, replacing the previous result, and read them back.
+    """Write lines, partitioned by segment, as a new table at ``path`` and read them back.
 
     Only segments with lines get a partition. The written table is the result:
     later reports scan it instead of recomputing the settlement.
