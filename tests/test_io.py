@@ -142,3 +142,19 @@ def test_text_close_times_parse_iso_or_given_format(spark):
         datetime.datetime(2026, 3, 1, 7, 12, 41), datetime.datetime(2026, 3, 1, 7, 12, 0, 500000), None]
     dmy = spark.createDataFrame([("01/03/2026 07:12",)], "FECHA_DE_CIERRE_FINAL string")
     assert conform(dmy, "cierres", "dd/MM/yyyy HH:mm").first()[0] == datetime.datetime(2026, 3, 1, 7, 12)
+
+
+def test_jobs_never_overwrite_and_runs_get_fresh_folders(spark, data_dir, out_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from fieldpay.plans.settlement import settlement_run
+    from fieldpay.sources.sinks import run_dir
+
+    assert run_dir(spark, "x") != run_dir(spark, "x")
+    target = os.path.join(out_dir, "lines")
+    first = settlement_run(spark, os.path.join(data_dir, "sf0.001"), output_dir=target)
+    assert first.count() > 0
+    with pytest.raises(AnalysisException):
+        settlement_run(spark, os.path.join(data_dir, "sf0.001"), output_dir=target)
+    assert first.count() > 0
