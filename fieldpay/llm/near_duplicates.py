@@ -15,8 +15,10 @@ groups are the connected components.
    similarity; pairs far below the threshold go.
 4. *Verify.* The similarity of the full sets decides. First each document's most
    promising pair is verified; a pair within a group already found needs no more work.
-5. *The rest.* Documents mostly made of runs with long lists, and still apart from other
-   such documents there, are paired with all of those and verified the same way.
+5. *The rest.* In long lists, documents that are mostly made of runs with long lists and are
+   still apart from the list's first member are paired with another member of their own,
+   drawn anew in each round, as long as a round finds a link. So the work stays in
+   proportion to the lists' lengths, also for groups of thousands of versions of one text.
 """
 
 from __future__ import annotations
@@ -180,29 +182,33 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     hubs = long.select(F.explode(F.array("first", "other")).alias("hub"), "node").where("hub <> node").select(
         F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
 
-    def linked(pairs: DataFrame, found: DataFrame | None) -> DataFrame:
-        """Components after verifying candidate pairs, on top of the components found."""
+    def verified(pairs: DataFrame, found: DataFrame | None) -> tuple[DataFrame, bool]:
+        """Components after verifying candidate pairs on top of the components found, and
+        whether a pair was linked."""
         sketch = nodes.select("node", "n", "sketch")
         likely = stored(
             pairs.distinct()
             .join(sketch.toDF("a", "n_a", "sketch_a"), "a").join(sketch.toDF("b", "n_b", "sketch_b"), "b")
             .mapInArrow(_likely(percent / 100), f"a {kind}, b {kind}, likeness double"), "likely")
         best = likely.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")).select("a", "b")
-        links = _verified(chosen, best, percent)
-        if found is not None:
-            links = links.union(found.select(F.col("component").alias("a"), F.col("node").alias("b")))
-        found = connected_components(links)
-        apart = stored(_apart(likely, found), "apart")
-        if apart.isEmpty():
-            return found
-        links = stored(_verified(chosen, apart, percent), "links")
-        return found if links.isEmpty() else connected_components(
-            links.union(found.select("component", "node")))
-
-    found = linked(short.union(hubs), None)
-    rest = _rest(runs, long, found)
-    if not rest.isEmpty():
-        found = linked(rest, found)
+        any_link = False
+        for some in (lambda: best, lambda: _apart(likely, found)):
+            candidates = stored(some(), "candidates")
+            links = None if candidates.isEmpty() else stored(_verified(chosen, candidates, percent), "links")
+            if links is not None and not links.isEmpty():
+                any_link = True
+                links = links if found is None else links.union(found.select("component", "node"))
+                found = connected_components(links)
+            elif found is None:
+                found = nodes.select("node", F.col("node").alias("component")).limit(0)
+        return found, any_link
+
+    found, more = verified(short.union(hubs), None)
+    turn = 0
+    while more:
+        turn += 1
+        rest = stored(_rest(runs, long, found, turn), "rest")
+        found, more = (found, False) if rest.isEmpty() else verified(rest, found)
     groups = nodes.join(found, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))
     # Sets are equal within a row of `nodes`; only rows with copies or links differ from their own id.
@@ -217,19 +223,21 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
 
 
-def _rest(runs: DataFrame, long: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that only long lists could show. Similar sets share most of their runs, so both
-    members have at least a quarter of their runs in long lists; and one of them is outside
-    the component of the list's first member."""
+def _rest(runs: DataFrame, long: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """New pairs from the long lists, at most one for each member.
+
+    Similar sets share most of their runs, so a pair that only long lists could show has at
+    least a quarter of its runs there; and it is not in the component of the list's first.
+    """
     share = (runs.groupBy("node").agg(F.count("*").alias("runs"))
              .join(long.groupBy("node").agg(F.count("*").alias("inside")), "node")
              .where("4 * inside >= runs").select("node"))
     group = found.toDF("node", "group")
-    members = (long.join(share, "node", "left_semi").join(group, "node", "left")
+    outside = (long.join(share, "node", "left_semi").join(group, "node", "left")
                .join(group.toDF("first", "first_group"), "first", "left")
                .select("run", "node", F.coalesce("group", "node").alias("group"),
-                       F.coalesce("first_group", "first").alias("first_group")))
-    members = stored(members, "members")
-    outside = members.where("group <> first_group").select("run", F.col("node").alias("x"), F.col("group").alias("y"))
-    return stored(outside.join(members, "run").where("y <> group").select(
-        F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct(), "rest")
+                       F.coalesce("first_group", "first").alias("first_group"))
+               .where("group <> first_group"))
+    drawn = outside.groupBy("run").agg(F.min_by(F.struct("node", "group"), F.xxhash64("group", F.lit(turn))).alias("x"))
+    return (outside.join(drawn, "run").where("group <> x.group")
+            .select(F.least("x.node", "node").alias("a"), F.greatest("x.node", "node").alias("b")).distinct())
