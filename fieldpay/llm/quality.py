@@ -76,7 +76,7 @@ def _features(part: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled texts as the distinct rows they use and how often."""
+    """Labelled texts as the distinct rows they use and each one's share."""
     for batch in batches:
         for part in slices(batch, "text"):
             for i in range(part.num_rows):
@@ -85,7 +85,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({
                     "label": part.column("label").slice(i, 1),
                     "rows": pa.array([rows.astype("<u2").tobytes()], pa.binary()),
-                    "counts": pa.array([counts.astype("<f4").tobytes()], pa.binary())})
+                    "shares": pa.array([(counts / max(counts.sum(), 1)).astype("<f4").tobytes()], pa.binary())})
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "label", sample: int = SAMPLE) -> Model:
@@ -93,12 +93,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", sample:
     the text. Rows without a label are left out; without any, every text scores 0.5."""
     chosen = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
               .where(F.col("label").isNotNull()).orderBy(F.xxhash64("text"), "label").limit(sample))
-    found = chosen.mapInArrow(_examples, "label int, rows binary, counts binary").collect()
-    examples = []
-    for r in found:
-        counts = np.frombuffer(r.counts, "<f4")
-        if len(counts):
-            examples.append((np.frombuffer(r.rows, "<u2").astype(np.int64), (counts / counts.sum()).astype(np.float32), r.label))
+    found = chosen.mapInArrow(_examples, "label int, rows binary, shares binary").collect()
+    examples = [(np.frombuffer(r.rows, "<u2"), np.frombuffer(r.shares, "<f4"), r.label) for r in found if r.rows]
     random = np.random.default_rng(7)
     table = random.normal(0, 0.1, (ROWS, COLUMNS)).astype(np.float32)
     top = random.normal(0, 0.1, (COLUMNS, 2)).astype(np.float32)
