@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpay.schema import NULL_TOKENS
+from fieldpay.schema import HEADER_ALIASES, NULL_TOKENS
 
 # Unicode white space plus the four ASCII separators that Python's str.strip()
 # also removes (file, group, record and unit separator).
@@ -54,5 +54,29 @@ def clean_nulls(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame
 
 
 def normalise_headers(df: DataFrame) -> DataFrame:
-    """Strip and upper-case every column name; inner blanks are kept."""
-    return df.toDF(*[name.strip().upper() for name in df.columns])
+    """Strip and upper-case every column name; inner blanks are kept, except in the
+    tariff's own headers, which become the settlement's names."""
+    names = [name.strip().upper() for name in df.columns]
+    return df.toDF(*[n if HEADER_ALIASES.get(n, n) in names else HEADER_ALIASES[n] for n in names])
+
+
+def read_text_as(name: str, kind: T.DataType, timestamp_format: str | None = None) -> str:
+    """SQL that reads a text column as a number or close time.
+
+    Null tokens become null. Close times are ISO date-times or follow the given Spark
+    pattern. Any other text that cannot be read stops the run, naming column and value:
+    an order whose close time silently turned into null would earn nothing.
+    """
+    c = quoted(name)
+    tokens = ", ".join(sql_string(t) for t in NULL_TOKENS)
+    target = kind.simpleString()
+    value = f"try_cast({c} AS {target})"
+    if isinstance(kind, T.TimestampNTZType) and timestamp_format:
+        value = (f"CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' THEN {value} "
+                 f"ELSE to_timestamp_ntz({c}, {sql_string(timestamp_format)}) END")
+    elif isinstance(kind, T.LongType):  # spreadsheets write whole numbers as 12.0, too
+        number = f"try_cast({c} AS DECIMAL(38, 6))"
+        value = f"coalesce({value}, CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS {target}) END)"
+    problem = f"concat({sql_string(f'cannot read {name} as {target}: ')}, {c})"
+    return (f"CASE WHEN {c} IS NULL OR {c} IN ({tokens}) THEN NULL "
+            f"ELSE coalesce({value}, CAST(raise_error({problem}) AS {target})) END AS {c}")

@@ -76,8 +76,10 @@ def dropped_orders(closure_counts: DataFrame, totals: DataFrame, tariff: DataFra
 def reclosed_orders(closures: DataFrame) -> DataFrame:
     """Orders closed more than once (by stripped id), with who closed them and when.
 
-    A repeated closure makes every concept flag of the order 2 or more, so such
-    an order earns nothing; this lists them for review.
+    ``REPETIDAS`` counts the rows that exactly repeat another one. A repeated
+    closure makes its concept flags 2 or more, so that closure earns nothing; an
+    order closed again at another time or by another technician is paid for each
+    closure. Both deserve a review.
     """
     keyed = closures.withColumn("PET_ATIS", strip_unicode(F.col("PET_ATIS"))).filter(
         F.col("PET_ATIS").isNotNull())
@@ -86,5 +88,6 @@ def reclosed_orders(closures: DataFrame) -> DataFrame:
         F.count_distinct("NOMBRE_TECNICO").alias("TECNICOS"),
         F.min("FECHA_DE_CIERRE_FINAL").alias("PRIMER_CIERRE"),
         F.max("FECHA_DE_CIERRE_FINAL").alias("ULTIMO_CIERRE"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*keyed.columns))).alias("REPETIDAS"),
     )
     return per_order.filter(F.col("FILAS") > 1)

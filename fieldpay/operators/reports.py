@@ -122,7 +122,11 @@ def technician_performance(lines: DataFrame) -> DataFrame:
 
 def performance_ranking(lines: DataFrame) -> DataFrame:
     """The performance table in presentation order: points descending, then name."""
-    return technician_performance(lines).orderBy(F.desc("Total_Baremos"), F.asc("NOMBRE_TECNICO"))
+    return in_ranking_order(technician_performance(lines))
+
+
+def in_ranking_order(table: DataFrame) -> DataFrame:
+    return table.orderBy(F.desc("Total_Baremos"), F.asc("NOMBRE_TECNICO"))
 
 
 def segment_comparison(lines: DataFrame) -> DataFrame:

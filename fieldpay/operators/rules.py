@@ -264,12 +264,15 @@ def results_array(segments: Sequence[Segment], flag: Callable[[str], Column],
                   materials: Sequence[str], smart_tv: Column | None = None) -> Column:
     """For each order, the array of (ATRIBUTO, CANTIDAD) results of its segment.
 
-    The compiled expression is kept per Spark context and rule set, so
+    The compiled expressions of the running application are kept per rule set, so
     building a settlement plan does not rebuild a thousand Column objects.
     """
     from pyspark import SparkContext
 
-    key = (id(SparkContext._active_spark_context), tuple(segments), flag, tuple(materials),
+    application = SparkContext.getOrCreate().applicationId
+    if any(known[0] != application for known in _COMPILED):
+        _COMPILED.clear()
+    key = (application, tuple(segments), flag, tuple(materials),
            None if smart_tv is None else str(smart_tv))
     if key not in _COMPILED:
         _COMPILED[key] = _compile_results(segments, flag, materials, smart_tv)

@@ -26,15 +26,18 @@ def _segment_orders(orders: DataFrame, segments: Sequence[Segment]) -> DataFrame
 
 def rule_results(orders: DataFrame, segments: Sequence[Segment] = SEGMENTS,
                  materials: Sequence[str] = MATERIALS,
-                 smart_tv: Column | None = None) -> DataFrame:
+                 smart_tv: Column | None = None, positive: bool = False) -> DataFrame:
     """Every rule of its segment evaluated on every paid prepared order.
 
     One row per order and rule, with the raw result (zero and negative
-    results included), before pricing.
+    results included), before pricing. With ``positive``, only results above
+    zero become rows, so the many others are never widened to full rows.
     """
     key = ORDER_COLUMNS + tuple(materials)
     seg = _segment_orders(orders, segments)
     arr = results_array(segments, flag_column, materials, smart_tv)
+    if positive:
+        arr = F.filter(arr, lambda result: result["CANTIDAD"] > 0)
     return seg.select(*key, "SEGMENT", F.inline(arr))
 
 
@@ -67,7 +70,8 @@ def price_lines(results: DataFrame, tariff: DataFrame, materials: Sequence[str]
 def settle(prepared: Prepared, segments: Sequence[Segment] = SEGMENTS,
            smart_tv: Column | None = None, with_invoice: bool = True) -> DataFrame:
     """Settlement lines of prepared orders: one per order and paying rule."""
-    results = rule_results(prepared.orders, segments, prepared.materials, smart_tv)
+    results = rule_results(prepared.orders, segments, prepared.materials, smart_tv,
+                           positive=True)
     return price_lines(results, prepared.tariff, prepared.materials, with_invoice,
                        prepared.small_tariff)
 

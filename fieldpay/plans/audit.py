@@ -60,18 +60,19 @@ WHERE o.PET_ATIS NOT IN (SELECT PET_ATIS FROM lines)""")
 
 RECLOSED_ORDERS_SQL = settlement_sql("""
 SELECT PET_ATIS, count(*)::BIGINT AS FILAS, count(DISTINCT NOMBRE_TECNICO)::BIGINT AS TECNICOS,
-       min(FECHA_DE_CIERRE_FINAL) AS PRIMER_CIERRE, max(FECHA_DE_CIERRE_FINAL) AS ULTIMO_CIERRE
+       min(FECHA_DE_CIERRE_FINAL) AS PRIMER_CIERRE, max(FECHA_DE_CIERRE_FINAL) AS ULTIMO_CIERRE,
+       (count(*) - count(DISTINCT clo))::BIGINT AS REPETIDAS
 FROM clo WHERE PET_ATIS IS NOT NULL GROUP BY 1 HAVING count(*) > 1""")
 
 
 def reclosed_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Orders closed more than once, which earn nothing, for review."""
-    return A.reclosed_orders(prep.clean_closures(inputs(spark, input_dir).cierres))
+    """Orders closed more than once, with the closures that exactly repeat another."""
+    return A.reclosed_orders(prep.clean_closures(inputs(spark, input_dir, "cierres").cierres))
 
 
 def unmapped_items(spark: SparkSession, input_dir: str) -> DataFrame:
     """Billable items the material mapping does not know, to complete the mapping."""
-    inp = inputs(spark, input_dir)
+    inp = inputs(spark, input_dir, "consumo", "homologado")
     billable = prep.billable_movements(prep.clean_movements(inp.consumo))
     return A.unmapped_items(billable, inp.homologado)
 

@@ -193,7 +193,8 @@ def technician_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     out = run_dir(spark, "reports", "technician_performance")
     table = R.performance_ranking(_lines(spark, input_dir))
     write_table(table, out)
-    return read_table(spark, out, table.schema)
+    # Files may be read in any order, so the written table is put in order again.
+    return R.in_ranking_order(read_table(spark, out, table.schema))
 
 
 def segment_comparison(spark: SparkSession, input_dir: str) -> DataFrame:

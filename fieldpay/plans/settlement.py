@@ -19,15 +19,17 @@ from fieldpay.operators.rules import SEGMENTS, Segment
 from fieldpay.operators.settle import rule_results, segment_lines, settle
 from fieldpay.schema import LINE_SCHEMA, MATERIALS, WIRES, line_columns
 from fieldpay.plans.statements import settlement_sql
-from fieldpay.sources.sinks import (EmptyResultError, run_dir, read_table, write_table,
+from fieldpay.sources.sinks import (EmptyResultError, current_version, job_dir, make_current,
+                                    new_version, read_table, run_dir, write_table,
                                     written_nothing)
 from fieldpay.sources.tables import (INPUT_NAMES, Inputs, column_check, load_inputs,
                                      read_input)
 
 
-def inputs(spark: SparkSession, input_dir: str) -> Inputs:
-    """The four inputs, validated up front: every missing column is named at once."""
-    return load_inputs(spark, input_dir, validate=True)
+def inputs(spark: SparkSession, input_dir: str, *names: str) -> Inputs:
+    """The named inputs (all four by default), validated up front: every missing column is
+    named at once."""
+    return load_inputs(spark, input_dir, validate=True, names=names or INPUT_NAMES)
 
 
 def prepared(spark: SparkSession, input_dir: str, materials: Sequence[str] = MATERIALS) -> prep.Prepared:
@@ -89,24 +91,24 @@ def validate_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def clean_closures(spark: SparkSession, input_dir: str) -> DataFrame:
-    return prep.clean_closures(inputs(spark, input_dir).cierres)
+    return prep.clean_closures(inputs(spark, input_dir, "cierres").cierres)
 
 
 def null_token_cleaning(spark: SparkSession, input_dir: str) -> DataFrame:
-    return prep.clean_movements(inputs(spark, input_dir).consumo)
+    return prep.clean_movements(inputs(spark, input_dir, "consumo").consumo)
 
 
 def billable_movements(spark: SparkSession, input_dir: str) -> DataFrame:
-    return prep.billable_movements(prep.clean_movements(inputs(spark, input_dir).consumo))
+    return prep.billable_movements(prep.clean_movements(inputs(spark, input_dir, "consumo").consumo))
 
 
 def classified_movements(spark: SparkSession, input_dir: str) -> DataFrame:
-    inp = inputs(spark, input_dir)
+    inp = inputs(spark, input_dir, "consumo", "homologado")
     return prep.classify(prep.billable_movements(prep.clean_movements(inp.consumo)), inp.homologado)
 
 
 def material_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return prepared(spark, input_dir).totals
+    return prep.material_totals(classified_movements(spark, input_dir), MATERIALS)
 
 
 def prepared_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -123,17 +125,27 @@ def segment_rule_results(spark: SparkSession, input_dir: str) -> DataFrame:
 def settlement_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole settlement, written as a table partitioned by segment.
 
-    Stops before any work if an input lacks a needed column, and fails when
-    the settlement has no line at all.
+    The new result replaces the previous one at ``output_dir`` (default: a folder under
+    the shared one) once it is complete; see :func:`current_settlement`. Stops before any
+    work if an input lacks a needed column, and fails when the settlement has no line at
+    all; the previous result then stays current.
     """
     lines = settlement_lines(spark, input_dir)
-    out = output_dir or run_dir(spark, "settlement", "lines")
+    target = output_dir or job_dir(spark, "settlement", "lines")
+    out = new_version(target)
     written = write_lines(lines, out)
     if written_nothing(written):
         raise EmptyResultError("the settlement produced no lines")
+    make_current(spark, target, out)
     return written
 
 
+def current_settlement(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """The lines of the latest complete settlement at ``output_dir``."""
+    target = output_dir or job_dir(spark, "settlement", "lines")
+    return read_table(spark, current_version(spark, target), lines_schema())
+
+
 def _settle_segment(spark: SparkSession, input_dir: str, segment: str) -> DataFrame:
     """One segment settled alone, written (when not empty) and read back."""
     lines = segment_lines(settlement_lines(spark, input_dir), segment)

@@ -80,6 +80,9 @@ BAREMO = T.StructType([
     T.StructField("VALOR_CLASE", T.DoubleType()),
 ])
 
+# Headers that the tariff's workbook spells with blanks.
+HEADER_ALIASES = {"MEDIO DE ACCESO": "MEDIO_DE_ACCESO", "VALOR CLASE": "VALOR_CLASE"}
+
 INPUT_SCHEMAS = {
     "cierres": CIERRES,
     "consumo": CONSUMO,

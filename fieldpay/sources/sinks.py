@@ -59,6 +59,27 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.save(path)
 
 
+def new_version(target: str) -> str:
+    """A fresh folder for the next version of the result kept at ``target``."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return posixpath.join(target.rstrip("/"), f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
+def make_current(spark: SparkSession, target: str, version: str) -> None:
+    """Record a completely written version as the current result at ``target``.
+
+    Until then, readers keep getting the version recorded before; no version is deleted.
+    """
+    record = spark.createDataFrame([(posixpath.basename(version),)], "version string")
+    record.coalesce(1).write.mode("append").parquet(posixpath.join(target.rstrip("/"), "versions"))
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The folder of the current result at ``target``: the latest version recorded."""
+    recorded = spark.read.schema("version string").parquet(posixpath.join(target.rstrip("/"), "versions"))
+    return posixpath.join(target.rstrip("/"), recorded.agg({"version": "max"}).first()[0])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", **options) -> DataFrame:
     """Read a written table with its explicit schema, columns in schema order.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpay.functions.text import normalise_headers, quoted, sql_string
+from fieldpay.functions.text import normalise_headers, quoted, read_text_as
 from fieldpay.schema import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 INPUT_NAMES = ("cierres", "consumo", "homologado", "baremo")
@@ -31,10 +32,10 @@ class MissingColumnsError(KeyError):
 class Inputs:
     """The four raw settlement inputs, headers normalised, not yet cleaned."""
 
-    cierres: DataFrame
-    consumo: DataFrame
-    homologado: DataFrame
-    baremo: DataFrame
+    cierres: DataFrame | None = None
+    consumo: DataFrame | None = None
+    homologado: DataFrame | None = None
+    baremo: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in INPUT_NAMES}
@@ -82,8 +83,9 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     for suffix, fmt in _LAYOUTS:
         try:
             return read_raw(spark, posixpath.join(folder, name + suffix), fmt, name)
-        except AnalysisException:
-            continue
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
     path = posixpath.join(folder, name)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return read_raw(spark, path, _format_of_files(listing.inputFiles()), name)
@@ -109,9 +111,8 @@ def conform(df: DataFrame, name: str, timestamp_format: str | None = None) -> Da
 
     Columns the schema does not know are dropped (column pruning reaches the
     scan); absent optional columns are left for the preparation step to default.
-    Close times held as text are parsed with ``timestamp_format`` (a Spark
-    datetime pattern) when given, else as ISO date-times; with ANSI mode on,
-    text that does not parse stops the run rather than turning into null.
+    Numbers and close times held as text are read by :func:`read_text_as`: null
+    tokens are nulls, and other text that cannot be read stops the run.
     """
     schema = INPUT_SCHEMAS[name]
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -123,9 +124,8 @@ def conform(df: DataFrame, name: str, timestamp_format: str | None = None) -> Da
         source = present[f.name]
         if source == f.dataType:
             exprs.append(c)
-        elif (isinstance(f.dataType, T.TimestampNTZType) and isinstance(source, T.StringType)
-              and timestamp_format):
-            exprs.append(f"to_timestamp_ntz({c}, {sql_string(timestamp_format)}) AS {c}")
+        elif isinstance(source, T.StringType):
+            exprs.append(read_text_as(f.name, f.dataType, timestamp_format))
         elif isinstance(f.dataType, T.StringType) and isinstance(source, (T.DoubleType, T.FloatType)):
             # Whole numbers read as text without a trailing '.0' (an id stored as a number).
             exprs.append(f"CASE WHEN {c} = floor({c}) AND abs({c}) < 9.2e18 "
@@ -138,7 +138,7 @@ def conform(df: DataFrame, name: str, timestamp_format: str | None = None) -> Da
 def missing_columns(frames: dict[str, DataFrame]) -> list[tuple[str, str]]:
     """Every (table, column) the settlement needs that an input lacks."""
     gaps = []
-    for name in INPUT_NAMES:
+    for name in frames:
         present = set(frames[name].columns)
         gaps += [(name, col) for col in REQUIRED_COLUMNS[name] if col not in present]
     return gaps
@@ -167,13 +167,16 @@ def column_check(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame
 
 
 def load_inputs(spark: SparkSession, folder: str, validate: bool = True,
-                timestamp_format: str | None = None) -> Inputs:
-    """Read the four inputs from a folder, headers normalised and columns conformed.
+                timestamp_format: str | None = None, names: Sequence[str] = INPUT_NAMES) -> Inputs:
+    """Read the inputs from a folder, headers normalised and columns conformed.
 
     With ``validate`` the run stops before planning anything if a needed
-    column is missing. ``timestamp_format`` parses close times stored as text.
+    column is missing. ``timestamp_format`` (default: the session's
+    ``spark.fieldpay.timestampFormat``) parses close times stored as text.
+    Only the inputs in ``names`` are read.
     """
-    raw = {name: read_input(spark, folder, name) for name in INPUT_NAMES}
+    timestamp_format = timestamp_format or spark.conf.get("spark.fieldpay.timestampFormat", None)
+    raw = {name: read_input(spark, folder, name) for name in names}
     if validate:
         require_columns(raw)
     return Inputs(**{name: conform(df, name, timestamp_format) for name, df in raw.items()})

@@ -4,9 +4,8 @@ Spark lists the files (``binaryFile``) and each task decodes its own
 workbooks with the standard library (a workbook is a zip of XML parts), so
 decoding runs in parallel across files. Only the first sheet is read; its
 first row holds the headers, which are stripped and upper-cased and matched
-to an explicit schema. Text cells are kept verbatim (null tokens are nulled
-afterwards, like every other input), numbers become text or numbers by the
-target column's type, and date-time cells become timestamps.
+to an explicit schema. Every cell becomes text, which is then read by the
+column's type as in delimited inputs; date-time cells become ISO date-times.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fieldpay.schema import HEADER_ALIASES
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -101,106 +102,99 @@ def _number_text(value: str) -> str:
     return str(int(f)) if f.is_integer() and abs(f) < 2**63 else repr(f)
 
 
-_ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$")
-
-
-def _convert(raw, kind: str, dtype: T.DataType, date1904: bool):
-    """Convert one decoded cell (kind 's' text, 'n' number, 'b' bool) to the column type."""
-    if raw is None:
-        return None
-    if isinstance(dtype, T.StringType):
-        if kind == "n":
-            return _number_text(raw)
-        if kind == "b":
-            return "TRUE" if raw == "1" else "FALSE"
-        return raw
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        if kind == "n":
-            return _serial_to_datetime(float(raw), date1904)
-        text = raw.strip()
-        if _ISO.match(text):
-            return datetime.datetime.fromisoformat(text)
-        return None
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        try:
-            return float(raw)
-        except ValueError:
-            return None
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        try:
-            f = float(raw)
-            return int(f) if f.is_integer() else None
-        except ValueError:
-            return None
+def _as_text(raw: str, kind: str, dtype: T.DataType, date1904: bool) -> str:
+    """One decoded cell (kind 's' text, 'n' number, 'b' bool) as text for a column's type."""
+    if kind == "b":
+        return "TRUE" if raw == "1" else "FALSE"
+    if kind == "n" and isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return _serial_to_datetime(float(raw), date1904).isoformat(sep=" ")
+    if kind == "n" and not isinstance(dtype, T.DoubleType):
+        return _number_text(raw)
     return raw
 
 
-def _decode(content: bytes, schema: T.StructType) -> Iterator[pd.DataFrame]:
-    """Rows of the first sheet of one workbook, as pandas batches in schema order."""
-    names = [f.name for f in schema.fields]
-    types = {f.name: f.dataType for f in schema.fields}
+def _cells(row, shared: list[str]) -> dict[int, tuple[str, str]]:
+    """The filled cells of a sheet's row, by column: (kind, value)."""
+    cells: dict[int, tuple[str, str]] = {}
+    for pos, c in enumerate(row.findall(_M + "c")):
+        ref = c.get("r")
+        col = _column_index(ref) if ref else pos
+        t = c.get("t", "n")
+        if t == "inlineStr":
+            inline = c.find(_M + "is")
+            cells[col] = ("s", _text_of(inline) if inline is not None else "")
+            continue
+        v = c.find(_M + "v")
+        if v is None or v.text is None:
+            continue
+        if t == "s":
+            cells[col] = ("s", shared[int(v.text)])
+        else:
+            cells[col] = ({"str": "s", "e": "s", "b": "b"}.get(t, "n"), v.text)
+    return cells
+
+
+def _rows(content: bytes) -> Iterator[tuple[dict[int, tuple[str, str]], bool]]:
+    """The rows of a workbook's first sheet, and whether its dates count from 1904."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared = _shared_strings(zf)
-        date1904 = _date1904(zf)
-        sheet = zf.open(_first_sheet_path(zf))
-        header: dict[int, str] | None = None
-        batch: list[list] = []
-        for _, elem in ET.iterparse(sheet, events=("end",)):
-            if elem.tag != _M + "row":
-                continue
-            cells: dict[int, tuple[str, str | None]] = {}
-            for pos, c in enumerate(elem.findall(_M + "c")):
-                ref = c.get("r")
-                col = _column_index(ref) if ref else pos
-                t = c.get("t", "n")
-                if t == "inlineStr":
-                    is_ = c.find(_M + "is")
-                    cells[col] = ("s", _text_of(is_) if is_ is not None else "")
-                    continue
-                v = c.find(_M + "v")
-                value = v.text if v is not None else None
-                if value is None:
-                    continue
-                if t == "s":
-                    cells[col] = ("s", shared[int(value)])
-                elif t in ("str", "e"):
-                    cells[col] = ("s", value)
-                elif t == "b":
-                    cells[col] = ("b", value)
-                else:
-                    cells[col] = ("n", value)
-            elem.clear()
-            if header is None:
-                header = {col: (val or "").strip().upper() for col, (_, val) in cells.items()}
-                continue
-            record = dict.fromkeys(names)
-            for col, (kind, val) in cells.items():
-                name = header.get(col)
-                if name in types:
-                    record[name] = _convert(val, kind, types[name], date1904)
-            batch.append([record[n] for n in names])
-            if len(batch) >= _BATCH_ROWS:
-                yield pd.DataFrame(batch, columns=names)
-                batch = []
-        if batch:
-            yield pd.DataFrame(batch, columns=names)
+        shared, date1904 = _shared_strings(zf), _date1904(zf)
+        for _, elem in ET.iterparse(zf.open(_first_sheet_path(zf)), events=("end",)):
+            if elem.tag == _M + "row":
+                yield _cells(elem, shared), date1904
+                elem.clear()
+
+
+def _headers(cells: dict[int, tuple[str, str]]) -> dict[int, str]:
+    return {col: value.strip().upper() for col, (_, value) in cells.items()}
+
+
+def _decode(content: bytes, types: dict[str, T.DataType], known: dict[str, str]) -> Iterator[pd.DataFrame]:
+    """Data rows of one workbook as text, in batches; ``known`` maps headers to columns."""
+    header: dict[int, str] | None = None
+    batch: list[list] = []
+    for cells, date1904 in _rows(content):
+        if header is None:
+            header = {col: known[name] for col, name in _headers(cells).items() if name in known}
+            continue
+        record = dict.fromkeys(types)
+        for col, (kind, value) in cells.items():
+            if col in header:
+                record[header[col]] = _as_text(value, kind, types[header[col]], date1904)
+        batch.append(list(record.values()))
+        if len(batch) >= _BATCH_ROWS:
+            yield pd.DataFrame(batch, columns=list(types), dtype=object)
+            batch = []
+    if batch:
+        yield pd.DataFrame(batch, columns=list(types), dtype=object)
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All data rows of the first sheet of every ``.xlsx`` file under ``path``.
+    """All data rows of the first sheet of every ``.xlsx`` file under ``path``, as text.
 
-    Columns follow ``schema``; a header the schema does not know is ignored and
-    a schema column with no header reads as null.
+    Returns the columns of ``schema`` whose header every file has, so a missing header is
+    a missing column, as in any other input. Headers the schema does not know are ignored.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("content"))
+    known = {f.name: f.name for f in schema.fields}
+    known |= {alias: name for alias, name in HEADER_ALIASES.items() if name in known}
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                yield from _decode(bytes(content), schema)
+                first = next(_rows(bytes(content)), ({}, False))[0]
+                found = {known[h] for h in _headers(first).values() if h in known}
+                yield pd.DataFrame({"name": [*found, ""]})  # the empty name counts the files
 
     # Ship the decoder with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    counts = {r["name"]: r["count"] for r in files.mapInPandas(headers, "name string").groupBy("name").count().collect()}
+    types = {f.name: f.dataType for f in schema.fields if counts.get(f.name, 0) == counts.get("", -1)}
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                yield from _decode(bytes(content), types, known_here)
 
-    return files.mapInPandas(decode, schema)
+    known_here = {header: name for header, name in known.items() if name in types}
+    return files.mapInPandas(decode, T.StructType([T.StructField(name, T.StringType()) for name in types]))

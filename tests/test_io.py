@@ -7,12 +7,13 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import types as T
 
-from fieldpay.schema import CIERRES
+from fieldpay.schema import CIERRES, REQUIRED_COLUMNS
 from fieldpay.sources.delimited import read_delimited, write_delimited
 from fieldpay.sources.workbook import read_workbooks
-from fieldpay.sources.tables import load_inputs
+from fieldpay.sources.tables import MissingColumnsError, conform, load_inputs
 
 ODD_TEXT_SCHEMA = T.StructType([
     T.StructField("s", T.StringType()),
@@ -82,11 +83,11 @@ def test_workbooks_decode_shared_inline_sparse_and_dates(spark, out_dir):
     for name in ("a.xlsx", "nested/b.xlsx"):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(_xlsx(rows, shared))
-    got = sorted(tuple(r) for r in read_workbooks(spark, folder, CIERRES).select(
-        "PET_ATIS", "TIPO_DE_ORDEN", "FECHA_DE_CIERRE_FINAL", "CIUDAD", "NOMBRE_TECNICO").collect())
-    assert got == sorted([
-        ("0012", "ALTA", datetime.datetime(2026, 3, 1, 12), "NA", None),
-        ("1999990417", None, datetime.datetime(2026, 3, 1, 6), "X\x1fY", None),
+    table = conform(read_workbooks(spark, folder, CIERRES), "cierres")
+    assert table.columns == ["PET_ATIS", "TIPO_DE_ORDEN", "CIUDAD", "FECHA_DE_CIERRE_FINAL"]
+    assert sorted(tuple(r) for r in table.collect()) == sorted([
+        ("0012", "ALTA", "NA", datetime.datetime(2026, 3, 1, 12)),
+        ("1999990417", None, "X\x1fY", datetime.datetime(2026, 3, 1, 6)),
     ] * 2)
 
 
@@ -134,8 +135,6 @@ def test_plain_parquet_folder_found_through_spark(spark, data_dir, out_dir):
 
 
 def test_text_close_times_parse_iso_or_given_format(spark):
-    from fieldpay.sources.tables import conform
-
     iso = spark.createDataFrame([("2026-03-01 07:12:41",), ("2026-03-01T07:12:00.5",), (None,)],
                                 "FECHA_DE_CIERRE_FINAL string")
     assert [r[0] for r in conform(iso, "cierres").collect()] == [
@@ -144,17 +143,81 @@ def test_text_close_times_parse_iso_or_given_format(spark):
     assert conform(dmy, "cierres", "dd/MM/yyyy HH:mm").first()[0] == datetime.datetime(2026, 3, 1, 7, 12)
 
 
-def test_jobs_never_overwrite_and_runs_get_fresh_folders(spark, data_dir, out_dir):
-    import pytest
-    from pyspark.errors import AnalysisException
+def _sheet(*rows):
+    """Sheet rows of made-up text cells."""
+    cells = ("".join(f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in row) for row in rows)
+    return "".join(f"<row>{c}</row>" for c in cells)
+
+
+def _write_book(folder, name, *rows):
+    os.makedirs(f"{folder}/{name}", exist_ok=True)
+    with open(f"{folder}/{name}/part.xlsx", "wb") as fh:
+        fh.write(_xlsx(_sheet(*rows), []))
 
-    from fieldpay.plans.settlement import settlement_run
-    from fieldpay.sources.sinks import run_dir
+
+def test_a_workbook_without_a_needed_header_stops_the_run(spark, data_dir, out_dir):
+    for name in ("consumo", "homologado", "baremo"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{out_dir}/{name}.parquet")
+    headers = [c for c in REQUIRED_COLUMNS["cierres"] if c != "CIUDAD"]
+    _write_book(out_dir, "cierres", headers, ["1"] * len(headers))
+    with pytest.raises(MissingColumnsError, match="cierres.CIUDAD"):
+        load_inputs(spark, out_dir)
+
+
+def test_the_tariff_can_spell_its_headers_with_blanks(spark, out_dir):
+    headers = ["Medio de acceso ", "TIPOORDENFINAL", "SUBTIPOORDENFINAL", "CONCEPTO", "PUNTOS", "VALOR CLASE"]
+    row = ["FIBRA", "ALTA", "BA", "Visita", "1.5", "NA"]
+    _write_book(out_dir, "baremo", headers, row)
+    spark.createDataFrame([row], headers).write.option("header", True).csv(f"{out_dir}/text/baremo.csv")
+    for folder in (out_dir, f"{out_dir}/text"):
+        tariff = load_inputs(spark, folder, names=["baremo"]).baremo
+        assert tariff.first().asDict() == {
+            "MEDIO_DE_ACCESO": "FIBRA", "TIPOORDENFINAL": "ALTA", "SUBTIPOORDENFINAL": "BA",
+            "CONCEPTO": "Visita", "PUNTOS": 1.5, "VALOR_CLASE": None}
+
+
+def test_unreadable_values_stop_the_run_and_null_tokens_do_not(spark, out_dir):
+    _write_book(out_dir, "cierres", ["PET_ATIS", "FECHA_DE_CIERRE_FINAL"], ["1", "15/03/2026 10:00"], ["2", "N/A"])
+    def closures(**options):
+        return load_inputs(spark, out_dir, validate=False, names=["cierres"], **options).cierres.collect()
+    assert {r.FECHA_DE_CIERRE_FINAL for r in closures(timestamp_format="dd/MM/yyyy HH:mm")} == {
+        datetime.datetime(2026, 3, 15, 10), None}
+    with pytest.raises(Exception, match="cannot read FECHA_DE_CIERRE_FINAL"):
+        closures()
+    amounts = spark.createDataFrame([("NA",), ("2.5",), (None,)], "CANTIDAD string")
+    assert [r[0] for r in conform(amounts, "consumo").collect()] == [None, 2.5, None]
+    with pytest.raises(Exception, match="cannot read CANTIDAD as double: two"):
+        conform(spark.createDataFrame([("two",)], "CANTIDAD string"), "consumo").collect()
+
+
+def test_a_settlement_replaces_the_previous_one(spark, data_dir, out_dir):
+    from fieldpay.plans.settlement import current_settlement, settlement_run
+    from fieldpay.sources.sinks import EmptyResultError, run_dir
 
     assert run_dir(spark, "x") != run_dir(spark, "x")
-    target = os.path.join(out_dir, "lines")
-    first = settlement_run(spark, os.path.join(data_dir, "sf0.001"), output_dir=target)
-    assert first.count() > 0
-    with pytest.raises(AnalysisException):
-        settlement_run(spark, os.path.join(data_dir, "sf0.001"), output_dir=target)
-    assert first.count() > 0
+    source, target = os.path.join(data_dir, "sf0.001"), os.path.join(out_dir, "lines")
+    first = settlement_run(spark, source, output_dir=target)
+    before = first.count()
+    for name in ("consumo", "homologado", "baremo"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{out_dir}/less/{name}.parquet")
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{out_dir}/none/{name}.parquet")
+    closures = spark.read.parquet(f"{source}/cierres.parquet")
+    closures.where("XA_ACCESS_TECHNOLOGY = 'FIBRA'").write.parquet(f"{out_dir}/less/cierres.parquet")
+    closures.limit(0).write.parquet(f"{out_dir}/none/cierres.parquet")
+    second = settlement_run(spark, f"{out_dir}/less", output_dir=target)
+    assert current_settlement(spark, target).count() == second.count() < before == first.count()
+    with pytest.raises(EmptyResultError):
+        settlement_run(spark, f"{out_dir}/none", output_dir=target)
+    assert current_settlement(spark, target).count() == second.count()
+
+
+def test_performance_table_is_returned_in_order(spark, data_dir):
+    from fieldpay.plans.reports import technician_performance
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = technician_performance(spark, os.path.join(data_dir, "sf0.001")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(-r.Total_Baremos, r.NOMBRE_TECNICO) for r in rows] == sorted(
+        (-r.Total_Baremos, r.NOMBRE_TECNICO) for r in rows)
