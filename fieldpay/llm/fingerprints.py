@@ -18,6 +18,8 @@ from fieldpay.llm.sqltext import SPACES, ascii_lower, let, words_between
 SHINGLE = 5
 BINS = 128
 BITS = 8
+#: Bins that an empty one tries in turn; only where all are empty are the occupied ones ranked.
+TRIES = 8
 
 _BIN_SHIFT = 64 - (BINS.bit_length() - 1)
 _PRIME = (1 << 31) - 1
@@ -43,21 +45,27 @@ def _least_by_bin(hashes: Column) -> Column:
 
 def _bin_values(least: Column) -> Column:
     """BITS low bits for each bin, in the order of the bins."""
-    mask = F.lit((1 << BITS) - 1)
     bins = F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint"))
     empty = F.array_except(bins, F.transform(least, _bin))
+    # A bin's number, then its value plus one, or 0 if it is empty: sorted, they are in the order of the bins.
+    entries = F.sort_array(F.concat(
+        F.transform(least, lambda h: F.shiftleft(_bin(h), BITS + 1) + _low(h, BITS) + 1),
+        F.transform(empty, lambda b: F.shiftleft(b, BITS + 1))))
+    own = F.transform(entries, lambda x: F.nullif(_low(x, BITS + 1), F.lit(0).cast("bigint")) - 1)
+    return let(own, lambda values: F.transform(values, lambda value, b: F.coalesce(
+        value, *[F.get(values, F.pmod(F.xxhash64(b, F.lit(k)), F.lit(BINS)).cast("int")) for k in range(TRIES)],
+        _low(_first_donor(least, b), BITS))))
 
-    def donor(empty_bin: Column) -> Column:
-        """The occupied bin that comes first in this bin's own order, as its place in ``least``."""
-        start = F.pmod(F.xxhash64(empty_bin), F.lit(_PRIME - 1)) + 1
-        ranks = let(start, lambda a: F.transform(
-            least, lambda h, i: (_bin(h) + 1) * a % _PRIME * BINS + i))
-        return (F.array_min(ranks) % BINS).cast("int")
-
-    filled = F.concat(
-        F.transform(least, lambda h: F.shiftleft(_bin(h), BITS).bitwiseOR(h.bitwiseAND(mask))),
-        F.transform(empty, lambda b: F.shiftleft(b, BITS).bitwiseOR(F.get(least, donor(b)).bitwiseAND(mask))))
-    return F.transform(F.sort_array(filled), lambda x: x.bitwiseAND(mask))
+
+def _low(x: Column, bits: int) -> Column:
+    return x.bitwiseAND(F.lit((1 << bits) - 1).cast("bigint"))
+
+
+def _first_donor(least: Column, empty_bin: Column) -> Column:
+    """The hash of the occupied bin that comes first in an empty bin's own order of all bins."""
+    ranks = let(F.pmod(F.xxhash64(empty_bin), F.lit(_PRIME - 1)) + 1, lambda a: F.transform(
+        least, lambda h, i: (_bin(h) + 1) * a % _PRIME * BINS + i))
+    return F.get(least, (F.array_min(ranks) % BINS).cast("int"))
 
 
 def _packed(values: Column) -> Column:
