@@ -30,26 +30,23 @@ def filter_lines(df: DataFrame, technicians: Sequence[str] = (), cities: Sequenc
 def filter_options(df: DataFrame, technicians: Sequence[str] = (),
                    cities: Sequence[str] = ()) -> DataFrame:
     """The cascading choices: all technicians, cities left by the technicians,
-    media left by both. One (CAMPO, VALOR) row per distinct non-null value."""
-    steps = (
-        ("NOMBRE_TECNICO", df),
-        ("CIUDAD", filter_lines(df, technicians)),
-        ("MEDIO_DE_ACCESO", filter_lines(df, technicians, cities)),
-    )
-    parts = []
-    for name, frame in steps:
-        if name not in df.columns:
-            continue
-        parts.append(frame.select(F.lit(name).alias("CAMPO"), F.col(name).cast("string").alias("VALOR"))
-                     .filter(F.col("VALOR").isNotNull()).distinct())
-    if not parts:
+    media left by both. One (CAMPO, VALOR) row per distinct non-null value.
+
+    One pass: each line offers the fields whose earlier selections it meets.
+    """
+    offers = []
+    chosen = F.lit(True)
+    for name, values in zip(FILTER_FIELDS, (technicians, cities, ())):
+        if name in df.columns:
+            value = F.when(chosen, F.col(name).cast("string"))
+            offers.append(F.struct(F.lit(name).alias("CAMPO"), value.alias("VALOR")))
+            if values:
+                chosen = chosen & F.col(name).isin(list(values))
+    if not offers:
         schema = T.StructType([T.StructField("CAMPO", T.StringType()),
                                T.StructField("VALOR", T.StringType())])
         return df.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return df.select(F.inline(F.array(*offers))).filter(F.col("VALOR").isNotNull()).distinct()
 
 
 def filtered_statistics(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from fieldpay.plans.statements import settlement_sql
 from fieldpay.sources.sinks import run_dir, read_table, write_table
 
 # Python's str.strip() white space, as a DuckDB pattern.
-_EDGE_SPACE_SQL = (
+EDGE_SPACE_SQL = (
     r"'^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
     r"\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}"
     r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$'"
@@ -52,7 +52,7 @@ FROM (
     ) GROUP BY PET_ATIS
 ) o
 LEFT JOIN (
-    SELECT regexp_replace(PET_ATIS, {_EDGE_SPACE_SQL}, '', 'g') AS PET_ATIS, count(*) AS N
+    SELECT regexp_replace(PET_ATIS, {EDGE_SPACE_SQL}, '', 'g') AS PET_ATIS, count(*) AS N
     FROM tot GROUP BY 1
 ) g ON o.PET_ATIS = g.PET_ATIS
 WHERE o.PET_ATIS NOT IN (SELECT PET_ATIS FROM lines)""")

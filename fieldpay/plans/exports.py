@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from fieldpay.operators import prepare as prep
 from fieldpay.operators.rules import SEGMENTS
-from fieldpay.operators.settle import settle
+from fieldpay.operators.settle import segment_lines, settle
 from fieldpay.plans.settlement import inputs, lines_schema, write_lines
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.schema import ORDER_COLUMNS, MATERIALS
@@ -132,15 +132,13 @@ def settlement_bundle_export(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = write_lines(settle(prep.Prepared(p.closures, totals, orders, p.tariff, p.materials,
                                              p.small_tariff)), final_path)
 
-    segments_path = f"{root}/segments"
-    write_table(lines.drop("FACTURA"), segments_path, partition_by=("SEGMENT",))
-
     parts = [("Liquidacion Final", lines), ("Cierres", cierres), ("Consumo Pivot", totals)]
     seg_schema = lines_schema(with_invoice=False)
+    present = {r.SEGMENT for r in lines.select("SEGMENT").distinct().collect()}
     for seg in SEGMENTS:
-        part = read_partition(spark, segments_path, "SEGMENT", seg.name, seg_schema)
-        if part is not None:
-            parts.append((seg.name, part))
+        if seg.name in present:
+            write_table(segment_lines(lines, seg.name), f"{root}/{seg.name}")
+            parts.append((seg.name, read_table(spark, f"{root}/{seg.name}", seg_schema)))
     out = None
     for name, df in parts:
         c = df.agg(F.count(F.lit(1)).alias("FILAS")).select(F.lit(name).alias("DATASET"), "FILAS")
