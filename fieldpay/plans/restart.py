@@ -1,7 +1,8 @@
 """A settlement that can be stopped at any point and restarted.
 
-The job runs in recorded steps. First the prepared orders are written, with
-a bucket of the order id. Then the lines are settled a group of buckets at a
+The job runs in recorded steps. First the material totals are written, which
+is the only step that reads the movements; then the prepared orders, with a
+bucket of the order id. Then the lines are settled a group of buckets at a
 time. Every step writes into a fresh folder of its own and is recorded, with
 that folder, only after its write has committed. A restart skips recorded
 steps and redoes the others into new folders; the result reads exactly the
@@ -31,6 +32,7 @@ from fieldpay.operators.settle import settle
 from fieldpay.plans.settlement import inputs, lines_schema
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.sources.sinks import job_dir, read_table, write_table
+from fieldpay.sources.tables import INPUT_NAMES
 
 SETTLEMENT_RESTART_SQL = settlement_sql("SELECT * FROM lines")
 
@@ -67,16 +69,17 @@ def _attempt() -> str:
 
 
 def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
-    """A digest of the path, size and modification time of every file in the
-    input folder, and of the library version (so a run is never resumed across
-    a change of inputs or rules).
+    """A digest of the path, size and modification time of every file of the four
+    inputs, and of the library version (so a run is never resumed across a
+    change of inputs or rules). Other files in the folder have no effect.
 
     Spark lists the files (contents are not read) and folds them into one row:
     an order-independent XOR of per-file hashes, the file count and the latest
     change, so no list of files is gathered anywhere.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(input_dir).select("path", "length", "modificationTime"))
+               .load(posixpath.join(input_dir, f"{{{','.join(INPUT_NAMES)}}}{{,.parquet,.csv,.xlsx}}"))
+               .select("path", "length", "modificationTime"))
     row = listing.agg(
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
         F.count(F.lit(1)).alias("n"),
@@ -102,10 +105,20 @@ def resumable_settlement(spark: SparkSession, input_dir: str, work_dir: str,
     notify = on_step or (lambda step: None)
     p = prep.prepare(inputs(spark, input_dir))
 
+    if "totals" not in done:
+        path = posixpath.join(work_dir, "totals", _attempt())
+        write_table(p.totals, path)
+        progress.mark("totals", path)
+        done["totals"] = path
+        notify("totals")
+    totals = read_table(spark, done["totals"], p.totals.schema)
+
     orders_schema = T.StructType(p.orders.schema.fields + [T.StructField("BUCKET", T.IntegerType())])
     if "prepared" not in done:
+        orders = prep.prepared_orders(p.closures, totals, p.tariff, p.materials, p.small_tariff, p.closure_counts)
         path = posixpath.join(work_dir, "prepared", _attempt())
-        write_table(p.orders.withColumn("BUCKET", _bucket(buckets)), path,
+        # All rows of a bucket in one task, so that each bucket is one file and not one per task.
+        write_table(orders.withColumn("BUCKET", _bucket(buckets)).repartition("BUCKET"), path,
                     partition_by=("BUCKET",))
         progress.mark("prepared", path)
         done["prepared"] = path

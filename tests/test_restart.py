@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
 import pytest
 
-from fieldpay.plans.restart import resumable_settlement
+from fieldpay.plans.restart import input_fingerprint, resumable_settlement
 from fieldpay.plans.settlement import settlement_lines
 from tests.support import assert_same_rows
 
@@ -37,6 +38,33 @@ def test_stopped_runs_resume_to_exactly_one_full_run(spark, data_dir, out_dir, s
     assert_same_rows(final, expected)
 
 
+def test_only_the_inputs_decide_whether_a_run_resumes(spark, tmp_path):
+    for name in ("cierres.csv", "consumo.csv", "homologado.csv", "baremo.csv"):
+        (tmp_path / name).write_text("A\n1\n")
+    before = input_fingerprint(spark, str(tmp_path))
+    (tmp_path / "notes.txt").write_text("unrelated")
+    assert input_fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "baremo.csv").write_text("A\n1\n2\n")
+    assert input_fingerprint(spark, str(tmp_path)) != before
+
+
+def test_a_stop_after_the_totals_needs_no_movements_again(spark, data_dir, out_dir, monkeypatch):
+    import fieldpay.plans.restart as restart
+
+    folder, work = os.path.join(data_dir, "sf0.001"), os.path.join(out_dir, "work")
+    with pytest.raises(Stop):
+        resumable_settlement(spark, folder, work, on_step=_stop_after(1))
+    read = restart.inputs
+
+    def without_movements(spark, input_dir):
+        found = read(spark, input_dir)
+        return dataclasses.replace(found, consumo=found.consumo.limit(0))
+
+    monkeypatch.setattr(restart, "inputs", without_movements)
+    final = resumable_settlement(spark, folder, work).toPandas()
+    assert_same_rows(final, settlement_lines(spark, folder).toPandas())
+
+
 def test_group_written_but_not_recorded_is_replaced(spark, data_dir, out_dir, monkeypatch):
     import fieldpay.plans.restart as restart
 
