@@ -24,7 +24,7 @@ def segment_label() -> F.Column:
     return F.concat(F.col("MEDIO_DE_ACCESO"), F.lit("_"), F.col("TIPO_DE_ORDEN"))
 
 
-def summary_metrics(lines: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
+def summary_metrics(lines: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Lines, points, money, mean points per line and distinct technicians; 0 when empty."""
     techs = (F.approx_count_distinct("NOMBRE_TECNICO", rsd) if approx
              else F.count_distinct("NOMBRE_TECNICO"))
@@ -186,7 +186,7 @@ def technician_materials(orders: DataFrame, materials=MATERIALS) -> DataFrame:
         *[F.sum(m).alias(m) for m in materials])
 
 
-def approx_technician_cities(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_technician_cities(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact lines and points per technician, estimated distinct cities (at least 1)."""
     return lines.groupBy("NOMBRE_TECNICO").agg(
         F.count(F.lit(1)).alias("LINEAS"),

@@ -19,7 +19,8 @@ from fieldpay.plans.settlement import inputs, lines_schema, write_lines
 from fieldpay.plans.statements import settlement_sql
 from fieldpay.schema import ORDER_COLUMNS, MATERIALS
 from fieldpay.sources.delimited import read_delimited, write_delimited
-from fieldpay.sources.sinks import run_dir, read_table, write_table, written_nothing
+from fieldpay.sources.sinks import (current_version, job_dir, make_current, new_version, read_table,
+                                    run_dir, write_table, written_nothing)
 
 SETTLEMENT_CSV_EXPORT_SQL = settlement_sql("SELECT * FROM lines")
 
@@ -56,20 +57,28 @@ def settle_to_table(spark: SparkSession, input_dir: str, path: str) -> DataFrame
     return write_lines(settle(p), path)
 
 
-def settlement_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Export the lines as header-carrying text into this run's own folder.
+def settlement_csv_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the lines as header-carrying text, replacing the previous export.
 
-    The new export supersedes earlier ones, which are left as they are.
-    Nothing is written when there are no lines. Returns the export read back
-    with the settlement schema.
+    The new export takes the place of the one at ``output_dir`` (default: a folder
+    under the shared one) once it is complete; see :func:`current_csv_export`.
+    Nothing is written when there are no lines, and the previous export then stays.
+    Returns this run's export read back with the settlement schema.
     """
     table = settle_to_table(spark, input_dir, run_dir(spark, "exports", "lines"))
-    out = run_dir(spark, "exports", "settlement_csv")
-    schema = lines_schema()
     if written_nothing(table):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], lines_schema())
+    target = output_dir or job_dir(spark, "exports", "settlement_csv")
+    out = new_version(target)
     write_delimited(table, out)
-    return read_delimited(spark, out, schema)
+    make_current(spark, target, out)
+    return read_delimited(spark, out, lines_schema())
+
+
+def current_csv_export(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """The lines of the latest complete text export at ``output_dir``."""
+    target = output_dir or job_dir(spark, "exports", "settlement_csv")
+    return read_delimited(spark, current_version(spark, target), lines_schema())
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value: str,

@@ -29,11 +29,14 @@ _COMMON = {
 # emits the marker: nulls are written as empty fields.
 _NULL_MARKER = "\u0000"
 
+#: Rows per file. Values may hold line breaks, so a file is read by one task.
+FILE_ROWS = 500_000
 
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new text dataset at ``path`` (one file per task); an
-    existing path is an error."""
-    writer = df.write.mode("errorifexists")
+
+def write_delimited(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as a new text dataset at ``path``, in files of at most
+    ``file_rows`` rows; an existing path is an error."""
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", file_rows)
     for key, value in _COMMON.items():
         writer = writer.option(key, value)
     writer.option("emptyValue", '""').csv(path)

@@ -211,6 +211,30 @@ def test_a_settlement_replaces_the_previous_one(spark, data_dir, out_dir):
     assert current_settlement(spark, target).count() == second.count()
 
 
+def test_a_text_export_replaces_the_previous_one(spark, data_dir, out_dir):
+    from fieldpay.plans.exports import current_csv_export, settlement_csv_export
+
+    source, target = os.path.join(data_dir, "sf0.001"), os.path.join(out_dir, "export")
+    for name in ("consumo", "homologado", "baremo"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{out_dir}/less/{name}.parquet")
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{out_dir}/none/{name}.parquet")
+    closures = spark.read.parquet(f"{source}/cierres.parquet")
+    closures.where("XA_ACCESS_TECHNOLOGY = 'FIBRA'").write.parquet(f"{out_dir}/less/cierres.parquet")
+    closures.limit(0).write.parquet(f"{out_dir}/none/cierres.parquet")
+    before = settlement_csv_export(spark, source, target).count()
+    second = settlement_csv_export(spark, f"{out_dir}/less", target).count()
+    assert 0 < current_csv_export(spark, target).count() == second < before
+    assert settlement_csv_export(spark, f"{out_dir}/none", target).count() == 0
+    assert current_csv_export(spark, target).count() == second
+
+
+def test_text_exports_are_split_into_files_of_bounded_length(spark, out_dir):
+    path = f"{out_dir}/split"
+    write_delimited(spark.range(10, numPartitions=1), path, file_rows=4)
+    back = read_delimited(spark, path, T.StructType([T.StructField("id", T.LongType())]))
+    assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == list(range(10))
+
+
 def test_performance_table_is_returned_in_order(spark, data_dir):
     from fieldpay.plans.reports import technician_performance
 
