@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldpay.plans.settlement import lines_schema
-from fieldpay.streaming.changelog import append_version, current
+from fieldpay.streaming.changelog import append_version, current, take_snapshot
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -27,13 +27,14 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> Da
             .parquet(path))
 
 
-def maintain(stream: DataFrame, key: Sequence[Column], aggs: Sequence[Column], table: str,
+def maintain(stream: DataFrame, key: Column, aggs: Sequence[Column], table: str,
              checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` equal to ``stream.groupBy(key).agg(aggs)`` as the stream grows."""
-    totals = stream.groupBy(*key).agg(*aggs)
+    totals = stream.groupBy(key).agg(*aggs)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         append_version(batch, table, batch_id)
+        take_snapshot(batch.sparkSession, table, totals.columns[:1], totals.schema, batch_id)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -54,7 +55,7 @@ def daily_points(lines: DataFrame, state_dir: str) -> StreamingQuery:
     """Points and line count per close day, upserted per batch."""
     return maintain(
         lines,
-        [F.to_date("FECHA_DE_CIERRE_FINAL").alias("FECHA")],
+        F.to_date("FECHA_DE_CIERRE_FINAL").alias("FECHA"),
         [F.sum("BAREMOS").alias("BAREMOS"), F.count(F.lit(1)).alias("NUM_ORDENES")],
         posixpath.join(state_dir, "table"), posixpath.join(state_dir, "_checkpoint"))
 
@@ -63,7 +64,7 @@ def technician_totals(lines: DataFrame, state_dir: str) -> StreamingQuery:
     """Points and money per technician, upserted per batch."""
     return maintain(
         lines,
-        [F.col("NOMBRE_TECNICO")],
+        F.col("NOMBRE_TECNICO"),
         [F.sum("BAREMOS").alias("BAREMOS"),
          F.coalesce(F.sum("FACTURA"), F.lit(0.0)).alias("FACTURA")],
         posixpath.join(state_dir, "table"), posixpath.join(state_dir, "_checkpoint"))

@@ -39,7 +39,7 @@ from fieldpay.plans.settlement import lines_schema
 from fieldpay.schema import CIERRES, CONSUMO, MATERIAL_KEY, MATERIALS
 from fieldpay.sources.sinks import read_table
 from fieldpay.sources.tables import conform
-from fieldpay.streaming.changelog import REMOVED, append_version, current
+from fieldpay.streaming.changelog import REMOVED, append_version, current, take_snapshot
 
 _KEY = "_ORDER"
 
@@ -151,14 +151,17 @@ class StreamingSettlement:
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in lines_schema(self.materials)],
             _KEY, F.lit(True).alias(REMOVED))
         append_version(lines.unionByName(markers), self.lines_path, batch_id)
+        take_snapshot(self.spark, self.lines_path, [_KEY], self._logged_schema(), batch_id)
 
     # ----------------------------------------------------------------- reads
 
+    def _logged_schema(self) -> T.StructType:
+        return T.StructType(lines_schema(self.materials).fields + [
+            T.StructField(_KEY, T.StringType()), T.StructField(REMOVED, T.BooleanType())])
+
     def lines(self) -> DataFrame:
         """The current settlement lines: the latest version of every touched order."""
-        schema = T.StructType(lines_schema(self.materials).fields + [
-            T.StructField(_KEY, T.StringType()), T.StructField(REMOVED, T.BooleanType())])
-        return current(self.spark, self.lines_path, [_KEY], schema).drop(_KEY)
+        return current(self.spark, self.lines_path, [_KEY], self._logged_schema()).drop(_KEY)
 
 
 def prep_closure_schema() -> T.StructType:

@@ -10,6 +10,7 @@ from fieldpay.operators import reports as R
 from fieldpay.plans.settlement import inputs, settlement_lines
 from fieldpay.schema import CIERRES, CONSUMO
 from fieldpay.streaming.aggregates import run_daily_points, run_technician_totals
+from fieldpay.streaming.changelog import append_version, current, take_snapshot
 from fieldpay.streaming.settlement import run_streaming_settlement
 from tests.support import assert_same_rows, write_inputs
 from tests.test_golden import BAREMO, CIERRES as GOLDEN_CIERRES, CONSUMO as GOLDEN_CONSUMO, HOMOLOGADO
@@ -63,3 +64,34 @@ def test_streaming_report_tables_match_batch_reports(spark, data_dir, out_dir):
     # A restart with nothing new keeps the table as it is.
     again = run_daily_points(spark, lines_dir, os.path.join(out_dir, "daily")).toPandas()
     assert_same_rows(again, daily)
+
+
+def test_snapshots_bound_what_readers_of_a_changelog_read(spark, out_dir):
+    schema = "k string, v long, _REMOVED boolean"
+    path = os.path.join(out_dir, "log")
+    fields = spark.createDataFrame([], schema).schema
+    expected = {}
+
+    def batch(version):
+        key = f"k{version % 5}"
+        gone = version % 7 == 6
+        expected.pop(key, None)
+        if not gone:
+            expected[key] = version
+        append_version(spark.createDataFrame([(key, version, gone)], schema).coalesce(1), path, version)
+        take_snapshot(spark, path, ["k"], fields, version, every=4)
+
+    for version in range(10):
+        batch(version)
+        assert {r.k: r.v for r in current(spark, path, ["k"], fields).collect()} == expected
+    batch(9)
+    batch(10)
+    batch(11)
+    batch(11)  # a batch that ends with a snapshot runs again
+    assert {r.k: r.v for r in current(spark, path, ["k"], fields).collect()} == expected
+    # Without its first batches, the log still gives the whole table: readers no longer use them.
+    tail = os.path.join(out_dir, "tail")
+    append_version(spark.createDataFrame([("k9", 12, False)], schema), tail, 12)
+    spark.read.parquet(f"{path}-snapshots").where("_VERSION = 11").write.partitionBy("_VERSION").parquet(
+        f"{tail}-snapshots")
+    assert {r.k: r.v for r in current(spark, tail, ["k"], fields).collect()} == expected | {"k9": 12}
