@@ -142,7 +142,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text", replaced: str |
     """
     secret = F.lit(key)
     source = F.col(text)
-    may = source.rlike("[0-9]") & source.rlike(_ANY)
+    may = source.rlike("[0-9@]") & source.rlike(_ANY)  # the quick test first
     found = F.transform(F.regexp_extract_all(source, F.lit(_ANY), F.lit(0)), lambda x: pseudonym(x, secret))
     # The text between the values, and the values' pseudonyms, in turn.
     whole = F.array_join(F.flatten(F.zip_with(

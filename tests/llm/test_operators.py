@@ -178,6 +178,7 @@ def test_pseudonyms_keep_formats_and_link_values(spark):
         ("+1 (803) 555-5351.", r"\+\d \(\d{3}\) \d{3}-\d{4}\.", 1),
         ("at 144.137.247.239, born 1980-02-29", r"at \d+\.\d+\.\d+\.\d+, born (19|20)\d\d-\d\d-\d\d", 2),
         ("mail jo.33@mail7.example.com!", r"mail u\d{19}@h\d{13}\.invalid!", 1),
+        ("Write to anna@example.com", r"Write to u\d{19}@h\d{13}\.invalid", 1),
         ("2021-02-30 and v1.2.3 and 12,000", "2021-02-30 and v1.2.3 and 12,000", 1),
         ("", "", 0), (None, None, 0),
     ]
