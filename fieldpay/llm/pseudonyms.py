@@ -17,6 +17,11 @@ from fieldpay.llm.sqltext import let
 ROUNDS = 6
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+#: Card numbers as they are printed: 4-4-4-4, also with three digits more, 4-6-5 and 4-6-4. The
+#: three digits are not taken from a phone or social number that follows.
+_PRINTED = (r"[0-9]{4}(?:(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3}(?![0-9-]|[ .][0-9]{3}[ .-]?[0-9]{4}))?"
+            r"|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])")
+_UNBROKEN = r"[0-9]{13,19}(?![0-9])"
 #: What is looked for, by kind. Guards keep a pattern from starting inside a longer number.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -24,7 +29,9 @@ PATTERNS = {
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "iso_date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
     "day_first": r"(?<![0-9./])(?:0[1-9]|[12][0-9]|3[01])[./](?:0[1-9]|1[0-2])[./](?:19|20)[0-9]{2}(?![0-9/])",
-    "card": r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9-])",
+    # Other groupings end before a number that is a card by itself.
+    "card": rf"(?<![0-9-])(?:{_PRINTED}|{_UNBROKEN}"
+            rf"|[0-9](?:(?![ -](?:{_PRINTED}|{_UNBROKEN}))[ -]?[0-9]){{12,18}}(?![0-9-]))",
     "phone": r"(?:(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?)?(?<![0-9])(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "social": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
 }
@@ -107,15 +114,29 @@ def _date(found: Column, layout: str, key: Column) -> Column:
     return F.when(day.isNull(), found).otherwise(F.date_format(F.date_add(first, number.cast("int")), layout))
 
 
+def _card(found: Column, key: Column) -> Column:
+    """Another valid card number in the same shape. Short numbers that follow a card, such as its
+    expiry date, can be in what was found: if the check digit fails, up to three last groups are
+    left out. What fails then, too, stays as it is."""
+    def valid(x: Column) -> Column:
+        return let(F.regexp_replace(x, "[^0-9]", ""), lambda d: (F.length(d) >= 13) & (_check_sum(d) % 10 == 0))
+
+    def changed(x: Column) -> Column:
+        return let(F.regexp_replace(x, "[^0-9]", ""), lambda d: let(
+            _permuted_digits(F.substring(d, F.lit(1), F.length(d) - 1), key), lambda new: _in_shape(
+                x, F.concat(new, F.pmod(-_check_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string")))))
+
+    shorter = [F.when(found.rlike("^[0-9]{4}"), F.regexp_replace(found, f"(?:[ -][0-9]+){{{n}}}$", "")) for n in (1, 2, 3)]
+    return let(F.get(F.filter(F.array(found, *shorter), valid), F.lit(0)), lambda x: F.when(x.isNull(), found).otherwise(
+        F.concat(changed(x), F.substring(found, F.length(x) + 1, F.length(found)))))
+
+
 def pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of one found value; a number that fails its check digit stays as it is."""
     def is_a(kind: str) -> Column:
         return found.rlike(f"^(?:{PATTERNS[kind]})$")
 
     digits = F.regexp_replace(found, "[^0-9]", "")
-    card = let(digits, lambda d: F.when(_check_sum(d) % 10 != 0, found).otherwise(let(
-        _permuted_digits(F.substring(d, F.lit(1), F.length(d) - 1), key), lambda new: _in_shape(
-            found, F.concat(new, F.pmod(-_check_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string"))))))
     octets = F.split(found, r"\.")
     number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda a, x: a * 256 + x.cast("int"))
     address = let(permuted(number, F.lit(65536), F.lit(65536), key), lambda n: F.concat_ws(
@@ -131,7 +152,7 @@ def pseudonym(found: Column, key: Column) -> Column:
     for fits, date in layouts:
         out = out.when(fits, date)
     # Phone and social numbers have no check digit: the last seven (four) digits and more are free.
-    return out.when(is_a("card"), card).otherwise(_in_shape(found, _permuted_digits(digits, key)))
+    return out.when(is_a("card"), _card(found, key)).otherwise(_in_shape(found, _permuted_digits(digits, key)))
 
 
 def pseudonymised(docs: DataFrame, key: str, text: str = "text", replaced: str | None = None) -> DataFrame:

@@ -193,6 +193,19 @@ def test_pseudonyms_keep_formats_and_link_values(spark):
     assert pseudonyms.pseudonymised(df, "other").first().text != got[0].text
 
 
+@pytest.mark.parametrize("before, card, after", [
+    ("", "4111 1111 1111 1111", " 12/27"), ("", "4111111111111111", " 123"), ("", "4111-1111-1111-1111", "-12/27"),
+    ("", "4111 1111 1111 1111", " 123 12/27"), ("12345 ", "4111 1111 1111 1111", " 2027"), ("", "3782 822463 10005", " 1234"),
+    ("7 ", "4111111111111111", " 12 27"), ("", "4222 2222 2222 2", " 12/27"), ("", "6304 0000 0000 0000 000", " 12/27"),
+])
+def test_numbers_next_to_a_card_do_not_hide_it(spark, before, card, after):
+    """The card numbers are made up for the test or publicly known test numbers."""
+    df = spark.createDataFrame([(f"Card {before}{card}{after}",)], "text string")
+    got = pseudonyms.pseudonymised(df, "key").first().text
+    shape = re.sub("[0-9]", "[0-9]", card)
+    assert re.fullmatch(f"Card {before}{shape}{after}", got) and card not in got
+
+
 def test_permutation_reaches_every_value_once(spark):
     got = spark.range(17 * 29).select(pseudonyms.permuted(F.col("id"), F.lit(17), F.lit(29), F.lit("k")).alias("x"))
     assert sorted(r.x for r in got.collect()) == list(range(17 * 29))
