@@ -8,7 +8,7 @@ groups are the connected components.
    hash function. Documents with equal sets are one node from here on, however
    many copies there are.
 2. *Inverted lists.* Lists hold the documents that retain the same run of three
-   neighbouring values. Similar sets share such runs, while a passage that many
+   neighbouring values; very small sets are listed by single values, too. Similar sets share such runs, while a passage that many
    different documents quote rarely supplies three neighbours. Short lists give
    all their pairs; in a long list every document is paired with two fixed members.
 3. *Estimate.* The sketch of the union, got from the two sketches, estimates the
@@ -65,16 +65,30 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lists that a document belongs to: hashes of its runs of retained values."""
-    for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64)
-        sizes = np.minimum(np.asarray(batch.column("n")), SKETCH)
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        keys = mix(mix(values[:-2]) + np.uint64(3) * values[1:-1] + np.uint64(5) * mix(values[2:] + np.uint64(1)))
-        inside = np.flatnonzero(node[:-2] == node[2:]) if len(node) > 2 else np.zeros(0, np.int64)
-        yield pa.record_batch({"run": pa.array(keys[inside].view(np.int64) if len(inside) else [], pa.int64()),
-                               "node": batch.column("node").take(pa.array(node[inside]))})
+def _small(percent: int) -> int:
+    """The most values that two similar sets can have together without sharing a run: each
+    value that only one of them has parts two runs of shared ones."""
+    return max((shared + single for shared in range(1, SKETCH) for single in range(1, SKETCH + 1 - shared)
+                if 100 * shared >= percent * (shared + single) and shared - (RUN - 1) * (single + 1) < 1), default=0)
+
+
+def _runs(small: int):
+    """The lists that a document belongs to: hashes of its runs of retained values, and for
+    sets of up to ``small`` values also of the single values."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64)
+            sizes = np.minimum(np.asarray(batch.column("n")), SKETCH)
+            node = np.repeat(np.arange(len(sizes)), sizes)
+            keys = mix(mix(values[:-2]) + np.uint64(3) * values[1:-1] + np.uint64(5) * mix(values[2:] + np.uint64(1)))
+            inside = np.flatnonzero(node[:-2] == node[2:]) if len(node) > 2 else np.zeros(0, np.int64)
+            alone = np.flatnonzero(sizes[node] <= small)
+            keys = np.concatenate([keys[inside], mix(values[alone] + np.uint64(7))])
+            yield pa.record_batch({"run": pa.array(keys.view(np.int64), pa.int64()),
+                                   "node": batch.column("node").take(pa.array(node[np.concatenate([inside, alone])]))})
+
+    return lists
 
 
 def _likely(threshold: float):
@@ -168,10 +182,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                    .agg(F.min(F.struct("id", "sketch")).alias("x"))
                    .select(*same, F.col("x.id").alias("node"), F.col("x.sketch").alias("sketch")), "nodes")
 
-    # Sets of fewer than seven shingles reach no usual threshold unless they are equal.
-    least = 1 + percent // (100 - percent)
+    # A smaller set reaches the threshold only with an equal one.
+    least = -(-percent // (100 - percent))
     runs = stored(nodes.where(F.col("n") >= least).select("n", "node", "sketch")
-                  .mapInArrow(_runs, f"run long, node {kind}"), "runs")
+                  .mapInArrow(_runs(_small(percent)), f"run long, node {kind}"), "runs")
     lists = (runs.groupBy("run").agg(F.count("*").alias("members"), F.min("node").alias("first"),
                                      F.min_by("node", F.xxhash64("node")).alias("other")).where("members > 1"))
     listed = stored(runs.join(lists, "run"), "lists")

@@ -130,6 +130,14 @@ def test_versions_of_one_text_in_long_lists_are_grouped(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_short_texts_with_one_more_word_are_grouped(spark):
+    """Eight words and one more share four of five shingles."""
+    rows = [(100 * i + j, " ".join(f"w{i}x{k}" for k in range(8 + j))) for i in range(20) for j in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 100 * 100 for i, _ in rows}
+
+
 def test_fingerprints_estimate_shared_shingles(docs, texts):
     other = texts[1:] + texts[:1]
     spark = docs.sparkSession
