@@ -15,10 +15,9 @@ groups are the connected components.
    similarity; pairs far below the threshold go.
 4. *Verify.* The similarity of the full sets decides. First each document's most
    promising pair is verified; a pair within a group already found needs no more work.
-5. *The rest.* In long lists, documents that are mostly made of runs with long lists and are
-   still apart from the list's first member are paired with another member of their own,
-   drawn anew in each round, as long as a round finds a link. So the work stays in
-   proportion to the lists' lengths, also for groups of thousands of versions of one text.
+5. *The rest.* Documents in long lists that are still apart from most others there are compared
+   with all of them by their full sets, block by block. Only sets of like size meet, and only
+   those that share enough of their sketch with others in long lists.
 """
 
 from __future__ import annotations
@@ -43,6 +42,10 @@ RUN = 3
 SHORT = 24
 #: Standard errors below the threshold at which an estimated pair is still verified.
 MARGIN = 4.5
+#: Values of full sets that meet as many others in one block, and what each set counts besides.
+BLOCK, EACH = 500_000, 250
+#: Different values that a block compares at a time.
+COLUMNS = 4096
 #: Ids that are sent to every task, at most; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -139,6 +142,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                     pa.binary())})
 
 
+def _full(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The full sets of the documents whose ids are in ``nodes``."""
+    few = nodes.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    texts = docs.join(F.broadcast(nodes) if few else nodes, "id", "left_semi").dropDuplicates(["id"])
+    return texts.mapInArrow(_full_sets, f"node {docs.schema['id'].dataType.simpleString()}, full binary")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold, as links."""
 
@@ -154,10 +164,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch({k: batch.column(k).take(pa.array(good, pa.int64())) for k in ("a", "b")})
 
     nodes = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    few = nodes.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    texts = docs.join(F.broadcast(nodes) if few else nodes, "id", "left_semi").dropDuplicates(["id"])
     kind = docs.schema["id"].dataType.simpleString()
-    full = texts.mapInArrow(_full_sets, f"node {kind}, full binary")
+    full = _full(docs, nodes)
     both = (pairs.join(full.select(F.col("node").alias("b"), F.col("full").alias("full_b")), "b")
             .join(full.select(F.col("node").alias("a"), F.col("full").alias("full_a")), "a"))
     return both.select("a", "b", "full_a", "full_b").mapInArrow(check, f"a {kind}, b {kind}")
@@ -196,33 +204,20 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     hubs = long.select(F.explode(F.array("first", "other")).alias("hub"), "node").where("hub <> node").select(
         F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
 
-    def verified(pairs: DataFrame, found: DataFrame | None) -> tuple[DataFrame, bool]:
-        """Components after verifying candidate pairs on top of the components found, and
-        whether a pair was linked."""
-        sketch = nodes.select("node", "n", "sketch")
-        likely = stored(
-            pairs.distinct()
-            .join(sketch.toDF("a", "n_a", "sketch_a"), "a").join(sketch.toDF("b", "n_b", "sketch_b"), "b")
-            .mapInArrow(_likely(percent / 100), f"a {kind}, b {kind}, likeness double"), "likely")
-        best = likely.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")).select("a", "b")
-        any_link = False
-        for some in (lambda: best, lambda: _apart(likely, found)):
-            candidates = stored(some(), "candidates")
-            links = None if candidates.isEmpty() else stored(_verified(chosen, candidates, percent), "links")
-            if links is not None and not links.isEmpty():
-                any_link = True
-                links = links if found is None else links.union(found.select("component", "node"))
-                found = connected_components(links)
-            elif found is None:
-                found = nodes.select("node", F.col("node").alias("component")).limit(0)
-        return found, any_link
-
-    found, more = verified(short.union(hubs), None)
-    turn = 0
-    while more:
-        turn += 1
-        rest = stored(_rest(runs, long, found, turn), "rest")
-        found, more = (found, False) if rest.isEmpty() else verified(rest, found)
+    sketch = nodes.select("node", "n", "sketch")
+    likely = stored(
+        short.union(hubs).distinct()
+        .join(sketch.toDF("a", "n_a", "sketch_a"), "a").join(sketch.toDF("b", "n_b", "sketch_b"), "b")
+        .mapInArrow(_likely(percent / 100), f"a {kind}, b {kind}, likeness double"), "likely")
+    best = likely.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")).select("a", "b")
+    found = nodes.select("node", F.col("node").alias("component")).where("false")
+    for some in (lambda: best, lambda: _apart(likely, found)):
+        candidates = stored(some(), "candidates")
+        if not candidates.isEmpty():
+            found = _joined(found, stored(_verified(chosen, candidates, percent), "links"))
+    members = _long_members(sketch, long, found, percent)
+    if not members.isEmpty():
+        found = _joined(found, stored(_compared(chosen, members, percent), "links"))
     groups = nodes.join(found, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))
     # Sets are equal within a row of `nodes`; only rows with copies or links differ from their own id.
@@ -237,21 +232,108 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
 
 
-def _rest(runs: DataFrame, long: DataFrame, found: DataFrame, turn: int) -> DataFrame:
-    """New pairs from the long lists, at most one for each member.
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    return found if links.isEmpty() else connected_components(links.union(found.select("component", "node")))
+
 
-    Similar sets share most of their runs, so a pair that only long lists could show has at
-    least a quarter of its runs there; and it is not in the component of the list's first.
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.column("sketch").to_pylist()
+        node = np.repeat(np.arange(len(rows)), [len(x) // 8 for x in rows])
+        yield pa.record_batch({"node": batch.column("node").take(pa.array(node, pa.int64())),
+                               "value": pa.array(np.frombuffer(b"".join(rows), np.int64))})
+
+
+def _long_members(sketch: DataFrame, long: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Members of long lists, by the lists' first members, where not all are in one component.
+
+    ``outside``: not in the component that most members are in. ``scale``: like sizes differ by
+    one at most. A similar set has the threshold's share of a set's values; members with less
+    than a third of that in any other sketch are left out, which for a similar pair has a chance
+    below 1e-12.
+    """
+    kind = sketch.schema["node"].dataType.simpleString()
+    inside = stored(sketch.join(long.select("node").distinct(), "node", "left_semi"), "inside")
+    own = (inside.select("node", "sketch").mapInArrow(_values, f"node {kind}, value long")
+           .groupBy("value").agg(F.count("*").alias("sets"), F.min("node").alias("node"))
+           .where("sets = 1").groupBy("node").agg(F.count("*").alias("own")))
+    size = F.least("n", F.lit(SKETCH))
+    able = inside.join(own, "node", "left").where(
+        300 * (size - F.coalesce("own", F.lit(0))) >= percent * size).select("node", "n")
+    members = stored(
+        long.select("first", "node").distinct().join(able, "node").join(found.toDF("node", "group"), "node", "left")
+        .select("first", "node", "n", F.coalesce("group", "node").alias("group"),
+                F.floor(F.log("n") / (np.log(100 / percent) + 1e-6)).alias("scale")), "members")
+    main = (members.groupBy("first", "group").agg(F.count("*").alias("size"))
+            .groupBy("first").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups"))
+            .where("groups > 1"))
+    return stored(members.join(main, "first").withColumn("outside", F.col("group") != F.col("main"))
+                  .drop("main", "groups"), "apart")
+
+
+def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links that join what similar pairs of an outside member and any other one join.
+
+    Both sides are dealt into parts, and each part of one meets each part of the other in a
+    block of its own, so no list is too long for one task.
     """
-    share = (runs.groupBy("node").agg(F.count("*").alias("runs"))
-             .join(long.groupBy("node").agg(F.count("*").alias("inside")), "node")
-             .where("4 * inside >= runs").select("node"))
-    group = found.toDF("node", "group")
-    outside = (long.join(share, "node", "left_semi").join(group, "node", "left")
-               .join(group.toDF("first", "first_group"), "first", "left")
-               .select("run", "node", F.coalesce("group", "node").alias("group"),
-                       F.coalesce("first_group", "first").alias("first_group"))
-               .where("group <> first_group"))
-    drawn = outside.groupBy("run").agg(F.min_by(F.struct("node", "group"), F.xxhash64("group", F.lit(turn))).alias("x"))
-    return (outside.join(drawn, "run").where("group <> x.group")
-            .select(F.least("x.node", "node").alias("a"), F.greatest("x.node", "node").alias("b")).distinct())
+    kind = docs.schema["id"].dataType.simpleString()
+    weight = F.col("n") + EACH
+    parts = stored(members.groupBy("first", "scale").agg(
+        F.ceil(F.sum(weight) / BLOCK).alias("parts"),
+        F.ceil(F.sum(F.when(F.col("outside"), weight)) / BLOCK).alias("outside_parts")), "parts")
+    grid = (parts.where("outside_parts > 0").select("first", F.col("scale").alias("x"), F.col("outside_parts").alias("x_parts"),
+                                                    F.explode(F.expr("sequence(scale - 1, scale + 1)")).alias("y"))
+            .join(parts.select("first", F.col("scale").alias("y"), F.col("parts").alias("y_parts")), ["first", "y"]))
+    place = F.xxhash64("node")
+    block = ["first", "x", "y", "i", "j"]
+    outside = members.where("outside").withColumnRenamed("scale", "x").join(grid, ["first", "x"]).select(
+        "first", "x", "y", F.pmod(place, "x_parts").alias("i"), F.explode(F.expr("sequence(0, y_parts - 1)")).alias("j"),
+        "node", "group", F.lit(True).alias("outside"))
+    others = members.withColumnRenamed("scale", "y").join(grid, ["first", "y"]).select(
+        "first", "x", "y", F.explode(F.expr("sequence(0, x_parts - 1)")).alias("i"), F.pmod(place, "y_parts").alias("j"),
+        "node", "group", F.lit(False).alias("outside"))
+    dealt = stored(outside.union(others), "blocks")
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides = [table.filter(table.column("outside")), table.filter(pa.compute.invert(table.column("outside")))]
+        sets = [[np.frombuffer(x, np.uint64) for x in side.column("full").to_pylist()] for side in sides]
+        if not all(sets):
+            return pa.table({"a": table.column("node").slice(0, 0), "b": table.column("node").slice(0, 0)})
+        values = [np.concatenate(x) for x in sets]
+        rows = [np.repeat(np.arange(len(x)), [len(y) for y in x]) for x in sets]
+        common = np.intersect1d(*values)
+        shared = np.zeros([len(x) for x in sets], np.float32)  # exact up to 2 ** 24
+        places = [np.minimum(np.searchsorted(common, x), max(len(common) - 1, 0)) for x in values]
+        hits = [np.flatnonzero(common[at] == x) if len(common) else at[:0] for at, x in zip(places, values)]
+        for start in range(0, len(common), COLUMNS):
+            width = min(COLUMNS, len(common) - start)
+            has = []
+            for row, at, hit, x in zip(rows, places, hits, sets):
+                hit = hit[(at[hit] >= start) & (at[hit] < start + width)]
+                has.append(np.zeros((len(x), width), np.float32))
+                has[-1][row[hit], at[hit] - start] = 1
+            shared += has[0] @ has[1].T
+        shared = shared.astype(np.int64)
+        sizes = [np.array([len(y) for y in x], np.int64) for x in sets]
+        similar = 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
+        # Each row and column takes the least row it can reach; a link to that row is enough.
+        none = len(similar)
+        label = np.arange(none)
+        while True:
+            across = np.where(similar, label[:, None], none).min(axis=0)
+            new = np.minimum(label, np.where(similar, across, none).min(axis=1))
+            if (new == label).all():
+                break
+            label = new
+        linked = np.flatnonzero(across < none)
+        node, group = (pa.concat_arrays([x for side in (sides[0], sides[1].take(pa.array(linked)))
+                                         for x in side.column(c).chunks]) for c in ("node", "group"))
+        least = pa.array(np.concatenate([label, across[linked]]))
+        new = pa.compute.not_equal(group, group.take(least))
+        return pa.table({"a": node.take(least).filter(new), "b": node.filter(new)})
+
+    full = _full(docs, dealt.select(F.col("node").alias("id")).distinct())
+    return (dealt.join(full, "node").select(*block, "node", "group", "outside", "full")
+            .groupBy(*block).applyInArrow(compare, f"a {kind}, b {kind}").distinct())

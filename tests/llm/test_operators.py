@@ -130,6 +130,22 @@ def test_versions_of_one_text_in_long_lists_are_grouped(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 9000])
+def test_a_version_is_linked_through_any_member_of_a_long_list(spark, monkeypatch, block):
+    """Made-up versions of one text: those with three changed words are similar to the only one
+    with a single change, not to those with two."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(5)
+    rows = []
+    for i, changes in enumerate([2] * 90 + [3] * 20 + [1]):
+        version = [f"w{j}" for j in range(300)]
+        for j in rng.sample(range(5, 295, 6), changes):
+            version[j] = f"v{i}x{j}"
+        rows.append((i, " ".join(version)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_short_texts_with_one_more_word_are_grouped(spark):
     """Eight words and one more share four of five shingles."""
     rows = [(100 * i + j, " ".join(f"w{i}x{k}" for k in range(8 + j))) for i in range(20) for j in (0, 1)]
