@@ -96,7 +96,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
     if fmt == "xlsx":
         from fieldpay.sources.workbook import read_workbooks
 
-        return read_workbooks(spark, path, INPUT_SCHEMAS[name])
+        return read_workbooks(spark, path, INPUT_SCHEMAS[name], REQUIRED_COLUMNS[name])
     if fmt == "csv":
         # Text columns stay text; conform() casts to the explicit schema.
         df = (spark.read.option("header", True).option("inferSchema", False)

@@ -16,7 +16,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -168,11 +168,14 @@ def _decode(content: bytes, types: dict[str, T.DataType], known: dict[str, str])
         yield pd.DataFrame(batch, columns=list(types), dtype=object)
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
+                   required: Collection[str] = ()) -> DataFrame:
     """All data rows of the first sheet of every ``.xlsx`` file under ``path``, as text.
 
-    Returns the columns of ``schema`` whose header every file has, so a missing header is
-    a missing column, as in any other input. Headers the schema does not know are ignored.
+    Returns the columns of ``schema`` whose header any file has, with nulls for the files that
+    lack it. A ``required`` column is returned only if every file has its header, so that a
+    missing one is a missing column, as in any other input. Headers the schema does not know
+    are ignored.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("content"))
@@ -189,7 +192,8 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> Data
     # Ship the decoder with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     counts = {r["name"]: r["count"] for r in files.mapInPandas(headers, "name string").groupBy("name").count().collect()}
-    types = {f.name: f.dataType for f in schema.fields if counts.get(f.name, 0) == counts.get("", -1)}
+    types = {f.name: f.dataType for f in schema.fields
+             if counts.get(f.name, 0) >= (counts.get("", 1) if f.name in required else 1)}
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

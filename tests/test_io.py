@@ -149,9 +149,9 @@ def _sheet(*rows):
     return "".join(f"<row>{c}</row>" for c in cells)
 
 
-def _write_book(folder, name, *rows):
+def _write_book(folder, name, *rows, part="part"):
     os.makedirs(f"{folder}/{name}", exist_ok=True)
-    with open(f"{folder}/{name}/part.xlsx", "wb") as fh:
+    with open(f"{folder}/{name}/{part}.xlsx", "wb") as fh:
         fh.write(_xlsx(_sheet(*rows), []))
 
 
@@ -164,6 +164,18 @@ def test_a_workbook_without_a_needed_header_stops_the_run(spark, data_dir, out_d
         load_inputs(spark, out_dir)
 
 
+def test_an_optional_header_missing_in_one_workbook_leaves_the_others_values(spark, out_dir):
+    headers = list(REQUIRED_COLUMNS["cierres"])
+    values = ["1" if h != "FECHA_DE_CIERRE_FINAL" else "2026-03-15 10:00:00" for h in headers]
+    _write_book(out_dir, "cierres", [*headers, "A_SMART_TV_CABLEADO"], [*values, "2"], part="with")
+    _write_book(out_dir, "cierres", headers, values, part="without")
+    closures = load_inputs(spark, out_dir, names=["cierres"]).cierres
+    assert sorted(str(r.A_SMART_TV_CABLEADO) for r in closures.collect()) == ["2", "None"]
+    _write_book(out_dir, "cierres", headers[1:], values[1:], part="incomplete")
+    with pytest.raises(MissingColumnsError, match=f"cierres.{headers[0]}"):
+        load_inputs(spark, out_dir, names=["cierres"])
+
+
 def test_the_tariff_can_spell_its_headers_with_blanks(spark, out_dir):
     headers = ["Medio de acceso ", "TIPOORDENFINAL", "SUBTIPOORDENFINAL", "CONCEPTO", "PUNTOS", "VALOR CLASE"]
     row = ["FIBRA", "ALTA", "BA", "Visita", "1.5", "NA"]
