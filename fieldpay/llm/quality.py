@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldpay.llm.samples import distinct_sample
 from fieldpay.llm.words import PIECE_BYTES, SPACE, buffer_of, mix, slices, split_words
 
 #: Rows of the embedding table, and its columns.
@@ -89,10 +90,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "label", sample: int = SAMPLE) -> Model:
-    """Train on labelled texts (label 0 or 1), at most ``sample`` of them, chosen by a hash of
-    the text. Rows without a label are left out; without any, every text scores 0.5."""
-    chosen = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-              .where(F.col("label").isNotNull()).orderBy(F.xxhash64("text"), "label").limit(sample))
+    """Train on labelled texts (label 0 or 1), at most ``sample`` different ones, chosen by a
+    hash of the text. Rows without a label are left out; without any, every text scores 0.5."""
+    chosen = distinct_sample(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+                             .where(F.col("label").isNotNull()), sample)
     found = chosen.mapInArrow(_examples, "label int, rows binary, shares binary").collect()
     examples = [(np.frombuffer(r.rows, "<u2"), np.frombuffer(r.shares, "<f4"), r.label) for r in found if r.rows]
     random = np.random.default_rng(7)

@@ -305,6 +305,20 @@ def test_quality_is_learned_from_labels(spark):
     assert all((r.score >= 0.5) == bool(r.label) for r in got)
 
 
+def test_copies_of_one_text_take_one_place_in_the_quality_sample(spark):
+    """Made-up texts; the one that comes first in the sample's order has more copies than fit."""
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choices(words, k=20)), label) for _ in range(40)
+            for label, words in enumerate((["buy", "cheap", "click"], ["river", "stone", "forest"]))]
+    df = spark.createDataFrame(rows, "text string, label int")
+    hot = df.orderBy(F.xxhash64("text")).limit(1)
+    copies = hot.crossJoin(spark.range(200)).select("text", "label")
+    model = quality.train(df.union(copies), sample=100)
+    bad, good = quality.score_quality(spark.createDataFrame(
+        [("click cheap buy cheap",), ("forest river stone river",)], "text string").coalesce(1), model).collect()
+    assert bad.score < 0.3 < 0.7 < good.score
+
+
 def test_markov_scores_are_exact(docs, texts):
     import math
 
