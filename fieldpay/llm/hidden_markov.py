@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpay.llm.exchange import PACKED, corpus_totals, in_blocks, pack, unpack
+from fieldpay.llm.samples import distinct_sample
 from fieldpay.llm.storage import stored
 from fieldpay.llm.words import Words, buffer_of, mix, slices, split_words
 
@@ -34,7 +35,7 @@ CLASSES = 1 << CLASS_BITS
 END = 0
 #: Rounds of Baum-Welch over all training texts.
 ROUNDS = 2
-#: The first round starts from a model fitted on so many texts of at most so many bytes.
+#: The first round starts from a model fitted on so many different texts, of each at most so many bytes.
 START_TEXTS, START_BYTES, START_ROUNDS = 1500, 20_000, 15
 #: Longer texts are cut into runs of so many tokens for training (never for scoring).
 RUN = 256
@@ -123,8 +124,10 @@ def _chain(counts: np.ndarray) -> Chain:
 
 def train(texts: DataFrame) -> Chain:
     """Fit the chain to all rows of a column ``text``."""
-    start = (texts.where(F.octet_length("text") <= START_BYTES).orderBy(F.xxhash64("text")).limit(START_TEXTS)
-             .select("text").toArrow())
+    # A longer text gives its beginning; a character has up to four bytes.
+    short = F.octet_length("text") <= START_BYTES
+    start = distinct_sample(texts.where("text IS NOT NULL").select(
+        F.when(short, F.col("text")).otherwise(F.substring("text", 1, START_BYTES // 4)).alias("text")), START_TEXTS).toArrow()
     keys, bounds = _tokens(start.column("text"))
     classes = _classes(keys)
     random = np.random.default_rng(11)

@@ -336,6 +336,15 @@ def test_markov_scores_are_exact(docs, texts):
     assert got.score.sum() > got.base_score.sum()
 
 
+def test_states_differ_when_all_training_texts_are_long(spark):
+    rng = random.Random(4)
+    rows = [(" ".join(rng.choices([f"{x}{end}" for x in "abcdefgh" for end in ends], k=6000)),)
+            for ends in (["ing", "ed"], ["ción", "mente"]) for _ in range(6)]
+    assert all(len(r[0].encode()) > hidden_markov.START_BYTES for r in rows)
+    chain = hidden_markov.train(spark.createDataFrame(rows, "text string"))
+    assert np.ptp(chain.classes, axis=0).max() > 0.01
+
+
 def test_forward_recursion_sums_over_all_paths():
     import itertools
     import math
