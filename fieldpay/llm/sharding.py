@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,6 +104,17 @@ def load_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
     return {r.virtual_slot: r.shard for r in rows}
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The number of the latest version of the map; 0 if the folder has none yet."""
+    try:
+        versions = spark.read.schema(T.StructType([*MAP_SCHEMA, T.StructField("version", T.IntegerType())])).parquet(folder)
+        return versions.agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 def place(records: DataFrame, shard_of: Mapping[int, int]) -> DataFrame:
     """Add each record's ``shard`` and its ``position`` there, counted from 0 without gaps.
 
@@ -119,11 +131,25 @@ def place(records: DataFrame, shard_of: Mapping[int, int]) -> DataFrame:
 
 
 def shard_records(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shards: int = 40,
-                  slots: int = SLOTS) -> DataFrame:
+                  slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """Deal all records into ``shards`` shards of near-equal bytes.
 
+    ``maps`` names a folder that keeps the versions of the map. The latest one is edited for the
+    records' sizes and saved as the next version, so records of an earlier run mostly stay in
+    their shards; its number of slots holds, and ``shards`` can't be fewer than it has. Without
+    a folder, all slots are dealt anew.
+
     Returns one row per record: the id, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``
     and ``position``. Null and repeated ids are records like any other.
     """
-    records = in_slots(docs, doc_id, text, shards, slots)
-    return place(records, balanced_map(slot_bytes(records), shards, slots)).withColumnRenamed("id", doc_id)
+    spark = docs.sparkSession
+    version = latest_version(spark, maps) if maps else 0
+    current = load_map(spark, maps, version) if version else None
+    if current and max(current.values()) >= shards:
+        raise ValueError(f"the map in {maps} has more than {shards} shards")
+    records = in_slots(docs, doc_id, text, shards, len(current) if current else slots)
+    sizes = slot_bytes(records)
+    shard_of = rebalanced_map(current, sizes, shards) if current else balanced_map(sizes, shards, slots)
+    if maps:
+        save_map(spark, shard_of, maps, version + 1)
+    return place(records, shard_of).withColumnRenamed("id", doc_id)

@@ -296,6 +296,16 @@ def test_a_new_shard_takes_slots_only_into_itself(spark, tmp_path):
     assert sharding.load_map(spark, str(tmp_path), 1) == old and sharding.load_map(spark, str(tmp_path), 2) == new
 
 
+def test_grown_data_keeps_most_records_in_their_shards(spark, tmp_path):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    def shards(n):
+        rows = sharding.shard_records(docs.where(F.col("doc_id") < n), shards=5, maps=f"{tmp_path}/maps").collect()
+        return {r.doc_id: r.shard for r in rows}
+    old, new = shards(2500), shards(3000)
+    assert sum(new[i] != old[i] for i in old) < 0.1 * len(old)
+    assert sharding.latest_version(spark, f"{tmp_path}/maps") == 2
+
+
 def test_quality_is_learned_from_labels(spark):
     rng = random.Random(5)
     good, bad = ["river", "stone", "walks", "evening", "letter"], ["zzx!!", "qqk!!", "wwv!!", "xxj!!"]
