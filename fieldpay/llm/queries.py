@@ -12,7 +12,10 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpay.llm.collocations import collocations
 from fieldpay.llm.decontamination import contamination
+from fieldpay.llm.exact_duplicates import exact_duplicates
+from fieldpay.llm.hard_negatives import hard_negatives
 from fieldpay.llm.hidden_markov import score_texts
 from fieldpay.llm.near_duplicates import near_duplicate_groups
 from fieldpay.llm.packing import pack_examples
@@ -102,3 +105,21 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, "learn").select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have equal texts; of each group the one with the largest id is kept."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    found = exact_duplicates(_table(spark, folder, "documents"), also=[digest])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_misses(vectors: DataFrame) -> DataFrame:
+    """The five best negatives within a fifth below each of the five best positives, for
+    every hundredth vector."""
+    return hard_negatives(vectors, anchors=F.col("vec_id") % 100 == 0)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))

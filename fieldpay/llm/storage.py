@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from fieldpay.sources.sinks import read_table, run_dir, write_table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` into a fresh folder and return the written table."""
     path = run_dir(df.sparkSession, "llm", name)
-    write_table(df, path)
+    write_table(df, path, partition_by)
     return read_table(df.sparkSession, path, df.schema)

@@ -92,9 +92,10 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str,
         start = stop
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words (runs without white space) of the texts in a buffer; lower: with A-Z as a-z."""
-    values = _LOWER_BYTES if lower else _EXACT_BYTES
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """Words (runs without white space, or other ``breaks``) of the texts in a buffer; lower:
+    with A-Z as a-z."""
+    values = np.where(breaks, np.uint64(0), _LOWER_BYTES if lower else _EXACT_BYTES)
     first = np.zeros(len(data) + 1, bool)  # where a text begins
     first[offsets] = True
     hashes, starts, ends = [], [], []
@@ -102,13 +103,13 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     while at < len(data):
         stop = min(at + PIECE_BYTES, len(data))
         while stop < len(data):  # end the piece between words
-            breaks = np.flatnonzero(SPACE[data[at:stop]])
-            if len(breaks):
-                stop = at + int(breaks[-1]) + 1
+            ends_of = np.flatnonzero(breaks[data[at:stop]])
+            if len(ends_of):
+                stop = at + int(ends_of[-1]) + 1
                 break
             stop = min(stop + PIECE_BYTES, len(data))
         piece = data[at:stop]
-        word = ~SPACE[piece]
+        word = ~breaks[piece]
         begins = word.copy()
         begins[1:] &= ~word[:-1] | first[at + 1:stop]
         start = np.flatnonzero(begins)
