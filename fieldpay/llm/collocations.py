@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fieldpay.llm.storage import stored
@@ -34,13 +34,15 @@ from fieldpay.llm.words import SPACE, Words, buffer_of, mix, slices, split_words
 SHARDS = 3
 #: Places per length in the table of steps, as a power of two, at least and at most.
 PLACE_BITS = (16, 26)
+#: Bytes of text for each place.
+BYTES_PER_PLACE = 192
 #: Bytes of text whose phrases a task counts before it passes the counts on.
 COUNTED_BYTES = 16 << 20
 _NEVER = 255
 #: Signs and line ends (bytes 10 to 13) that no phrase reaches across.
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", 10, 11, 12, 13]] = True
-COUNTS = "length int, phrase_hash long, n long"
+PACKED = pa.schema({"part": pa.int32(), "length": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()})
 
 
 def _language_hashes(languages: pa.ChunkedArray) -> np.ndarray:
@@ -57,7 +59,7 @@ class _Phrases:
         self.data, offsets = buffer_of(part.column("text"))
         self.words: Words = split_words(self.data, offsets, lower=True, breaks=SPACE | _ENDS)
         text = np.repeat(np.arange(len(part)), np.diff(self.words.bounds))
-        piece = np.cumsum(_ENDS[self.data])[self.words.starts]
+        piece = np.cumsum(_ENDS[self.data], dtype=np.int32)[self.words.starts]
         new = np.flatnonzero((text[1:] != text[:-1]) | (piece[1:] != piece[:-1])) + 1
         self.pieces = np.concatenate([[0], new, [len(text)]]) if len(text) else np.zeros(1, np.int64)
         self.languages = _language_hashes(part.column("lang"))
@@ -85,76 +87,114 @@ class _Steps:
         return self.since[length][(hashes >> np.uint64(64 - self.bits)).astype(np.int64)]
 
     def add(self, reached: DataFrame, step: int) -> set[int]:
-        """Note phrases that have just become frequent; returns the lengths that gained places."""
-        place = F.shiftrightunsigned("phrase_hash", 64 - self.bits) + 1
-        maps = reached.where("length > 0").groupBy("length", F.bitmap_bucket_number(place).alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        """Note the places (``length``, ``places``) of phrases that have just become frequent;
+        returns the lengths that gained some."""
         gained = set()
-        for row in maps.toLocalIterator():  # at most one bit per place
-            bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-            part = self.since[row.length][(row.part - 1) * len(bits):row.part * len(bits)]
-            new = (bits[:len(part)] == 1) & (part == _NEVER)
-            part[new] = step
-            gained |= {row.length} if new.any() else set()
+        for row in reached.where("length > 0").collect():  # each place once
+            places = np.frombuffer(row.places, "<u4")
+            new = places[self.since[row.length][places] == _NEVER]
+            self.since[row.length][new] = step
+            gained |= {row.length} if len(new) else set()
         return gained
 
 
-def _counted(shard: DataFrame, step: int, shards: int, active: list[int], steps: _Steps | None) -> DataFrame:
-    """How often each phrase that is being counted at this step occurs in the shard."""
-    known = steps and shard.sparkSession.sparkContext.broadcast(steps)
+def _added(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order, and the sum of each one's counts."""
+    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, place, np.concatenate(counts))
+    return distinct, sums
 
-    def sums(found: dict[int, list[np.ndarray]], words: list[tuple]) -> Iterator[pa.RecordBatch]:
-        every = {n: np.unique(np.concatenate(x), return_counts=True) for n, x in found.items() if x}
+
+def _counted(shard: DataFrame, step: int, shards: int, active: list[int], steps: _Steps, share: int) -> DataFrame:
+    """How often each phrase that is being counted at this step occurs in the shard.
+
+    A row holds many phrases: those of one length in one part of the range of hashes. With them
+    come the places of those that occur ``share`` times or more.
+    """
+    known, bits = shard.sparkSession.sparkContext.broadcast(steps), steps.bits
+    parts = int(shard.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
+
+    def packed(length: int, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        cut = np.searchsorted(hashes, edges)
+        for part, (own, n) in enumerate(zip(np.split(hashes, cut), np.split(counts, cut))):
+            if len(own):
+                yield part, length, own.astype("<u8").tobytes(), n.astype("<i8").tobytes()
+
+    def batch(found: dict[int, list[np.ndarray]], words: list[tuple]) -> pa.RecordBatch:
+        rows = [row for n, x in found.items() if x
+                for row in packed(n, *np.unique(np.concatenate(x), return_counts=True))]
         if words:  # length 0: the words of each language
-            languages, place = np.unique(np.concatenate([x[0] for x in words]), return_inverse=True)
-            every[0] = languages, np.bincount(place, np.concatenate([x[1] for x in words])).astype(np.int64)
-        for n, (hashes, counts) in every.items():
-            yield pa.record_batch({"length": pa.array(np.full(len(hashes), n, np.int32)),
-                                   "phrase_hash": pa.array(hashes.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
+            rows += packed(0, *_added(*zip(*words)))
+        return pa.RecordBatch.from_pylist([dict(zip(PACKED.names, row)) for row in rows], PACKED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, words, size = {n: [] for n in active}, [], 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                phrases, before = _Phrases(part), None
+        for rows in batches:
+            for some in slices(rows, "text"):
+                phrases, before = _Phrases(some), None
                 for n in range(1, active[-1] + 1):
                     hashes, first = phrases.of(n)
                     if n in active:
                         # The step at which each phrase starts to count: after both its subphrases' one.
-                        begin = np.maximum(before[first], before[first + 1]) + 1 if n > 1 else np.zeros(len(first), np.int64)
+                        begin = np.maximum(before[first], before[first + 1]) + 1 if n > 1 else np.zeros(len(first), np.int16)
                         found[n].append(hashes[(begin <= step) & (step < begin + shards)])
-                    before = np.full(len(phrases.words.hashes), _NEVER, np.int64)
-                    if known and n < active[-1]:
+                    if n < active[-1]:
+                        before = np.full(len(phrases.words.hashes), _NEVER, np.int16)
                         before[first] = known.value.of(n, hashes)
                 if 1 in active:
                     words.append((phrases.languages, np.diff(phrases.words.bounds)))
                 size += len(phrases.data)
                 if size > COUNTED_BYTES:
-                    yield from sums(found, words)
+                    yield batch(found, words)
                     found, words, size = {n: [] for n in active}, [], 0
-        yield from sums(found, words)
-
-    return shard.select("text", "lang").mapInArrow(count, COUNTS).groupBy("length", "phrase_hash").agg(F.sum("n").alias("n"))
-
-
-def _marked(table: DataFrame, steps: _Steps) -> DataFrame:
-    """Rows of counts whose phrase may be frequent, and those of whole languages."""
-    known = table.sparkSession.sparkContext.broadcast(steps)
-
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, hashes = batch.column("length").to_numpy(), batch.column("phrase_hash").to_numpy().view(np.uint64)
-            keep = lengths == 0
-            for n in known.value.since:
-                own = np.flatnonzero(lengths == n)
-                keep[own] = known.value.of(n, hashes[own]) != _NEVER
-            yield batch.filter(pa.array(keep))
-
-    return table.mapInArrow(marked, COUNTS)
-
-
-def _spelled(corpus: DataFrame, steps: _Steps) -> DataFrame:
-    """Language and words of every phrase that may be frequent."""
+        yield batch(found, words)
+
+    def add(table: pa.Table) -> pa.Table:
+        out = []
+        for n in table.column("length").unique().to_pylist():
+            own = table.filter(pa.compute.equal(table.column("length"), n))
+            hashes, counts = _added([np.frombuffer(x, "<u8") for x in own.column("hashes").to_pylist()],
+                                    [np.frombuffer(x, "<i8") for x in own.column("counts").to_pylist()])
+            places = np.unique(hashes[counts >= share] >> np.uint64(64 - bits)).astype("<u4")
+            out.append((n, hashes.tobytes(), counts.tobytes(), places.tobytes()))
+        lengths, *packed = zip(*out)
+        return pa.table([pa.array(lengths, pa.int32()), *map(pa.array, packed)], names=["length", "hashes", "counts", "places"])
+
+    return shard.select("text", "lang").mapInArrow(count, "part int, length int, hashes binary, counts binary").groupBy(
+        "part").applyInArrow(add, "length int, hashes binary, counts binary, places binary")
+
+
+def _totals(counts: DataFrame, steps: _Steps) -> DataFrame:
+    """Sum the counts of all steps, only for phrases that may be frequent and for whole languages."""
+    known = counts.sparkSession.sparkContext.broadcast(steps)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for length, hashes, n in zip(*(rows.column(c).to_pylist() for c in ("length", "hashes", "counts"))):
+                hashes, n = np.frombuffer(hashes, "<u8"), np.frombuffer(n, "<i8")
+                keep = known.value.of(length, hashes) != _NEVER if length else np.ones(len(n), bool)
+                yield pa.record_batch({"length": pa.array(np.full(keep.sum(), length, np.int32)),
+                                       "phrase_hash": pa.array(hashes[keep].view(np.int64)), "n": pa.array(n[keep])})
+
+    rows = counts.select("length", "hashes", "counts").mapInArrow(unpack, "length int, phrase_hash long, n long")
+    return rows.groupBy("length", "phrase_hash").agg(F.sum("n").alias("n"))
+
+
+def _spelled(corpus: DataFrame, phrases: DataFrame, longest: int, bits: int) -> DataFrame:
+    """Add language and words to the phrases, as found in the corpus."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            lengths, places = (x.to_numpy() for x in rows.columns)
+            every = np.unique(lengths)
+            yield pa.record_batch([pa.array(every), pa.array([places[lengths == n].astype("<u4").tobytes() for n in every])],
+                                  names=["length", "places"])
+
+    place = F.shiftrightunsigned("phrase_hash", 64 - bits).alias("place")
+    steps = _Steps(longest, bits)
+    steps.add(phrases.select("length", place).distinct().mapInArrow(pack, "length int, places binary"), 0)
     known = corpus.sparkSession.sparkContext.broadcast(steps)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +217,8 @@ def _spelled(corpus: DataFrame, steps: _Steps) -> DataFrame:
                     names=["length", "phrase_hash", "lang", "phrase"])
 
     found = corpus.select("text", "lang").mapInArrow(spell, "length int, phrase_hash long, lang string, phrase string")
-    return found.groupBy("length", "phrase_hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    names = found.groupBy("length", "phrase_hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    return phrases.join(names, ["length", "phrase_hash"])
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4,
@@ -192,20 +233,30 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     as they are, repeated ones too. Phrases are told apart by 64-bit hashes.
     """
     # Dealt in turn, so that shards are alike and no group of copies lies in one of them.
-    corpus = stored(docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang"),
-                                (F.monotonically_increasing_id() % shards).alias("shard")), "shards", "shard")
-    steps, counts, gained, step = None, [], {}, 0
-    while active := [n for n in range(1, longest + 1) if (step < shards if n == 1 else gained.get(n - 1, -shards - 1) >= step - shards)]:
-        found = stored(_counted(corpus.where(F.col("shard") == step % shards), step, shards, active, steps), "phrase_counts")
-        if steps is None:
-            words = found.where("length = 0").agg(F.sum("n")).first()[0] or 0
-            steps = _Steps(longest, int(np.clip((int(words) * shards // 32).bit_length(), *PLACE_BITS)))
-        gained |= dict.fromkeys(steps.add(found.where(F.col("n") >= -(-threshold // shards)), step), step)
-        counts.append(found)
+    place, size = F.monotonically_increasing_id(), Observation()
+    rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang"),
+                       (place % shards).alias("shard"), (place % (shards * 8) == 0).alias("sample"))
+    corpus = stored(rows.observe(size, F.sum(F.octet_length("text")).alias("bytes")), "shards", "shard")
+    bits = int(np.clip((int(size.get["bytes"] or 0) // BYTES_PER_PLACE).bit_length(), *PLACE_BITS))
+
+    steps, counts, gained, step = _Steps(longest, bits), [], {}, 0
+    while True:
+        # Single words are counted for one cycle, longer phrases for one after the last shorter one was found.
+        active = [n for n in range(1, longest + 1)
+                  if (step < shards if n == 1 else n - 1 in gained and step <= gained[n - 1] + shards)]
+        if not active:
+            break
+        shard = corpus.where(F.col("shard") == step % shards)
+        counts.append(stored(_counted(shard, step, shards, active, steps, -(-threshold // shards)), "phrase_counts"))
+        gained |= dict.fromkeys(steps.add(counts[-1].select("length", "places"), step), step)
         step += 1
-    totals = _marked(reduce(DataFrame.union, counts), steps).groupBy("length", "phrase_hash").agg(F.sum("n").alias("n"))
-    return totals.where((F.col("n") >= threshold) | (F.col("length") == 0)).join(
-        _spelled(corpus, steps), ["length", "phrase_hash"]).select("lang", "phrase", "length", "n")
+    frequent = stored(_totals(reduce(DataFrame.union, counts), steps).where(
+        (F.col("n") >= threshold) | (F.col("length") == 0)), "frequent")
+    # Nearly all are found in a small part of the corpus, so that few tasks spell each of them.
+    sample = corpus.where((F.col("shard") == 0) & F.col("sample"))
+    near = stored(_spelled(sample, frequent, longest, bits), "spelled")
+    rest = stored(frequent.join(near, ["length", "phrase_hash"], "left_anti"), "not_spelled")
+    return near.union(_spelled(corpus, rest, longest, bits)).select("lang", "phrase", "length", "n")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, threshold: int = 30,
