@@ -60,23 +60,40 @@ def normalise_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[n if HEADER_ALIASES.get(n, n) in names else HEADER_ALIASES[n] for n in names])
 
 
-def read_text_as(name: str, kind: T.DataType, timestamp_format: str | None = None) -> str:
-    """SQL that reads a text column as a number or close time.
+def text_value(name: str, kind: T.DataType, timestamp_format: str | None = None) -> str:
+    """SQL for a text column's value as a number or close time; null where it can't be read.
 
-    Null tokens become null. Close times are ISO date-times or follow the given Spark
-    pattern. Any other text that cannot be read stops the run, naming column and value:
-    an order whose close time silently turned into null would earn nothing.
+    Close times are ISO date-times or follow the given Spark pattern.
     """
     c = quoted(name)
-    tokens = ", ".join(sql_string(t) for t in NULL_TOKENS)
     target = kind.simpleString()
     value = f"try_cast({c} AS {target})"
     if isinstance(kind, T.TimestampNTZType) and timestamp_format:
+        pattern = sql_string(timestamp_format)
         value = (f"CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' THEN {value} "
-                 f"ELSE to_timestamp_ntz({c}, {sql_string(timestamp_format)}) END")
+                 f"WHEN try_to_timestamp({c}, {pattern}) IS NOT NULL THEN to_timestamp_ntz({c}, {pattern}) END")
     elif isinstance(kind, T.LongType):  # spreadsheets write whole numbers as 12.0, too
         number = f"try_cast({c} AS DECIMAL(38, 6))"
         value = f"coalesce({value}, CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS {target}) END)"
+    return value
+
+
+def unreadable(name: str, kind: T.DataType, timestamp_format: str | None = None) -> str:
+    """SQL telling whether a text column holds neither a null token nor a readable value."""
+    c = quoted(name)
+    tokens = ", ".join(sql_string(t) for t in NULL_TOKENS)
+    return f"({c} IS NOT NULL AND {c} NOT IN ({tokens}) AND ({text_value(name, kind, timestamp_format)}) IS NULL)"
+
+
+def read_text_as(name: str, kind: T.DataType, timestamp_format: str | None = None) -> str:
+    """SQL that reads a text column as a number or close time.
+
+    Null tokens become null. Any other text that cannot be read stops the run, naming column
+    and value: an order whose close time silently turned into null would earn nothing.
+    """
+    c = quoted(name)
+    tokens = ", ".join(sql_string(t) for t in NULL_TOKENS)
+    target = kind.simpleString()
     problem = f"concat({sql_string(f'cannot read {name} as {target}: ')}, {c})"
-    return (f"CASE WHEN {c} IS NULL OR {c} IN ({tokens}) THEN NULL "
-            f"ELSE coalesce({value}, CAST(raise_error({problem}) AS {target})) END AS {c}")
+    return (f"CASE WHEN {c} IS NULL OR {c} IN ({tokens}) THEN NULL ELSE coalesce("
+            f"{text_value(name, kind, timestamp_format)}, CAST(raise_error({problem}) AS {target})) END AS {c}")

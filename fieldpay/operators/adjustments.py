@@ -65,3 +65,19 @@ def compare_settlements(current: DataFrame, revised: DataFrame) -> DataFrame:
     both = current.select("SEGMENT", "ATRIBUTO", *own, *none).toDF(*names).union(
         revised.select("SEGMENT", "ATRIBUTO", *none, *own))
     return both.groupBy(*names[:2]).agg(*[F.sum(c).alias(c) for c in names[2:]])
+
+
+def owed(paid: DataFrame, due: DataFrame, least: float = 0.005) -> DataFrame:
+    """What is still owed, or must be reclaimed, after a settlement was paid too early.
+
+    Per order, technician and concept, the points and money of both settlements, where either
+    differs by ``least`` or more. AJUSTE is positive for money still owed.
+    """
+    key = ("PET_ATIS", "NOMBRE_TECNICO", "ATRIBUTO")
+    sums = ("BAREMOS_PAGADOS", "FACTURA_PAGADA", "BAREMOS_DEBIDOS", "FACTURA_DEBIDA")
+    own, none = ("BAREMOS", F.coalesce("FACTURA", F.lit(0.0))), (F.lit(0.0), F.lit(0.0))
+    both = paid.select(*key, *own, *none).toDF(*key, *sums).union(due.select(*key, *none, *own))
+    money = F.col("FACTURA_DEBIDA") - F.col("FACTURA_PAGADA")
+    return both.groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums]).where(
+        (F.abs(F.col("BAREMOS_DEBIDOS") - F.col("BAREMOS_PAGADOS")) >= least) | (F.abs(money) >= least)).select(
+        *key, *sums, money.alias("AJUSTE"))

@@ -70,3 +70,12 @@ def tariff_revision_impact(spark: SparkSession, input_dir: str, revised: DataFra
     orders = prep.prepared_orders(p.closures, p.totals, tariff, p.materials, small, p.closure_counts)
     new = dataclasses.replace(p, orders=orders, tariff=tariff, small_tariff=small)
     return A.compare_settlements(settle(p), settle(new))
+
+
+def settlement_adjustments(spark: SparkSession, input_dir: str, paid: DataFrame) -> DataFrame:
+    """What a fuller export changes in a settlement already paid, per order, technician and concept.
+
+    ``paid`` is the lines of that settlement, such as :func:`~fieldpay.plans.settlement.current_settlement`
+    returns; they are only read.
+    """
+    return A.owed(paid, settle(prep.prepare(inputs(spark, input_dir))))

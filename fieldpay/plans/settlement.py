@@ -23,23 +23,28 @@ from fieldpay.sources.sinks import (EmptyResultError, current_version, job_dir,
                                     new_version, read_table, run_dir, write_table,
                                     written_nothing)
 from fieldpay.sources.tables import (INPUT_NAMES, Inputs, column_check, load_inputs,
-                                     read_input)
+                                     read_input, require_columns)
 
+#: Close times as spreadsheets show them: day first, the fraction only when there is one.
+WORKBOOK_TIMES = "dd/MM/yyyy HH:mm:ss[.SSSSSS]"
 
-def inputs(spark: SparkSession, input_dir: str, *names: str) -> Inputs:
+
+def inputs(spark: SparkSession, input_dir: str, *names: str, timestamp_format: str | None = None) -> Inputs:
     """The named inputs (all four by default), validated up front: every missing column is
     named at once."""
-    return load_inputs(spark, input_dir, validate=True, names=names or INPUT_NAMES)
+    return load_inputs(spark, input_dir, True, timestamp_format, names or INPUT_NAMES)
 
 
-def prepared(spark: SparkSession, input_dir: str, materials: Sequence[str] = MATERIALS) -> prep.Prepared:
-    return prep.prepare(inputs(spark, input_dir), materials)
+def prepared(spark: SparkSession, input_dir: str, materials: Sequence[str] = MATERIALS,
+             timestamp_format: str | None = None) -> prep.Prepared:
+    return prep.prepare(inputs(spark, input_dir, timestamp_format=timestamp_format), materials)
 
 
 def settlement_lines(spark: SparkSession, input_dir: str, segments: Sequence[Segment] = SEGMENTS,
-                     materials: Sequence[str] = MATERIALS, smart_tv: Column | None = None) -> DataFrame:
+                     materials: Sequence[str] = MATERIALS, smart_tv: Column | None = None,
+                     timestamp_format: str | None = None) -> DataFrame:
     """The settlement lines as a lazy plan (nothing written)."""
-    return settle(prepared(spark, input_dir, materials), segments, smart_tv)
+    return settle(prepared(spark, input_dir, materials, timestamp_format), segments, smart_tv)
 
 
 def lines_schema(materials: Sequence[str] = MATERIALS, with_invoice: bool = True) -> T.StructType:
@@ -122,15 +127,17 @@ def segment_rule_results(spark: SparkSession, input_dir: str) -> DataFrame:
     return rule_results(p.orders, SEGMENTS, p.materials).withColumnRenamed("CANTIDAD", "RESULTADO")
 
 
-def settlement_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def settlement_run(spark: SparkSession, input_dir: str, output_dir: str | None = None,
+                   timestamp_format: str | None = None) -> DataFrame:
     """The whole settlement, written as a table partitioned by segment.
 
     The new result replaces the previous one at ``output_dir`` (default: a folder under
     the shared one) once it is complete; see :func:`current_settlement`. Stops before any
     work if an input lacks a needed column, and fails when the settlement has no line at
-    all; the previous result then stays current.
+    all; the previous result then stays current. ``timestamp_format`` is the pattern of close
+    times held as text that aren't ISO date-times.
     """
-    lines = settlement_lines(spark, input_dir)
+    lines = settlement_lines(spark, input_dir, timestamp_format=timestamp_format)
     target = output_dir or job_dir(spark, "settlement", "lines")
     out = new_version(target)
     written = write_lines(lines, out)
@@ -147,11 +154,32 @@ def current_settlement(spark: SparkSession, output_dir: str | None = None) -> Da
 
 
 def _settle_segment(spark: SparkSession, input_dir: str, segment: str) -> DataFrame:
-    """One segment settled alone, written (when not empty) and read back."""
+    """One segment settled alone and read back; without lines, no result is recorded."""
     lines = segment_lines(settlement_lines(spark, input_dir), segment)
-    out = run_dir(spark, "segments", segment)
-    write_table(lines, out, partition_by=("SEGMENT",))
-    return read_table(spark, out, lines_schema(with_invoice=False))
+    target = job_dir(spark, "segments", segment)
+    out = new_version(target)
+    written = write_lines(lines, out, with_invoice=False)
+    if not written_nothing(written):
+        make_current(spark, target, out)
+    return written
+
+
+def settlement_from_workbooks(spark: SparkSession, input_dir: str, timestamp_format: str = WORKBOOK_TIMES,
+                              output_dir: str | None = None) -> DataFrame:
+    """Settle the four spreadsheet exports as people hand them in.
+
+    Each input is a folder of ``.xlsx`` files (``cierres/``, ``consumo/`` and so on). Their
+    headers are checked first, file by file; then every workbook is decoded once, into a table
+    of texts that the settlement reads. Close times held as text follow ``timestamp_format``.
+    Stops before settling if a needed column is missing or a needed value can't be read, and
+    otherwise gives the lines of :func:`settlement_run`.
+    """
+    books = {name: read_input(spark, input_dir, name) for name in INPUT_NAMES}
+    require_columns(books)
+    decoded = run_dir(spark, "workbooks")
+    for name, book in books.items():
+        write_table(book, f"{decoded}/{name}.parquet")
+    return settlement_run(spark, decoded, output_dir, timestamp_format)
 
 
 def settle_altas_fibra(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ import os
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpay.functions.text import normalise_headers, quoted, read_text_as
+from fieldpay.functions.text import normalise_headers, quoted, read_text_as, unreadable
 from fieldpay.schema import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 INPUT_NAMES = ("cierres", "consumo", "homologado", "baremo")
@@ -28,6 +29,10 @@ class MissingColumnsError(KeyError):
     """Raised before any work when inputs lack columns the settlement needs."""
 
 
+class UnreadableValuesError(ValueError):
+    """Raised before the settlement's joins when needed numbers or close times can't be read."""
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The four raw settlement inputs, headers normalised, not yet cleaned."""
@@ -152,6 +157,38 @@ def require_columns(frames: dict[str, DataFrame]) -> None:
         raise MissingColumnsError(f"inputs lack required columns: {listing}")
 
 
+def text_conditions(df: DataFrame, name: str, timestamp_format: str | None = None) -> dict[str, str]:
+    """For each needed number or close time that an input holds as text, the SQL condition
+    that a row's text can't be read."""
+    kinds = {f.name: f.dataType for f in INPUT_SCHEMAS[name].fields if not isinstance(f.dataType, T.StringType)}
+    found = {f.name: f.dataType for f in df.schema.fields}
+    return {c: unreadable(c, kinds[c], timestamp_format) for c in REQUIRED_COLUMNS[name]
+            if c in kinds and isinstance(found.get(c), T.StringType)}
+
+
+def unreadable_values(frames: dict[str, DataFrame], timestamp_format: str | None = None) -> DataFrame | None:
+    """Per needed column held as text: TABLA, COLUMNA, VALORES (how many can't be read) and
+    EJEMPLO (one of them). One aggregate per input; None if no input holds such a column."""
+    parts = []
+    for name, df in frames.items():
+        conditions = text_conditions(df, name, timestamp_format)
+        if conditions:
+            counts = [F.struct(F.lit(name).alias("TABLA"), F.lit(c).alias("COLUMNA"),
+                               F.count_if(F.expr(bad)).alias("VALORES"),
+                               F.min(F.when(F.expr(bad), F.col(c))).alias("EJEMPLO")) for c, bad in conditions.items()]
+            parts.append(df.agg(F.array(*counts).alias("_")).select(F.inline("_")))
+    return reduce(DataFrame.union, parts) if parts else None
+
+
+def require_values(frames: dict[str, DataFrame], timestamp_format: str | None = None) -> None:
+    """Stop the run if needed text can't be read, naming every affected column at once."""
+    counts = unreadable_values(frames, timestamp_format)
+    faults = counts.where("VALORES > 0").collect() if counts is not None else []
+    if faults:
+        listing = "; ".join(f"{r.TABLA}.{r.COLUMNA}: {r.VALORES}, such as {r.EJEMPLO!r}" for r in faults)
+        raise UnreadableValuesError(f"numbers or close times that cannot be read: {listing}")
+
+
 def column_check(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """One row per required (TABLA, COLUMNA) telling whether the input has it."""
     rows = []
@@ -171,7 +208,8 @@ def load_inputs(spark: SparkSession, folder: str, validate: bool = True,
     """Read the inputs from a folder, headers normalised and columns conformed.
 
     With ``validate`` the run stops before planning anything if a needed
-    column is missing. ``timestamp_format`` (default: the session's
+    column is missing, or if needed numbers or close times are text that can't
+    be read. ``timestamp_format`` (default: the session's
     ``spark.fieldpay.timestampFormat``) parses close times stored as text.
     Only the inputs in ``names`` are read.
     """
@@ -179,4 +217,5 @@ def load_inputs(spark: SparkSession, folder: str, validate: bool = True,
     raw = {name: read_input(spark, folder, name) for name in names}
     if validate:
         require_columns(raw)
+        require_values(raw, timestamp_format)
     return Inputs(**{name: conform(df, name, timestamp_format) for name, df in raw.items()})

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import io
 import math
+import zipfile
+from xml.sax.saxutils import escape
 
 import duckdb
 import pandas as pd
@@ -57,3 +60,24 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool =
     assert len(g) == len(e), f"{len(g)} rows vs {len(e)}"
     for a, b in zip(g, e):
         assert a == b, f"{a} != {b}"
+
+
+def workbook(rows: list[list]) -> bytes:
+    """A small .xlsx file whose first sheet holds the rows; None is an empty cell."""
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
+    sheet = ""
+    for r, row in enumerate(rows, 1):
+        cells = [f'<c r="{chr(65 + c)}{r}"><v>{v!r}</v></c>' if isinstance(v, float) else
+                 f'<c r="{chr(65 + c)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(v)}</t></is></c>'
+                 for c, v in enumerate(row) if v is not None]
+        sheet += f'<row r="{r}">{"".join(cells)}</row>'
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>'
+                                         '<sheet name="Hoja1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{package}"><Relationship Id="rId1" '
+                                                    f'Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{sheet}</sheetData></worksheet>')
+    return buffer.getvalue()
