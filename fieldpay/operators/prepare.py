@@ -5,10 +5,11 @@ broadcast of the (size-checked) item mapping and totalled per order group with
 conditional aggregates, so a hot order collapses in the map-side partial
 aggregate before any shuffle. Closures are counted per distinct row (repeats
 collapse map-side too), then joined to the totals on the stripped order id
-(the one fact-to-fact join, sort-merge on the id) and counted per
-seventeen-column order; that count reuses the join's partitioning on the id
-and adds no shuffle. Concept flags come from a broadcast of the tariff,
-aggregated per tariff key, instead of fanning every order out to every
+(the one fact-to-fact join, sort-merge on the id). Both sides hold each distinct
+row once, with its count, so the joined rows are prepared orders already. As
+nothing after the join needs an id's rows together, adaptive execution is free
+to split a hot id among tasks. Flags and prices come from a broadcast of the
+tariff, aggregated per tariff key, instead of fanning every order out to every
 concept.
 """
 
@@ -159,15 +160,23 @@ def tariff_table(baremo: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     return clean_nulls(baremo, tokens)
 
 
-def concept_counts(tariff: DataFrame) -> DataFrame:
-    """Per tariff key, a map from concept to how many tariff rows list it."""
+def tariff_lookup(tariff: DataFrame) -> DataFrame:
+    """Per tariff key, CONCEPTS: a map from concept to FILAS (how many tariff rows list it),
+    PUNTOS and VALOR_CLASE.
+
+    The prices are those of one of its rows. Only concepts listed once are ever paid.
+    """
     keyed = tariff.filter(_all_not_null(TARIFF_KEY + ("CONCEPTO",)))
-    # One aggregation: the concepts of each key, then each distinct concept's
-    # number of rows (a key lists a few dozen concepts at most).
-    listed = keyed.groupBy(*TARIFF_KEY).agg(F.collect_list("CONCEPTO").alias("_LIST"))
-    distinct = F.array_distinct("_LIST")
-    counts = F.transform(distinct, lambda c: F.size(F.filter("_LIST", lambda x: x == c)).cast("long"))
-    return listed.select(*TARIFF_KEY, F.map_from_arrays(distinct, counts).alias("CONCEPTS"))
+    # One aggregation: the rows of each key, then those of each distinct concept (a key
+    # lists a few dozen concepts at most).
+    listed = keyed.groupBy(*TARIFF_KEY).agg(
+        F.collect_list(F.struct("CONCEPTO", "PUNTOS", "VALOR_CLASE")).alias("_LIST"))
+    distinct = F.array_distinct(F.col("_LIST.CONCEPTO"))
+    grouped = F.transform(distinct, lambda c: F.filter("_LIST", lambda x: x["CONCEPTO"] == c))
+    found = F.transform(grouped, lambda rows: F.struct(
+        F.size(rows).cast("long").alias("FILAS"), rows[0]["PUNTOS"].alias("PUNTOS"),
+        rows[0]["VALOR_CLASE"].alias("VALOR_CLASE")))
+    return listed.select(*TARIFF_KEY, F.map_from_arrays(distinct, found).alias("CONCEPTS"))
 
 
 def count_closures(closures: DataFrame) -> DataFrame:
@@ -184,28 +193,28 @@ def count_closures(closures: DataFrame) -> DataFrame:
 def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
                     materials: Sequence[str] = MATERIALS, small: bool | None = None,
                     closure_counts: DataFrame | None = None) -> DataFrame:
-    """One row per distinct prepared order with its pair count and concept counts.
+    """One row per distinct prepared order with its pair count and tariff concepts.
 
     ``N`` counts the (closure, totals) pairs behind the order; ``CONCEPTS`` maps
-    each tariff concept of the order's key to its number of tariff rows. The
-    flag of concept X is ``N * CONCEPTS[X]``, the number of joined rows the
+    each tariff concept of the order's key to its tariff rows (see :func:`tariff_lookup`).
+    The flag of concept X is ``N * CONCEPTS[X].FILAS``, the number of joined rows the
     concept would have if every order were fanned out to every tariff row.
     Orders with a null in any column, or with no tariff concept, drop.
     ``small`` tells whether the tariff was measured under the broadcast bound.
 
     Closures are counted per distinct row (``count_closures``, or the given
-    ``closure_counts``) before they are shuffled to the join; the pair count
-    is then the sum of those row counts.
+    ``closure_counts``), and so are the totals of an id, before the join. A pair count
+    is then the product of two counts, and no count is needed after the join.
     """
     materials = tuple(materials)
     counts = closure_counts if closure_counts is not None else count_closures(closures)
     left = counts.filter(_all_not_null(ORDER_COLUMNS))
-    right = totals.select(strip_unicode(F.col("PET_ATIS")).alias("PET_ATIS"), *materials)
-    joined = left.join(right, "PET_ATIS", "inner")
+    right = (totals.select(strip_unicode(F.col("PET_ATIS")).alias("PET_ATIS"), *materials)
+             .filter(_all_not_null(("PET_ATIS",) + materials))
+             .groupBy("PET_ATIS", *materials).agg(F.count(F.lit(1)).alias("_TOTALS")))
     key = ORDER_COLUMNS + materials
-    counted = (joined.filter(_all_not_null(materials))
-               .groupBy(*key).agg(F.sum("_ROWS").alias("N")))
-    concepts = concept_counts(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO")
+    counted = left.join(right, "PET_ATIS", "inner").select(*key, (F.col("_ROWS") * F.col("_TOTALS")).alias("N"))
+    concepts = tariff_lookup(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO")
     # Never more rows than the tariff itself.
     concepts = sized(concepts) if small is None else hint(concepts, small)
     cond = ((counted["MEDIO_DE_ACCESO"] == concepts["_T_MEDIO"])
@@ -227,14 +236,13 @@ def prepare(inputs: Inputs, materials: Sequence[str] = MATERIALS, tokens=NULL_TO
     return Prepared(closures, totals, orders, tariff, tuple(materials), small_tariff, counts)
 
 
-def flag_column(concept: str) -> F.Column:
-    """Flag of a concept on a prepared order: pair count times tariff rows."""
-    m = F.try_element_at(F.col("CONCEPTS"), F.lit(concept))
-    return F.col("N") * F.coalesce(m, F.lit(0))
+def concept_flags() -> F.Column:
+    """The flags of a prepared order, as a map from concept to pair count times tariff rows."""
+    return F.transform_values("CONCEPTS", lambda _, found: found["FILAS"] * F.col("N"))
 
 
 def prepared_concepts(orders: DataFrame, materials: Sequence[str] = MATERIALS) -> DataFrame:
     """Prepared orders laid out one row per order and concept with its FLAG."""
     key = ORDER_COLUMNS + tuple(materials)
     exploded = orders.select(*key, "N", F.explode("CONCEPTS").alias("CONCEPTO", "_M"))
-    return exploded.select(*key, "CONCEPTO", (F.col("N") * F.col("_M")).alias("FLAG"))
+    return exploded.select(*key, "CONCEPTO", (F.col("N") * F.col("_M.FILAS")).alias("FLAG"))

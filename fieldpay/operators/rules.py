@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpay.functions.numeric import sum_columns
@@ -32,8 +32,7 @@ class RuleOrderError(ValueError):
 class RuleRow:
     """What a rule can read about one prepared order.
 
-    ``flags`` is a Column giving the concept count of an order for a concept
-    name; ``materials`` names the material columns carried by the orders; any
+    ``flag`` gives the concept count of an order for a concept name; ``materials`` names the material columns carried by the orders; any
     other material reads as 0. ``smart_tv`` is the smart-TV value rules see,
     null unless the caller binds a column.
     """
@@ -70,7 +69,8 @@ class RuleRow:
         """Sum of several material totals, in the order given."""
         return sum_columns([self.m(n) for n in names])
 
-    def _record(self, concept: str, result: Column) -> None:
+    def record(self, concept: str, result: Column) -> None:
+        """Let later rules read a result."""
         self._results[concept] = result
 
 
@@ -88,10 +88,12 @@ class _Symbol:
 
 
 class _ProbeRow:
-    """The RuleRow interface over symbols, recording which results exist."""
+    """The RuleRow interface over symbols, recording which results exist and what is read."""
 
     def __init__(self):
         self.defined: set[str] = set()
+        self.flags: list[str] = []
+        self.results: set[str] = set()
         self.smart_tv = _Symbol()
         self.ratio = _Symbol()
 
@@ -99,6 +101,7 @@ class _ProbeRow:
         return _Symbol()
 
     def flag(self, concept):
+        self.flags.append(concept)
         return _Symbol()
 
     def total(self, *names):
@@ -107,6 +110,7 @@ class _ProbeRow:
     def q(self, concept):
         if concept not in self.defined:
             raise RuleOrderError(f"rule reads q({concept!r}) before that rule is defined")
+        self.results.add(concept)
         return _Symbol()
 
 
@@ -145,23 +149,21 @@ class Segment:
         concepts = [rule.concept for rule in self.rules]
         if len(set(concepts)) != len(concepts):
             raise ValueError(f"segment {self.name} lists a concept twice")
-        # Trace every rule against a symbolic row so that a rule reading a later
-        # (or unknown) result is rejected when the rule set is defined.
-        probe = _ProbeRow()
+        self.reads()  # rejects a rule that reads a later (or unknown) result
+
+    def reads(self) -> tuple[list[str], list[set[int]]]:
+        """The concepts whose flags the rules read, their own first, and for each rule the
+        places of the earlier rules whose results it reads; found by tracing the rules."""
+        concepts = [rule.concept for rule in self.rules]
+        probe, results = _ProbeRow(), []
         for rule in self.rules:
+            probe.results = set()
             for part in (rule.condition, rule.quantity):
                 if callable(part):
                     part(probe)
             probe.defined.add(rule.concept)
-
-    def results(self, r: RuleRow) -> list[tuple[str, Column]]:
-        """Each rule's result column, in rule order."""
-        out = []
-        for rule in self.rules:
-            res = rule.result(r)
-            r._record(rule.concept, res)
-            out.append((rule.concept, res))
-        return out
+            results.append({concepts.index(c) for c in probe.results})
+        return list(dict.fromkeys(concepts + probe.flags)), results
 
 
 def _ratio_low(r):
@@ -260,33 +262,58 @@ def rule_position(segments: Sequence[Segment] = SEGMENTS) -> Column:
 _COMPILED: dict = {}
 
 
-def results_array(segments: Sequence[Segment], flag: Callable[[str], Column],
-                  materials: Sequence[str], smart_tv: Column | None = None) -> Column:
-    """For each order, the array of (ATRIBUTO, CANTIDAD) results of its segment.
+def evaluate_rules(orders: DataFrame, segments: Sequence[Segment], materials: Sequence[str],
+                   smart_tv: Column | None = None) -> tuple[DataFrame, Column]:
+    """Evaluate the rules of each order's SEGMENT, in stages.
 
-    The compiled expressions of the running application are kept per rule set, so
+    An order belongs to one segment, so the first rules of all segments share a column, and so
+    do the second ones and so on. The first stage looks up each flag once, and each later stage
+    computes the results that only read earlier stages. Whatever is read again is read by name.
+
+    Returns the orders with these columns, and the array of (ATRIBUTO, CANTIDAD) results made
+    from them. The compiled expressions of the running application are kept per rule set, so
     building a settlement plan does not rebuild a thousand Column objects.
     """
-    from pyspark import SparkContext
-
-    application = SparkContext.getOrCreate().applicationId
+    application = orders.sparkSession.sparkContext.applicationId
     if any(known[0] != application for known in _COMPILED):
         _COMPILED.clear()
-    key = (application, tuple(segments), flag, tuple(materials),
-           None if smart_tv is None else str(smart_tv))
+    key = (application, tuple(segments), tuple(materials), None if smart_tv is None else str(smart_tv))
     if key not in _COMPILED:
-        _COMPILED[key] = _compile_results(segments, flag, materials, smart_tv)
-    return _COMPILED[key]
-
-
-def _compile_results(segments, flag, materials, smart_tv):
-    expr = None
+        _COMPILED[key] = _compile_rules(segments, materials, smart_tv)
+    stages, results = _COMPILED[key]
+    for columns in stages:
+        orders = orders.select("*", *columns)
+    return orders, results
+
+
+def _per_segment(values: dict[str, Column]) -> Column:
+    """The value of the order's segment."""
+    (name, value), *others = values.items()
+    case = F.when(F.col("SEGMENT") == name, value)
+    for name, value in others:
+        case = case.when(F.col("SEGMENT") == name, value)
+    return case
+
+
+def _compile_rules(segments, materials, smart_tv):
+    flags = {seg.name: seg.reads()[0] for seg in segments}
+    names = [" ".join(f"WHEN {sql_string(seg)} THEN {sql_string(read[i])}" for seg, read in flags.items() if i < len(read))
+             for i in range(max(map(len, flags.values())))]
+    stages = [[F.expr(f"N * coalesce(try_element_at(CONCEPTS, CASE SEGMENT {case} END).FILAS, 0) AS _FLAG_{i}")
+               for i, case in enumerate(names)]]
+    places, level = range(max(len(seg.rules) for seg in segments)), []
+    for i in places:  # after every stage that the rules in this place read
+        read = {j for seg in segments if i < len(seg.rules) for j in seg.reads()[1][i]}
+        level.append(1 + max((level[j] for j in read), default=0))
+    found = [{} for _ in places]
     for seg in segments:
-        row = RuleRow(flag, materials, smart_tv)
-        arr = F.array(*[
-            F.struct(F.lit(concept).alias("ATRIBUTO"), res.alias("CANTIDAD"))
-            for concept, res in seg.results(row)
-        ])
-        cond = F.col("SEGMENT") == seg.name
-        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-    return expr
+        row = RuleRow(lambda c, read=flags[seg.name]: F.col(f"_FLAG_{read.index(c)}"), materials, smart_tv)
+        for i, rule in enumerate(seg.rules):
+            found[i][seg.name] = rule.result(row)
+            row.record(rule.concept, F.col(f"_RESULT_{i}"))
+    stages += [[_per_segment(found[i]).alias(f"_RESULT_{i}") for i in places if level[i] == n]
+               for n in range(1, max(level) + 1)]
+    results = {seg.name: F.array(*[
+        F.struct(F.lit(rule.concept).alias("ATRIBUTO"), F.col(f"_RESULT_{i}").alias("CANTIDAD"))
+        for i, rule in enumerate(seg.rules)]) for seg in segments}
+    return stages, _per_segment(results)

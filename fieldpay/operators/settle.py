@@ -1,9 +1,9 @@
 """Applying segment rules to prepared orders and pricing the results.
 
-All segments settle in one pass: each prepared order picks its segment's
-array of (concept, quantity) results, which ``inline`` turns into rows; the
-positive ones are priced by a broadcast join with the tariff. There is no
-shuffle in this stage, and no union of four filtered copies of the upstream.
+All segments settle in one pass: the rules of each prepared order's segment give an
+array of (concept, quantity) results, which ``inline`` turns into rows. Points and
+prices come with the order, from the same tariff lookup as its flags. There is no
+join or shuffle in this stage, and no union of four filtered copies of the upstream.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpay.operators.lookup import hint, sized
-from fieldpay.operators.prepare import Prepared, flag_column
-from fieldpay.operators.rules import SEGMENTS, Segment, results_array, segment_column
+from fieldpay.operators.prepare import Prepared
+from fieldpay.operators.rules import SEGMENTS, Segment, evaluate_rules, segment_column
 from fieldpay.schema import MATERIALS, ORDER_COLUMNS, line_columns
 
 
@@ -26,54 +25,35 @@ def _segment_orders(orders: DataFrame, segments: Sequence[Segment]) -> DataFrame
 
 def rule_results(orders: DataFrame, segments: Sequence[Segment] = SEGMENTS,
                  materials: Sequence[str] = MATERIALS,
-                 smart_tv: Column | None = None, positive: bool = False) -> DataFrame:
+                 smart_tv: Column | None = None, priced: bool = False) -> DataFrame:
     """Every rule of its segment evaluated on every paid prepared order.
 
     One row per order and rule, with the raw result (zero and negative
-    results included), before pricing. With ``positive``, only results above
-    zero become rows, so the many others are never widened to full rows.
+    results included). With ``priced``, only results above zero become rows, so
+    the many others are never widened to full rows, and each has the PUNTOS and
+    VALOR_CLASE of its concept: a rule only pays for a concept that the tariff
+    lists once for the order.
     """
     key = ORDER_COLUMNS + tuple(materials)
-    seg = _segment_orders(orders, segments)
-    arr = results_array(segments, flag_column, materials, smart_tv)
-    if positive:
-        arr = F.filter(arr, lambda result: result["CANTIDAD"] > 0)
-    return seg.select(*key, "SEGMENT", F.inline(arr))
+    seg, results = evaluate_rules(_segment_orders(orders, segments), segments, materials, smart_tv)
+    if not priced:
+        return seg.select(*key, "SEGMENT", F.inline(results))
+    paid = seg.select(*key, "SEGMENT", "CONCEPTS", F.inline(results)).where(F.col("CANTIDAD") > 0)
+    found = paid.withColumn("_TARIFF", F.expr("try_element_at(CONCEPTS, ATRIBUTO)"))
+    return found.select(*key, "SEGMENT", "ATRIBUTO", "CANTIDAD", "_TARIFF.PUNTOS", "_TARIFF.VALOR_CLASE")
 
 
-def price_lines(results: DataFrame, tariff: DataFrame, materials: Sequence[str] = MATERIALS,
-                with_invoice: bool = True, small: bool | None = None) -> DataFrame:
-    """Keep positive results and price them from the tariff.
+def settle(prepared: Prepared, segments: Sequence[Segment] = SEGMENTS,
+           smart_tv: Column | None = None, with_invoice: bool = True) -> DataFrame:
+    """Settlement lines of prepared orders: one per order and paying rule.
 
-    Points and price come from the tariff row with equal medium, type, subtype
-    and concept (null if none); BAREMOS counts null points as 0, and FACTURA is
-    null when the price is null.
+    BAREMOS counts null points as 0, and FACTURA is null when the price is null.
     """
-    prices = tariff.select(
-        "MEDIO_DE_ACCESO",
-        F.col("TIPOORDENFINAL").alias("TIPO_DE_ORDEN"),
-        F.col("SUBTIPOORDENFINAL").alias("SUBTIPO_DE_ORDEN"),
-        F.col("CONCEPTO").alias("ATRIBUTO"),
-        "PUNTOS", "VALOR_CLASE",
-    )
-    prices = sized(prices) if small is None else hint(prices, small)
-    positive = results.filter(F.col("CANTIDAD") > 0)
-    priced = positive.join(
-        prices, ["MEDIO_DE_ACCESO", "TIPO_DE_ORDEN", "SUBTIPO_DE_ORDEN", "ATRIBUTO"], "left")
-    priced = priced.withColumn(
+    lines = rule_results(prepared.orders, segments, prepared.materials, smart_tv, priced=True).withColumn(
         "BAREMOS", F.coalesce(F.col("PUNTOS"), F.lit(0.0)) * F.col("CANTIDAD"))
     if with_invoice:
-        priced = priced.withColumn("FACTURA", F.col("BAREMOS") * F.col("VALOR_CLASE"))
-    return priced.select(*line_columns(materials, with_invoice))
-
-
-def settle(prepared: Prepared, segments: Sequence[Segment] = SEGMENTS,
-           smart_tv: Column | None = None, with_invoice: bool = True) -> DataFrame:
-    """Settlement lines of prepared orders: one per order and paying rule."""
-    results = rule_results(prepared.orders, segments, prepared.materials, smart_tv,
-                           positive=True)
-    return price_lines(results, prepared.tariff, prepared.materials, with_invoice,
-                       prepared.small_tariff)
+        lines = lines.withColumn("FACTURA", F.col("BAREMOS") * F.col("VALOR_CLASE"))
+    return lines.select(*line_columns(prepared.materials, with_invoice))
 
 
 def segment_lines(lines: DataFrame, segment: str) -> DataFrame:

@@ -111,7 +111,7 @@ def segment_partitioned_export(spark: SparkSession, input_dir: str) -> DataFrame
 
 def _prepared_wide(orders: DataFrame, materials=MATERIALS) -> DataFrame:
     """Prepared orders, one row each, with their concept flags as a map."""
-    flags = F.transform_values("CONCEPTS", lambda k, v: v * F.col("N"))
+    flags = prep.concept_flags()
     return orders.select(*ORDER_COLUMNS, *materials, flags.alias("FLAGS"))
 
 

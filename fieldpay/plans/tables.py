@@ -56,7 +56,7 @@ def exportable_tables(spark: SparkSession, input_dir: str, work_dir: str, names:
     if set(names) - set(tables):
         orders = _kept(prep.prepared_orders(p.closures, totals, p.tariff, p.materials, p.small_tariff, p.closure_counts),
                        f"{work_dir}/orders")
-        flags = F.transform_values("CONCEPTS", lambda _, rows: rows * F.col("N"))
+        flags = prep.concept_flags()
         # Text has no maps, and concepts are free text: the flags are one JSON object per order.
         tables[ORDERS] = orders.select(*ORDER_COLUMNS, *MATERIALS, F.to_json(flags).alias("FLAGS"))
     if set(names) - set(tables):

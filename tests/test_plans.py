@@ -43,3 +43,19 @@ def test_lookups_are_not_broadcast_above_the_bound(spark, data_dir):
     finally:
         spark.conf.unset("spark.fieldpay.maxBroadcastRows")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_flags_and_tariff_are_read_once(spark, data_dir):
+    spark.catalog.clearCache()
+    lines = settlement_lines(spark, os.path.join(data_dir, "sf0.001"))
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert plan.count("Relation [MEDIO_DE_ACCESO#") == 1
+    assert plan.count("Join Inner") == 3 and "LeftOuter" not in plan  # the mapping, the totals, the tariff
+    # Each flag and result is computed in one place; all that read it do so by name.
+    for name in ("_FLAG_0", "_FLAG_11", "_RESULT_0", "_RESULT_8"):
+        assert plan.count(f"AS {name}#") == 1

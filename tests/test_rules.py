@@ -46,10 +46,12 @@ def _orders(spark, vectors, smart_tv="No"):
          for c in ORDER_COLUMNS]
         + [T.StructField(m, T.DoubleType()) for m in ALL]
         + [T.StructField("N", T.LongType()),
-           T.StructField("CONCEPTS", T.MapType(T.StringType(), T.LongType()))])
+           T.StructField("CONCEPTS", T.MapType(T.StringType(), T.StructType([
+               T.StructField("FILAS", T.LongType()), T.StructField("PUNTOS", T.DoubleType()),
+               T.StructField("VALOR_CLASE", T.DoubleType())])))])
     rows = []
     for name, seg, materials, zero_flag, _ in vectors:
-        concepts = {r.concept: 1 for r in seg.rules if r.concept != zero_flag}
+        concepts = {r.concept: (1, 2.0, 100.0) for r in seg.rules if r.concept != zero_flag}
         order = {"PET_ATIS": name, "TIPO_DE_ORDEN": seg.order_type, "SUBTIPO_DE_ORDEN": "BA",
                  "MEDIO_DE_ACCESO": seg.medium, "CIUDAD": "C", "DEPARTAMENTO": "D",
                  "ACTUACION": "A", "EXTERNAL_ID": "E",
