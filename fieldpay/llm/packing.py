@@ -34,18 +34,18 @@ class _Pool:
     def __init__(self, room: tuple[int, int, int]):
         self.room = np.array(room, np.int64)
         self.pieces: list[tuple] = [None] * POOL
-        self.needs = np.zeros((POOL, 3), np.int64)
+        self.needs = np.zeros((3, POOL), np.int64)
         self.free = list(range(POOL))
 
     def add(self, piece: tuple) -> None:
         """piece: (id, start, ids, tokens of the example, first position that bears loss)."""
         i = self.free.pop()
         self.pieces[i] = piece
-        self.needs[i] = len(piece[2]) // 4, 1, _loss(piece)
+        self.needs[:, i] = len(piece[2]) // 4, 1, _loss(piece)
 
     def take(self, i: int) -> tuple:
         piece, self.pieces[i] = self.pieces[i], None
-        self.needs[i] = 0
+        self.needs[:, i] = 0
         self.free.append(i)
         return piece
 
@@ -53,8 +53,9 @@ class _Pool:
         """Fill one sequence. With cut, the end of a piece that doesn't fit is left for later."""
         left, out = self.room.copy(), []
         while left.min() > 0 and len(self.free) < POOL:
-            fits = (self.needs[:, 1] > 0) & (self.needs <= left).all(axis=1)
-            scores = self.needs @ (left / self.room ** 2)
+            tokens, segments, loss = self.needs
+            fits = (segments > 0) & (tokens <= left[0]) & (loss <= left[2])
+            scores = (left / self.room ** 2) @ self.needs
             if fits.any():
                 piece = self.take(int(np.argmax(np.where(fits, scores, -1))))
             elif cut:

@@ -18,7 +18,7 @@ from fieldpay.llm.exact_duplicates import exact_duplicates
 from fieldpay.llm.hard_negatives import hard_negatives
 from fieldpay.llm.hidden_markov import score_texts
 from fieldpay.llm.near_duplicates import near_duplicate_groups
-from fieldpay.llm.packing import pack_examples
+from fieldpay.llm.packing import TOKENS, pack_examples
 from fieldpay.llm.pseudonyms import pseudonymised
 from fieldpay.llm.quality import KEEP, Model, score_quality, train
 from fieldpay.llm.repeated_windows import remove_repeated_windows
@@ -83,7 +83,7 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, in pieces placed in sequences of 2048."""
-    return pack_examples(_table(spark, folder, "documents")).select(
+    return pack_examples(_table(spark, folder, "documents"), segments=TOKENS).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
