@@ -28,68 +28,18 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def _search_digits(c: Column) -> Column:
-    """First precision (1..17) whose correctly rounded form reads back as ``c``."""
-    expr = F.lit(17)
-    for p in range(16, 0, -1):
-        expr = F.when(F.format_string(f"%.{p - 1}e", c).try_cast("double") == c, p).otherwise(expr)
-    return expr
+def longest_repr(text: Column) -> Column:
+    """At least the length of a double's shortest text that reads back to the same value
+    ('2.0', '0.25', '1e+16', '1.5e-05'), and mostly just that, from the JVM's own text of it.
 
-
-def _java_form(c: Column) -> tuple[Column, Column]:
-    """Significant digits and point position of the JVM's own text form of ``c``."""
-    body = F.regexp_replace(c.cast("string"), "^-", "")
-    mantissa = F.substring_index(body, "E", 1)
-    has_exp = F.instr(body, "E") > 0
-    int_part = F.substring_index(mantissa, ".", 1)
-    all_digits = F.regexp_replace(mantissa, "[.]", "")
-    leading = F.length(all_digits) - F.length(F.regexp_replace(all_digits, "^0+", ""))
-    significant = F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "")
-    point = (F.when(has_exp, F.substring_index(body, "E", -1).try_cast("int") + 1)
-             .otherwise(F.length(int_part) - leading))
-    return F.length(significant), point
-
-
-def shortest_digits(c: Column) -> Column:
-    """Significant digits of the shortest decimal that reads back as the same double.
-
-    The JVM's text form is almost always already the shortest; it is accepted
-    when one digit fewer does not read back. Otherwise (a longer JVM form)
-    the precisions are searched from 1 up.
-    """
-    n, _ = _java_form(c)
-    fewer = F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), c)
-    return (F.when(n <= 1, 1)
-            .when(fewer.try_cast("double") != c, n)
-            .otherwise(_search_digits(c)))
-
-
-def decimal_point(c: Column, digits: Column) -> Column:
-    """Decimal point position of the shortest form: value = 0.d1d2...dn x 10^pos."""
-    n, point = _java_form(c)
-    fmt = F.concat(F.lit("%."), (digits - 1).cast("string"), F.lit("e"))
-    searched = F.substring_index(F.printf(fmt, c), "e", -1).try_cast("int") + 1
-    return F.when(digits == n, point).otherwise(searched)
-
-
-def repr_length(c: Column, digits: Column, point: Column) -> Column:
-    """Length of a double in shortest round-trip form, from its digits and point position.
-
-    Fixed notation with at least one fractional digit ('2.0', '0.25') while
-    the point position lies in (-4, 16], else scientific ('1e+16', '1e-05');
-    null and NaN render as 'nan', infinities as 'inf'.
+    That text has the same digits, or a few more than needed.
     """
-    neg = F.when(F.signum(c) < 0, 1).when(c.cast("string").startswith("-"), 1).otherwise(0)
-    fixed = (F.when(point <= 0, F.lit(2) - point + digits)
-             .when(digits <= point, point + 2)
-             .otherwise(digits + 1))
-    exp_digits = F.length(F.abs(point - 1).cast("string"))
-    scientific = (F.when(digits == 1, 1).otherwise(digits + 1) + 2
-                  + F.greatest(F.lit(2), exp_digits))
-    return (
-        F.when(c.isNull() | F.isnan(c), 3)
-        .when(F.abs(c) == F.lit(float("inf")), 3 + neg)
-        .when(c == 0, 3 + neg)
-        .when((point > -4) & (point <= 16), fixed + neg)
-        .otherwise(scientific + neg)
-    )
+    sign = F.when(F.startswith(text, F.lit("-")), 1).otherwise(0)
+    mantissa = F.substring_index(text, "E", 1)
+    digits = F.length(mantissa) - sign - F.when(mantissa.endswith(".0"), 2).otherwise(1)
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    scientific = digits + F.when(digits > 1, 1).otherwise(0) + 2 + F.greatest(F.length(F.abs(power).cast("string")), F.lit(2))
+    plain = F.when(power < 0, digits + 1 - power).otherwise(F.greatest(digits + 1, power + 3))
+    return (F.when(text.isNull() | (text == "NaN"), 3).when(text.endswith("Infinity"), 3 + sign)
+            .when(~F.contains(text, F.lit("E")), F.length(text))
+            .when((power >= -4) & (power < 16), plain + sign).otherwise(scientific + sign))

@@ -213,7 +213,9 @@ def prepared_orders(closures: DataFrame, totals: DataFrame, tariff: DataFrame,
              .filter(_all_not_null(("PET_ATIS",) + materials))
              .groupBy("PET_ATIS", *materials).agg(F.count(F.lit(1)).alias("_TOTALS")))
     key = ORDER_COLUMNS + materials
-    counted = left.join(right, "PET_ATIS", "inner").select(*key, (F.col("_ROWS") * F.col("_TOTALS")).alias("N"))
+    # Both sides grow with the orders. Without the hint, a small settlement would send the totals to
+    # every task and then run in as few tasks as the closures have files.
+    counted = left.join(right.hint("merge"), "PET_ATIS", "inner").select(*key, (F.col("_ROWS") * F.col("_TOTALS")).alias("N"))
     concepts = tariff_lookup(tariff).withColumnRenamed("MEDIO_DE_ACCESO", "_T_MEDIO")
     # Never more rows than the tariff itself.
     concepts = sized(concepts) if small is None else hint(concepts, small)

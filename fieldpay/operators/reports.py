@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpay.functions.numeric import (decimal_point, repr_length, round2, shortest_digits,
-                                        sum_columns, sum_or_zero)
+from fieldpay.functions.numeric import longest_repr, round2, sum_columns, sum_or_zero
+from fieldpay.functions.text import quoted
 from fieldpay.operators.rules import SEGMENTS, rule_position
 from fieldpay.schema import LINE_ORDER, MATERIALS
 
@@ -224,40 +224,38 @@ def column_width_profile(lines: DataFrame) -> DataFrame:
 
     Text renders as is, timestamps as 'YYYY-MM-DD HH:MM:SS' (with six fraction
     digits only when fractional), doubles in shortest round-trip form, and a
-    null as 'nan'. One pass stacks every value into (column, length, text): a
-    length for text and timestamps, the text form for doubles, whose distinct
-    values (deduplicated map-side, so -0.0 stays apart from 0.0) are then
-    measured once each with one copy of the costly expression.
+    null as 'nan'. One aggregate finds each column's greatest length; for doubles, a
+    bound on it and the value that has it. Where that value's text is shorter than
+    the bound, the few values whose bounds lie between are measured too.
     """
     fields = lines.schema.fields
-    entries = []
-    for field in fields:
-        c = F.col(f"`{field.name}`")
-        kind = field.dataType.typeName()
-        text = F.lit(None).cast("string")
-        if kind in ("double", "float"):
-            length = F.when(c.isNull(), F.lit(3))
-            text = c.cast("double").cast("string")
-        elif kind.startswith("timestamp"):
-            seconds = F.extract(F.lit("SECOND"), c)
-            length = F.when(c.isNull(), 3).when(seconds != F.floor(seconds), 26).otherwise(19)
-        else:
-            length = F.coalesce(F.length(c.cast("string")), F.lit(3))
-        entries.append(F.struct(F.lit(field.name).alias("COLUMNA"),
-                                length.cast("int").alias("_L"), text.alias("_T")))
-    stacked = lines.select(F.inline(F.array(*entries)))
-    grouped = stacked.groupBy("COLUMNA", "_T").agg(F.max("_L").alias("_L"))
-    value = F.col("_T").cast("double")
-    digits = grouped.withColumn("_N", shortest_digits(value))
-    points = digits.withColumn("_P", decimal_point(value, F.col("_N")))
-    measured = points.select(
-        "COLUMNA",
-        F.when(F.col("_T").isNull(), F.col("_L"))
-        .otherwise(repr_length(value, F.col("_N"), F.col("_P"))).alias("_L"))
-    longest = measured.groupBy("COLUMNA").agg(F.max("_L").alias("_L"))
-    order = lines.sparkSession.createDataFrame(
-        [(i, f.name) for i, f in enumerate(fields)], "_I int, COLUMNA string")
-    name_len = F.length("COLUMNA")
-    width = F.least(F.greatest(F.coalesce(F.col("_L"), name_len), name_len) + 2, F.lit(50))
-    return (F.broadcast(order).join(longest, "COLUMNA", "left")
-            .select("COLUMNA", width.cast("bigint").alias("ANCHO")))
+    doubles = [f.name for f in fields if f.dataType.typeName() in ("double", "float")]
+
+    text = lambda name: f"_TEXT_{doubles.index(name)}"  # each double is written out once
+
+    def length(field) -> F.Column:
+        c = F.col(quoted(field.name))
+        if field.name in doubles:
+            # Structs are compared field by field, so this is a value with the greatest bound.
+            return F.max(F.struct(longest_repr(F.col(text(field.name))).alias("bound"), c.cast("double").alias("value")))
+        if field.dataType.typeName().startswith("timestamp"):
+            return F.max(F.when(c.isNull(), 3).when(F.date_trunc("second", c) != c, 26).otherwise(19))
+        return F.max(F.coalesce(F.length(c.cast("string")), F.lit(3)))
+
+    texts = [F.col(quoted(name)).cast("double").cast("string").alias(f"_TEXT_{i}") for i, name in enumerate(doubles)]
+    found = lines.select("*", *texts).agg(*[length(f).alias(f.name) for f in fields]).first()
+    longest = {f.name: found[i] for i, f in enumerate(fields)}
+    measured = lambda value: 3 if value is None else len(repr(value))
+    widths = {name: (longest[name].bound, measured(longest[name].value)) if longest[name] else (None, None) for name in doubles}
+    close = {name: exact for name, (bound, exact) in widths.items() if bound and bound > exact}
+    if close:  # rare: the JVM wrote a digit too many
+        entries = F.array(*[F.struct(F.lit(n).alias("name"), F.col(quoted(n)).cast("double").alias("value"),
+                                     F.lit(exact).alias("exact")) for n, exact in close.items()])
+        between = lines.select(F.inline(entries)).where(
+            longest_repr(F.col("value").cast("string")) > F.col("exact")).distinct()
+        others = between.mapInPandas(lambda batches: (
+            b.assign(exact=[measured(v) for v in b["value"].tolist()])[["name", "exact"]] for b in batches), "name string, exact int")
+        close |= {r.name: max(close[r.name], r.exact) for r in others.groupBy("name").agg(F.max("exact").alias("exact")).collect()}
+    longest |= {name: exact for name, (_, exact) in widths.items()} | close
+    rows = [(f.name, min(max(longest[f.name] or 0, len(f.name)) + 2, 50)) for f in fields]
+    return lines.sparkSession.createDataFrame(rows, "COLUMNA string, ANCHO bigint")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
+import struct
 
 import pandas as pd
 import pytest
@@ -59,6 +61,22 @@ def test_column_width_profile_of_odd_values(spark):
     assert got["A_SMART_TV_CABLEADO"] == len("A_SMART_TV_CABLEADO") + 2
 
 
+def test_column_widths_of_doubles_are_those_of_their_shortest_texts(spark):
+    # Values made up for the test: powers, halves and random bits of every size.
+    rng = random.Random(3)
+    values = [x * 10.0**e for e in range(-20, 24) for x in (1.0, 1.5, -2.25, 123.456)]
+    values += [struct.unpack("d", struct.pack("Q", rng.getrandbits(63)))[0] for _ in range(800)]
+    values += [rng.randrange(10**15, 10**18) * 1.0 for _ in range(800)] + [2.0**e for e in range(-80, 80)]
+    columns = [f"c{i}" for i in range(40)]
+    rows = [tuple(values[i:i + 40]) for i in range(0, len(values) - 39, 40)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    got = {r.COLUMNA: r.ANCHO for r in R.column_width_profile(table).collect()}
+    assert got == {c: max(len(repr(row[i])) for row in rows) + 2 for i, c in enumerate(columns)}
+    singles = spark.createDataFrame([tuple(values[-960:-800])], ", ".join(f"v{i} double" for i in range(160)))
+    widths = [r.ANCHO for r in R.column_width_profile(singles).collect()]
+    assert widths == [max(len(repr(v)), len(f"v{i}")) + 2 for i, v in enumerate(values[-960:-800])]
+
+
 def test_empty_settlement_reports_zeros(spark):
     empty = spark.createDataFrame([], lines_schema())
     row = R.summary_metrics(empty).first().asDict()
