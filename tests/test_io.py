@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime
 import io
+import itertools
 import os
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
 from fieldpay.schema import CIERRES, REQUIRED_COLUMNS
 from fieldpay.sources.delimited import read_delimited, write_delimited
-from fieldpay.sources.workbook import read_workbooks
+from fieldpay.sources.workbook import _rows, read_workbooks
 from fieldpay.sources.tables import MissingColumnsError, conform, load_inputs
 
 ODD_TEXT_SCHEMA = T.StructType([
@@ -91,6 +94,20 @@ def test_workbooks_decode_shared_inline_sparse_and_dates(spark, out_dir):
     ] * 2)
 
 
+def test_a_long_sheet_is_decoded_without_holding_its_rows():
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(1, 30_001))
+    found = _rows(pa.py_buffer(_xlsx(rows, [])))
+    tracemalloc.start()
+    try:
+        for _ in range(5_000):
+            next(found)
+        early = tracemalloc.get_traced_memory()[0]
+        assert sum(1 for _ in itertools.islice(found, 24_000)) == 24_000
+        assert tracemalloc.get_traced_memory()[0] - early < 200_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_inputs_load_from_workbook_folder(spark, data_dir, out_dir):
     # A folder of workbooks named after the input is found and read like Parquet.
     src = os.path.join(data_dir, "sf0.001")
