@@ -179,17 +179,20 @@ def totals_schema_for(materials: Sequence[str]) -> T.StructType:
 
 
 def stream_inputs(spark: SparkSession, cierres_path: str, consumo_path: str,
-                  files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Closures and movements read as streams of appended Parquet files."""
-    def read(path, schema):
-        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(path))
-    return read(cierres_path, CIERRES), read(consumo_path, CONSUMO)
+                  files_per_batch: int | tuple[int, int] = 1) -> tuple[DataFrame, DataFrame]:
+    """Closures and movements read as streams of appended Parquet files.
+
+    ``files_per_batch``: how many a micro-batch takes of each, or of closures and of movements.
+    """
+    def read(path, schema, files):
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
+    closures, movements = files_per_batch if isinstance(files_per_batch, tuple) else (files_per_batch,) * 2
+    return read(cierres_path, CIERRES, closures), read(consumo_path, CONSUMO, movements)
 
 
 def run_streaming_settlement(spark: SparkSession, cierres_path: str, consumo_path: str,
                              homologado: DataFrame, baremo: DataFrame, state_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | tuple[int, int] = 1) -> DataFrame:
     """Consume everything available in both folders, then return the current lines.
 
     Running it again with the same ``state_dir`` resumes from the checkpoint
