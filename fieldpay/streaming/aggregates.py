@@ -75,13 +75,15 @@ def table(spark: SparkSession, state_dir: str, key: Sequence[str], schema: T.Str
     return current(spark, posixpath.join(state_dir, "table"), key, schema)
 
 
-def run_daily_points(spark: SparkSession, lines_path: str, state_dir: str) -> DataFrame:
+def run_daily_points(spark: SparkSession, lines_path: str, state_dir: str,
+                     files_per_batch: int = 1) -> DataFrame:
     """Consume the appended lines available now and return the daily table."""
-    daily_points(stream_lines(spark, lines_path), state_dir).awaitTermination()
+    daily_points(stream_lines(spark, lines_path, files_per_batch), state_dir).awaitTermination()
     return table(spark, state_dir, ["FECHA"], DAILY_SCHEMA)
 
 
-def run_technician_totals(spark: SparkSession, lines_path: str, state_dir: str) -> DataFrame:
+def run_technician_totals(spark: SparkSession, lines_path: str, state_dir: str,
+                          files_per_batch: int = 1) -> DataFrame:
     """Consume the appended lines available now and return the technician table."""
-    technician_totals(stream_lines(spark, lines_path), state_dir).awaitTermination()
+    technician_totals(stream_lines(spark, lines_path, files_per_batch), state_dir).awaitTermination()
     return table(spark, state_dir, ["NOMBRE_TECNICO"], TECHNICIAN_SCHEMA)
