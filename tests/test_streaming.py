@@ -95,3 +95,12 @@ def test_snapshots_bound_what_readers_of_a_changelog_read(spark, out_dir):
     spark.read.parquet(f"{path}-snapshots").where("_VERSION = 11").write.partitionBy("_VERSION").parquet(
         f"{tail}-snapshots")
     assert {r.k: r.v for r in current(spark, tail, ["k"], fields).collect()} == expected | {"k9": 12}
+
+
+def test_a_micro_batch_takes_several_files(spark, out_dir):
+    lines_dir, state = os.path.join(out_dir, "lines"), os.path.join(out_dir, "state")
+    spark.range(0, 12, 1, 4).selectExpr("concat('T', id % 3) AS NOMBRE_TECNICO", "double(id) AS BAREMOS",
+                                        "1D AS FACTURA").write.parquet(lines_dir)
+    totals = run_technician_totals(spark, lines_dir, state, files_per_batch=2)
+    assert {tuple(r) for r in totals.collect()} == {("T0", 18.0, 4.0), ("T1", 22.0, 4.0), ("T2", 26.0, 4.0)}
+    assert spark.read.parquet(f"{state}/table").select("_VERSION").distinct().count() == 2
