@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldpay.llm import decontamination, fingerprints, hidden_markov, near_duplicates, packing, pseudonyms
-from fieldpay.llm import quality, repeated_windows, sharding, token_counts
+from fieldpay.llm import quality, repeated_windows, samples, sharding, token_counts
 from fieldpay.llm.exchange import in_blocks
 from fieldpay.llm.words import buffer_of, split_words, window_hashes
 
@@ -67,8 +67,7 @@ def empty(spark):
 
 
 def test_word_hashes_tell_words_and_windows_apart(texts):
-    import pyarrow as pa
-
+    
     words = split_words(*buffer_of(pa.array(texts)))
     flat = [w for t in texts for w in words_of(t)]
     assert len(words.hashes) == len(flat)
@@ -379,3 +378,13 @@ def test_empty_tables_give_empty_results(spark, empty):
         fingerprints.with_fingerprints(empty, print="text"), in_blocks(empty)[0],
     ):
         assert found.count() == 0
+
+
+def test_labelled_texts_are_sampled_by_hashes_as_from_the_joined_table(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 40}" if i % 9 else None) for i in range(90)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, [0, 1, None][i % 3]) for i in range(0, 90, 2)], "doc_id long, label int")
+    joined = docs.join(labels.where("label IS NOT NULL"), "doc_id").select("text", "label")
+    for most in (7, 1000):
+        chosen = samples.labelled_sample(docs, labels, "doc_id", most)
+        assert chosen.count() <= most
+        assert samples.distinct_sample(chosen, most).collect() == samples.distinct_sample(joined, most).collect()
