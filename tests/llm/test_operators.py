@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def empty(spark):
 
 
 def test_word_hashes_tell_words_and_windows_apart(texts):
-    
+    import pyarrow as pa
+
     words = split_words(*buffer_of(pa.array(texts)))
     flat = [w for t in texts for w in words_of(t)]
     assert len(words.hashes) == len(flat)
@@ -388,3 +390,11 @@ def test_labelled_texts_are_sampled_by_hashes_as_from_the_joined_table(spark):
         chosen = samples.labelled_sample(docs, labels, "doc_id", most)
         assert chosen.count() <= most
         assert samples.distinct_sample(chosen, most).collect() == samples.distinct_sample(joined, most).collect()
+
+
+def test_values_that_sketches_share_are_counted_where_they_are():
+    sketches = [np.array([1, 2, 3, 100 + i], np.int64).tobytes() for i in range(50)]
+    batch = pa.record_batch({"node": pa.array(range(50), pa.int64()), "sketch": pa.array(sketches, pa.binary())})
+    found = next(near_duplicates._values(iter([batch]))).to_pylist()
+    assert {r["value"]: r["sets"] for r in found} == {1: 50, 2: 50, 3: 50} | {100 + i: 1 for i in range(50)}
+    assert all(r["value"] == 100 + r["node"] for r in found if r["sets"] == 1)
