@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldpay.llm import decontamination, fingerprints, hidden_markov, near_duplicates, packing, pseudonyms
 from fieldpay.llm import quality, repeated_windows, samples, sharding, token_counts
 from fieldpay.llm.exchange import in_blocks
-from fieldpay.llm.words import buffer_of, split_words, window_hashes
+from fieldpay.llm.words import buffer_of, slices, split_words, window_hashes
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, block string, n int"  # with names the operators use themselves
@@ -398,3 +399,23 @@ def test_values_that_sketches_share_are_counted_where_they_are():
     found = next(near_duplicates._values(iter([batch]))).to_pylist()
     assert {r["value"]: r["sets"] for r in found} == {1: 50, 2: 50, 3: 50} | {100 + i: 1 for i in range(50)}
     assert all(r["value"] == 100 + r["node"] for r in found if r["sets"] == 1)
+
+
+def test_long_batches_take_little_memory():
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(rng.choices(words, k=700)) for _ in range(2000)]
+    batch = pa.record_batch({"id": pa.array(range(2000), pa.int64()), "text": pa.array(texts)})
+
+    def sketch():
+        return sum(x.num_rows for x in near_duplicates._sketches(iter([batch])))
+
+    def features():
+        return sum(len(rows) > 0 for part in slices(batch, "text") for rows, _ in quality._features(part))
+
+    for work, most in ((sketch, 35), (features, 50)):
+        tracemalloc.start()
+        assert work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most << 20, work.__name__
