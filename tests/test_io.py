@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import types as T
 
 from fieldpay.schema import CIERRES, REQUIRED_COLUMNS
+from fieldpay.sources import workbook
 from fieldpay.sources.delimited import read_delimited, write_delimited
 from fieldpay.sources.workbook import _rows, read_workbooks
 from fieldpay.sources.tables import MissingColumnsError, conform, load_inputs
@@ -108,6 +109,29 @@ def test_a_long_sheet_is_decoded_without_holding_its_rows():
         tracemalloc.stop()
 
 
+def test_a_task_does_not_gather_workbooks_before_it_decodes_them(spark, out_dir, monkeypatch):
+    paths = [f"{out_dir}/{k}.xlsx" for k in range(8)]
+    for path in paths:
+        with open(path, "wb") as file:
+            file.write(bytes(4_000_000))
+
+    def rows(content):
+        """Made-up decoder: returns a workbook's first byte and raises that of all files."""
+        first = memoryview(content)[0]
+        for path in paths:
+            with open(path, "r+b") as file:
+                file.write(bytes([first + 1]))
+        return iter([({0: ("s", "PET_ATIS")}, False), ({0: ("s", str(first))}, False)])
+
+    monkeypatch.setattr(workbook, "_rows", rows)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        found = [r.PET_ATIS for r in read_workbooks(spark, out_dir, CIERRES).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(found) == 8 and len(set(found)) > 1  # the last files were read after the first was decoded
+
+
 def test_inputs_load_from_workbook_folder(spark, data_dir, out_dir):
     # A folder of workbooks named after the input is found and read like Parquet.
     src = os.path.join(data_dir, "sf0.001")
