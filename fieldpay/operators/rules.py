@@ -129,11 +129,9 @@ class Rule:
     condition: Expr | None = None
 
     def result(self, r: RuleRow) -> Column:
-        cond = r.flag(self.concept) == 1
-        if self.condition is not None:
-            cond = cond & self.condition(r)
+        """What the rule pays for an order whose flag is 1."""
         qty = _as_expr(self.quantity)(r).cast("double")
-        return F.when(cond, qty).otherwise(F.lit(0.0))
+        return qty if self.condition is None else F.when(self.condition(r), qty).otherwise(F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -287,20 +285,19 @@ def evaluate_rules(orders: DataFrame, segments: Sequence[Segment], materials: Se
 
 
 def _per_segment(values: dict[str, Column]) -> Column:
-    """The value of the order's segment."""
-    (name, value), *others = values.items()
-    case = F.when(F.col("SEGMENT") == name, value)
-    for name, value in others:
-        case = case.when(F.col("SEGMENT") == name, value)
-    return case
+    """The value of the order's segment; for a segment without one, any."""
+    *others, (_, value) = values.items()
+    for name, other in reversed(others):
+        value = F.when(F.col("SEGMENT") == name, other).otherwise(value)
+    return value
 
 
 def _compile_rules(segments, materials, smart_tv):
     flags = {seg.name: seg.reads()[0] for seg in segments}
-    names = [" ".join(f"WHEN {sql_string(seg)} THEN {sql_string(read[i])}" for seg, read in flags.items() if i < len(read))
-             for i in range(max(map(len, flags.values())))]
-    stages = [[F.expr(f"N * coalesce(try_element_at(CONCEPTS, CASE SEGMENT {case} END).FILAS, 0) AS _FLAG_{i}")
-               for i, case in enumerate(names)]]
+    wanted = " ".join(f"WHEN {sql_string(seg)} THEN array({', '.join(map(sql_string, read))})" for seg, read in flags.items())
+    # One expression over the flags' names: code for each lookup would make a method too long to be compiled.
+    stages = [[F.expr(f"transform(CASE SEGMENT {wanted} END, c -> N * coalesce(try_element_at(CONCEPTS, c).FILAS, 0)) AS _FLAGS")],
+              [F.expr(f"get(_FLAGS, {i}) AS _FLAG_{i}") for i in range(max(map(len, flags.values())))]]
     places, level = range(max(len(seg.rules) for seg in segments)), []
     for i in places:  # after every stage that the rules in this place read
         read = {j for seg in segments if i < len(seg.rules) for j in seg.reads()[1][i]}
@@ -311,9 +308,12 @@ def _compile_rules(segments, materials, smart_tv):
         for i, rule in enumerate(seg.rules):
             found[i][seg.name] = rule.result(row)
             row.record(rule.concept, F.col(f"_RESULT_{i}"))
-    stages += [[_per_segment(found[i]).alias(f"_RESULT_{i}") for i in places if level[i] == n]
+    # A rule's own flag stands in the rule's place, whatever the segment.
+    stages += [[F.when(F.col(f"_FLAG_{i}") == 1, _per_segment(found[i])).otherwise(F.lit(0.0)).alias(f"_RESULT_{i}")
+                for i in places if level[i] == n]
                for n in range(1, max(level) + 1)]
-    results = {seg.name: F.array(*[
-        F.struct(F.lit(rule.concept).alias("ATRIBUTO"), F.col(f"_RESULT_{i}").alias("CANTIDAD"))
-        for i, rule in enumerate(seg.rules)]) for seg in segments}
-    return stages, _per_segment(results)
+    # One array for all segments, paired with the concepts of the order's own: an array of pairs for
+    # each segment would double the generated code.
+    concepts = _per_segment({seg.name: F.array(*[F.lit(rule.concept) for rule in seg.rules]) for seg in segments})
+    quantities = F.slice(F.array(*[F.col(f"_RESULT_{i}") for i in places]), 1, F.size(concepts))
+    return stages, F.arrays_zip(concepts.alias("ATRIBUTO"), quantities.alias("CANTIDAD"))

@@ -20,6 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldpay.plans.settlement import lines_schema
 from fieldpay.streaming.changelog import append_version, current, take_snapshot
 
+#: Partitions of the state. Each opens and commits its files in every micro-batch, however few its
+#: keys are, so a state with a row per day or technician is kept in few of them.
+STATE_PARTITIONS = 8
+
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Settlement lines read as a stream of appended Parquet files."""
@@ -28,8 +32,12 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> Da
 
 
 def maintain(stream: DataFrame, key: Column, aggs: Sequence[Column], table: str,
-             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to ``stream.groupBy(key).agg(aggs)`` as the stream grows."""
+             checkpoint: str, available_now: bool = True,
+             state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Keep ``table`` equal to ``stream.groupBy(key).agg(aggs)`` as the stream grows.
+
+    A restarted query keeps the number of state partitions it began with.
+    """
     totals = stream.groupBy(key).agg(*aggs)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +47,14 @@ def maintain(stream: DataFrame, key: Column, aggs: Sequence[Column], table: str,
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # A query takes over the session's settings as it starts, and has no other way to be told this one.
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, state_partitions)
+    try:
+        return writer.start()
+    finally:
+        conf.set(name, before)
 
 
 DAILY_SCHEMA = T.StructType([T.StructField("FECHA", T.DateType()),

@@ -8,6 +8,8 @@ NA concept, wires) are reached too.
 from __future__ import annotations
 
 import datetime
+import os
+import re
 
 import pytest
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 from fieldpay.operators.rules import (ALTAS_COBRE, ALTAS_FIBRA, POSVENTAS_COBRE, POSVENTAS_FIBRA,
                                       SEGMENTS, Rule, RuleOrderError, Segment)
 from fieldpay.operators.settle import rule_results
+from fieldpay.plans.settlement import settlement_lines, settlement_with_smart_tv, settlement_with_wires
 from fieldpay.schema import MATERIALS, ORDER_COLUMNS, WIRES
 
 ALL = MATERIALS + WIRES
@@ -116,3 +119,16 @@ def test_rule_counts_per_segment():
     assert [len(s.rules) for s in SEGMENTS] == [10, 12, 5, 10]
     concepts = {r.concept for s in SEGMENTS for r in s.rules}
     assert len(concepts) == 26
+
+
+def test_the_settlement_is_compiled_for_the_processor(spark, data_dir, capsys):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is generated as the query runs
+    try:
+        for wanted in (settlement_lines, settlement_with_wires, settlement_with_smart_tv):
+            wanted(spark, os.path.join(data_dir, "sf0.001")).explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            # The JVM interprets methods of over 8,000 bytes for good, which takes several times as long.
+            assert sizes and max(sizes) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

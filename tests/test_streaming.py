@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldpay.operators import reports as R
 from fieldpay.plans.settlement import inputs, settlement_lines
 from fieldpay.schema import CIERRES, CONSUMO
-from fieldpay.streaming.aggregates import run_daily_points, run_technician_totals
+from fieldpay.streaming.aggregates import STATE_PARTITIONS, run_daily_points, run_technician_totals
 from fieldpay.streaming.changelog import append_version, current, take_snapshot
 from fieldpay.streaming.settlement import run_streaming_settlement
 from tests.support import assert_same_rows, write_inputs
@@ -104,3 +104,19 @@ def test_a_micro_batch_takes_several_files(spark, out_dir):
     totals = run_technician_totals(spark, lines_dir, state, files_per_batch=2)
     assert {tuple(r) for r in totals.collect()} == {("T0", 18.0, 4.0), ("T1", 22.0, 4.0), ("T2", 26.0, 4.0)}
     assert spark.read.parquet(f"{state}/table").select("_VERSION").distinct().count() == 2
+
+
+def test_few_keys_are_kept_in_few_state_partitions(spark, out_dir):
+    lines = spark.createDataFrame([("a", 1.0, 2.0), ("b", 3.0, None), ("a", 4.0, 5.0)],
+                                  "NOMBRE_TECNICO string, BAREMOS double, FACTURA double")
+    lines.write.parquet(f"{out_dir}/lines")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        found = run_technician_totals(spark, f"{out_dir}/lines", f"{out_dir}/state")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found.collect())) == [("a", 5.0, 7.0), ("b", 3.0, 0.0)]
+    parts = [p for p in os.listdir(f"{out_dir}/state/_checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == STATE_PARTITIONS
