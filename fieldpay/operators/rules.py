@@ -297,7 +297,7 @@ def _compile_rules(segments, materials, smart_tv):
     wanted = " ".join(f"WHEN {sql_string(seg)} THEN array({', '.join(map(sql_string, read))})" for seg, read in flags.items())
     # One expression over the flags' names: code for each lookup would make a method too long to be compiled.
     stages = [[F.expr(f"transform(CASE SEGMENT {wanted} END, c -> N * coalesce(try_element_at(CONCEPTS, c).FILAS, 0)) AS _FLAGS")],
-              [F.expr(f"get(_FLAGS, {i}) AS _FLAG_{i}") for i in range(max(map(len, flags.values())))]]
+              [F.expr(f"coalesce(get(_FLAGS, {i}), 0) AS _FLAG_{i}") for i in range(max(map(len, flags.values())))]]
     places, level = range(max(len(seg.rules) for seg in segments)), []
     for i in places:  # after every stage that the rules in this place read
         read = {j for seg in segments if i < len(seg.rules) for j in seg.reads()[1][i]}

@@ -122,13 +122,13 @@ def test_rule_counts_per_segment():
 
 
 def test_the_settlement_is_compiled_for_the_processor(spark, data_dir, capsys):
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is generated as the query runs
-    try:
-        for wanted in (settlement_lines, settlement_with_wires, settlement_with_smart_tv):
-            wanted(spark, os.path.join(data_dir, "sf0.001")).explain("codegen")
-            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
-            # The JVM interprets methods of over 8,000 bytes for good, which takes several times as long.
-            assert sizes and max(sizes) <= 8000
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is generated as the query runs
+    for wanted in (settlement_lines, settlement_with_wires, settlement_with_smart_tv):
+        lines = wanted(session, os.path.join(data_dir, "sf0.001"))
+        capsys.readouterr()
+        lines.explain("codegen")
+        shown = capsys.readouterr().out
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown)]
+        # The JVM interprets methods of over 8,000 bytes for good, which takes several times as long.
+        assert sizes and max(sizes) <= 8000, (sizes, shown[:300])
