settlement_restart: write prepared orders from the tasks that join them

Symptom: before the prepared orders were written, all of them were shuffled once more so that each bucket of orders was in one task. They carried their tariff concepts along, and with 16 buckets never more than 16 tasks could write, whatever the size.
Evidence: with 0.10 GB of closures and movements, 393.5 MB were shuffled, 184 MB of them for this step alone. Its largest task read 46 MB, which grows with the input.
Fix: that shuffle is gone. The bucket of an order now comes from the hash that the join on the order id already deals rows out by, so a task of the join holds few buckets and writes few files.
Effect: at 1 GB of input CPU 778 -> 843 s, shuffle 4.01 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.27 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 453 -> 721 MB; at 6 GB of input CPU 3349 -> 3248 s, shuffle 23.82 -> 12.80 GB, spill 7.88 -> 0.00 GB, read 8.03 -> 7.87 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 2483 -> 688 MB; with hot keys, at 1 GB of input CPU 854 -> 814 s, shuffle 4.01 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.27 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 453 -> 721 MB.

@@ -90,7 +90,11 @@ def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
 
 
 def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("PET_ATIS"), F.lit(buckets)).cast("int")
+    """The bucket of an order id, by the hash that Spark deals out joined rows with.
+
+    So each task of the join on the id holds few buckets and writes few files.
+    """
+    return F.pmod(F.hash("PET_ATIS"), F.lit(buckets)).cast("int")
 
 
 def resumable_settlement(spark: SparkSession, input_dir: str, work_dir: str,
@@ -117,9 +121,7 @@ def resumable_settlement(spark: SparkSession, input_dir: str, work_dir: str,
     if "prepared" not in done:
         orders = prep.prepared_orders(p.closures, totals, p.tariff, p.materials, p.small_tariff, p.closure_counts)
         path = posixpath.join(work_dir, "prepared", _attempt())
-        # All rows of a bucket in one task, so that each bucket is one file and not one per task.
-        write_table(orders.withColumn("BUCKET", _bucket(buckets)).repartition("BUCKET"), path,
-                    partition_by=("BUCKET",))
+        write_table(orders.withColumn("BUCKET", _bucket(buckets)), path, partition_by=("BUCKET",))
         progress.mark("prepared", path)
         done["prepared"] = path
         notify("prepared")

@@ -9,7 +9,8 @@ import pytest
 
 from fieldpay.plans.restart import input_fingerprint, resumable_settlement
 from fieldpay.plans.settlement import settlement_lines
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_inputs
+from tests.test_golden import BAREMO, CIERRES, CONSUMO, HOMOLOGADO
 
 
 class Stop(Exception):
@@ -85,3 +86,29 @@ def test_group_written_but_not_recorded_is_replaced(spark, data_dir, out_dir, mo
     # The rerun redoes group 1 into a new folder; the unrecorded one is never read.
     final = resumable_settlement(spark, folder, work, buckets=8, groups=4).toPandas()
     assert_same_rows(final, settlement_lines(spark, folder).toPandas())
+
+
+def test_the_tasks_that_join_orders_write_their_buckets(spark, data_dir, out_dir):
+    work = os.path.join(out_dir, "work")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # else few tasks are left for a small input
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    with pytest.raises(Stop):
+        resumable_settlement(session, os.path.join(data_dir, "sf0.001"), work, buckets=8,
+                             on_step=_stop_after(2))
+    files = [os.path.basename(folder) for folder, _, names in os.walk(os.path.join(work, "prepared"))
+             for name in names if name.endswith(".parquet")]
+    # Sixteen tasks share the eight buckets: no bucket waits for one task, and no task writes them all.
+    assert {files.count(f"BUCKET={b}") for b in range(8)} == {2}
+
+
+def test_odd_ids_and_repeats_settle_as_in_one_run(spark, out_dir):
+    # Made-up rows: ids that are null, blank or padded, and repeated closures and movements.
+    cierres = CIERRES + [(order,) + CIERRES[0][1:] for order in (None, " ", "11 ", "\t12")] + CIERRES[3:5]
+    consumo = CONSUMO + [(order,) + CONSUMO[0][1:] for order in (None, " ", "11", "12", " 12")] + CONSUMO[:2]
+    folder = write_inputs(spark, os.path.join(out_dir, "odd"),
+                          {"cierres": cierres, "consumo": consumo, "homologado": HOMOLOGADO,
+                           "baremo": BAREMO})
+    final = resumable_settlement(spark, folder, os.path.join(out_dir, "work")).toPandas()
+    assert "11" in set(final.PET_ATIS)
+    assert_same_rows(final, settlement_lines(spark, folder).toPandas())
